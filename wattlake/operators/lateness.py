@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake import catalog as cat
+from wattlake.session import stage
 from wattlake.operators.scans import (
     ARRIVAL_BLOCK_OFFSETS,
     PREVIOUS,
@@ -51,19 +52,20 @@ def day_end_seconds(day: Column) -> Column:
     return F.unix_seconds(F.date_add(day, 1).cast("timestamp"))
 
 
-def tag_late(
-    readings: DataFrame,
-    catalog: DataFrame,
-    *,
-    block_offsets: int = ARRIVAL_BLOCK_OFFSETS,
+def with_catalog(
+    readings: DataFrame, catalog: DataFrame, *, block_offsets: int = ARRIVAL_BLOCK_OFFSETS
 ) -> DataFrame:
-    """Readings of catalogue kinds with catalogue columns and ``is_late``.
+    """Readings of catalogue kinds with their catalogue columns and arrival block."""
+    return cat.with_kind(readings, catalog, CATALOG_COLUMNS).withColumn(
+        "_block", arrival_block("offset", block_offsets)
+    )
+
+
+def tag_late(typed: DataFrame) -> DataFrame:
+    """Add ``is_late`` to readings from ``with_catalog``.
 
     ``is_late`` is false for kinds without a late threshold.
     """
-    typed = cat.with_kind(readings, catalog, CATALOG_COLUMNS).withColumn(
-        "_block", arrival_block("offset", block_offsets)
-    )
     tagged = blocked_scan(
         typed,
         SENSOR_KEY,
@@ -107,7 +109,19 @@ def sequence_readings(
     *,
     block_offsets: int = ARRIVAL_BLOCK_OFFSETS,
     late_threshold_as_grace: bool = False,
+    staged: bool = True,
 ) -> DataFrame:
-    """Late tagging followed by entry counting, in one plan."""
-    tagged = tag_late(readings, catalog, block_offsets=block_offsets)
-    return count_entries(tagged, late_threshold_as_grace=late_threshold_as_grace)
+    """Late tagging followed by entry counting.
+
+    With ``staged`` (the default for batch jobs) the typed readings and the
+    result are written to the shared folder: the scans read their input twice,
+    and the result feeds several aggregations, so parsing and scanning run
+    once and a lost executor costs a re-read rather than a recomputation.
+    """
+    typed = with_catalog(readings, catalog, block_offsets=block_offsets)
+    if staged:
+        typed = stage(typed, "typed-readings")
+    sequenced = count_entries(tag_late(typed), late_threshold_as_grace=late_threshold_as_grace)
+    if staged:
+        sequenced = stage(sequenced, "sequenced-readings")
+    return sequenced

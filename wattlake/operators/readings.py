@@ -37,7 +37,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         reading.alias("reading"),
     )
     reason = (
-        F.when(F.col("key").isNull() | F.col("key").rlike(r"^\s*$"), F.lit(MISSING_SITE))
+        F.when(~has_site(F.col("key")), F.lit(MISSING_SITE))
         .when(payload.isNull() | F.col("ts").isNull(), F.lit(BAD_TIMESTAMP))
         .when(~parsing.has_pipe(payload), F.lit(MISSING_VALUE))
         .when(F.col("reading").isNull(), F.lit(BAD_VALUE))
@@ -51,13 +51,18 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
-def is_reading(reason: Column) -> Column:
-    return reason.isNull() | (reason == BAD_VALUE)
+def has_site(key: Column) -> Column:
+    return key.isNotNull() & ~key.rlike(r"^\s*$")
+
+
+def is_reading() -> Column:
+    """A record with a site, a valid time and a value field (parsed or not)."""
+    return has_site(F.col("key")) & F.col("ts").isNotNull() & parsing.has_pipe(F.col("value"))
 
 
 def readings_of(parsed: DataFrame, *extra: str) -> DataFrame:
     """The readings among parsed records."""
-    return parsed.where(is_reading(F.col("reason"))).select(
+    return parsed.where(is_reading()).select(
         "site",
         "sensor",
         "partition",

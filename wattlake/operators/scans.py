@@ -83,6 +83,8 @@ def blocked_scan(
     def part_name(s: Scan) -> str:
         return f"__part_{s.out}"
 
+    # ``df`` is read twice (block summaries and in-block windows); callers
+    # pass a staged table or a cheap projection of one.
     sourced = df.select(
         "*",
         *[

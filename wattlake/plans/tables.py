@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,8 @@ class SensorInputs:
     spark: SparkSession
     root: str
     block_offsets: int = ARRIVAL_BLOCK_OFFSETS
+    staged: bool = True
+    _memo: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         use_wall_clock_time(self.spark)
@@ -53,12 +55,17 @@ class SensorInputs:
         return readings.malformed_of(self.parsed())
 
     def sequenced(self, *, late_threshold_as_grace: bool = False) -> DataFrame:
-        return lateness.sequence_readings(
-            self.readings(),
-            self.catalog(),
-            block_offsets=self.block_offsets,
-            late_threshold_as_grace=late_threshold_as_grace,
-        )
+        """Readings in arrival order with lateness, stream time and counting."""
+        key = ("sequenced", late_threshold_as_grace)
+        if key not in self._memo:
+            self._memo[key] = lateness.sequence_readings(
+                self.readings(),
+                self.catalog(),
+                block_offsets=self.block_offsets,
+                late_threshold_as_grace=late_threshold_as_grace,
+                staged=self.staged,
+            )
+        return self._memo[key]
 
 
 def term_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -54,11 +54,10 @@ def read_point_writes(spark: SparkSession, path: str) -> DataFrame:
 
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per broker record, plus ``copies``, the rows it had."""
-    return messages.groupBy(*RECORD_KEY).agg(
-        F.first("timestamp").alias("timestamp"),
-        F.first("key").alias("key"),
-        F.first("value").alias("value"),
-        F.count(F.lit(1)).alias("copies"),
+    # Copies are equal in every column, so grouping on all of them keeps a
+    # hash aggregation (no sort) with a map-side partial count.
+    return messages.groupBy(*RECORD_KEY, "timestamp", "key", "value").agg(
+        F.count(F.lit(1)).alias("copies")
     )
 
 
