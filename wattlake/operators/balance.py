@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake import catalog as cat
+from wattlake.functions.parsing import plain_decimal_text
 
 BALANCE_KEY = ["site", "balance", "day"]
 ENERGY = "energy"
@@ -72,3 +73,25 @@ def balance_breakdown(terms: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def one_balance(residuals: DataFrame, balance: str) -> DataFrame:
     return residuals.where(F.col("balance") == balance).select("site", "day", "residual")
+
+
+def term_topics(catalog: DataFrame) -> DataFrame:
+    """Per balance, its term topic: the main meter's kind plus ``Rest``."""
+    return (
+        cat.as_dimension(catalog)
+        .where(F.col("balance").isNotNull() & (F.col("sign") > 0))
+        .groupBy("balance")
+        .agg(F.concat(F.min("kind"), F.lit("Rest")).alias("topic"))
+    )
+
+
+def term_records(terms: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Terms in wire form: topic, key (site), ``<day> 00:00|<amount>``, sensor."""
+    value = F.concat(
+        F.date_format(F.col("day"), "yyyy-MM-dd"),
+        F.lit(" 00:00|"),
+        plain_decimal_text(F.col("amount")),
+    )
+    return terms.join(F.broadcast(term_topics(catalog)), "balance").select(
+        "topic", F.col("site").alias("key"), value.alias("value"), "sensor"
+    )

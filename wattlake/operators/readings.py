@@ -61,7 +61,7 @@ def is_reading() -> Column:
 
 
 def readings_of(parsed: DataFrame, *extra: str) -> DataFrame:
-    """The readings among parsed records."""
+    """The readings among parsed records, with ``arrival`` (broker append time)."""
     return parsed.where(is_reading()).select(
         "site",
         "sensor",
@@ -70,6 +70,7 @@ def readings_of(parsed: DataFrame, *extra: str) -> DataFrame:
         "ts",
         "day",
         F.col("reading").alias("value"),
+        F.col("timestamp").alias("arrival"),
         *extra,
     )
 

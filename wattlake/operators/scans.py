@@ -130,7 +130,11 @@ def blocked_scan(
             partial = F.count(src).over(upto)
         partials.append(partial.alias(part_name(s)))
 
-    joined = sourced.select("*", *partials).join(carried, part, "left")
+    # Null-safe on the keys, so a group with a null key still gets its carry.
+    renamed = carried.select(*[F.col(c).alias(f"__key_{c}") for c in part], *carried.columns[len(part):])
+    windowed = sourced.select("*", *partials)
+    condition = [windowed[c].eqNullSafe(renamed[f"__key_{c}"]) for c in part]
+    joined = windowed.join(renamed, condition, "left").drop(*[f"__key_{c}" for c in part])
 
     results = []
     for s in scans:
@@ -151,3 +155,17 @@ def blocked_scan(
 
     helper = [c for s in scans for c in (src_name(s), part_name(s), carry_name(s))]
     return joined.select("*", *results).drop(*helper)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` where null equals null, keeping one copy of each key."""
+    renamed = right.select(
+        *[F.col(c).alias(f"__right_{c}") for c in keys],
+        *[c for c in right.columns if c not in keys],
+    )
+    condition = [left[c].eqNullSafe(renamed[f"__right_{c}"]) for c in keys]
+    joined = left.join(renamed, condition, how)
+    if how in ("right", "right_outer", "full", "full_outer", "outer"):
+        for c in keys:
+            joined = joined.withColumn(c, F.coalesce(left[c], F.col(f"__right_{c}")))
+    return joined.drop(*[f"__right_{c}" for c in keys])

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from wattlake.operators import balance, daily, readings
 from wattlake.plans.tables import SensorInputs
+from wattlake.session import new_scratch_path
+from wattlake.sources import sinks
 
 READING_COLUMNS = readings.READING_COLUMNS
 
 
 def sensor_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings, one per record whose payload has a valid time."""
-    return SensorInputs(spark, root).readings()
+    return SensorInputs(spark, root).readings().select(*READING_COLUMNS)
 
 
 def malformed_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +30,7 @@ def malformed_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def coerced_readings(spark: SparkSession, root: str, default: float = 0) -> DataFrame:
     """Readings with an unparseable number replaced by ``default``."""
-    return readings.coerce_values(SensorInputs(spark, root).readings(), default)
+    return readings.coerce_values(SensorInputs(spark, root).readings().select(*READING_COLUMNS), default)
 
 
 def shifted_event_times(
@@ -187,3 +189,57 @@ def closed_day_balances(spark: SparkSession, root: str) -> DataFrame:
     sums = daily.closed_days(daily.daily_sums(seq).drop("readings"), clocks)
     use = daily.closed_days(daily.daily_meter_use(deltas), clocks)
     return balance.balance_residuals(balance.signed_terms(sums, use, inputs.catalog()))
+
+
+def ingest_sensor_readings(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Validate records; write the readings table and a quarantine of malformed records.
+
+    Returns the readings table as written. Both tables are overwritten, so a
+    rerun on the same input leaves the same tables.
+    """
+    inputs = SensorInputs(spark, root)
+    base = output or new_scratch_path(spark, "ingest")
+    sinks.write_table(inputs.malformed(), f"{base}/quarantine")
+    return sinks.write_table(inputs.readings().select(*READING_COLUMNS, "arrival"), f"{base}/readings")
+
+
+def write_daily_sensor_values(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the daily table (one row per site, sensor and day) and the quarantine."""
+    inputs = SensorInputs(spark, root)
+    base = output or new_scratch_path(spark, "daily")
+    sinks.write_table(inputs.malformed(), f"{base}/quarantine")
+    return sinks.write_table(daily.daily_sensor_values(inputs.sequenced()), f"{base}/daily")
+
+
+def write_energy_balance(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Run the energy balance and write the residual table keyed by site and day."""
+    inputs = SensorInputs(spark, root)
+    base = output or new_scratch_path(spark, "energy-balance")
+    sinks.write_table(inputs.malformed(), f"{base}/quarantine")
+    residuals = balance.one_balance(balance.balance_residuals(_terms(inputs)), balance.ENERGY)
+    return sinks.write_table(residuals, f"{base}/residuals")
+
+
+def write_water_balance(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Run the water balance and write the residual table and the late series."""
+    inputs = SensorInputs(spark, root)
+    base = output or new_scratch_path(spark, "water-balance")
+    sinks.write_table(inputs.malformed(), f"{base}/quarantine")
+    seq = inputs.sequenced()
+    sinks.write_table(
+        seq.where(F.col("is_late")).select(*READING_COLUMNS), f"{base}/late_readings"
+    )
+    residuals = balance.one_balance(balance.balance_residuals(_terms(inputs)), balance.WATER)
+    return sinks.write_table(residuals, f"{base}/residuals")
+
+
+def publish_daily_terms(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write each signed term to its balance's topic, in wire form.
+
+    The value is ``<day> 00:00|<amount>`` with the amount printed as a plain
+    decimal with two places. Written partitioned by topic and overwritten, so a
+    rerun replaces the output.
+    """
+    inputs = SensorInputs(spark, root)
+    wire = balance.term_records(_terms(inputs), inputs.catalog())
+    return sinks.write_table(wire, output or new_scratch_path(spark, "terms"), partition_by=["topic"])
