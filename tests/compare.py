@@ -85,3 +85,11 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, *, rel: float = 1e-9) ->
                 assert a.date() == b and a.time() == dt.time(0), (c, g, w)
             else:
                 assert a == b, (c, g, w)
+
+
+def assert_same_frames(got, want, *, rel: float = 1e-9) -> None:
+    """Compare two Spark DataFrames as multisets of rows."""
+    import pandas as pd
+
+    expected = pd.DataFrame([r.asDict() for r in want.collect()], columns=want.columns)
+    assert_same_rows(got.select(*want.columns), expected, rel=rel)

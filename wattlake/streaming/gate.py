@@ -1,0 +1,409 @@
+"""The per-sensor state machine shared by every sensor stream.
+
+Spark's watermark moves only between micro-batches and is global to a query,
+but a sensor's decisions depend on its own arrival order: a water reading is
+late relative to the reading received just before it, and a day closes when
+that sensor's own stream time passes the day's end plus grace. Those decisions
+therefore run in one ``applyInPandasWithState`` step keyed by sensor, so the
+result is the same for any split of the input into micro-batches and across
+restarts.
+
+Per key and micro-batch the function sorts the key's new rows by arrival and
+works on whole columns (``shift``, running maximum, forward fill, group-by
+day); it never loops over rows in Python. State per sensor is small: the last
+arrival position, the previous reading time, stream time, the previous meter
+value and accumulators of the days still open.
+
+Output rows are of three types:
+
+* ``reading``: every new reading, with ``is_late``, ``counted`` and, for
+  counted meter readings, ``delta_cents``.
+* ``malformed``: every new record that cannot become a reading. A reading
+  whose number does not parse is a ``reading`` with reason ``bad_value``.
+* ``day``: per day touched or closed in this batch, the day's value so far and
+  whether the day is now closed. A closed day is emitted exactly once with
+  ``closed`` true and then forgotten.
+
+Values travel as integer cents, so sums and meter differences stay exact.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+READING = "reading"
+MALFORMED = "malformed"
+DAY = "day"
+
+# Readings of a sensor share lane -1; malformed records get one lane per topic
+# partition, so their replay check follows that partition's offsets.
+READING_LANE = -1
+
+SECONDS_PER_DAY = 86_400
+
+GATE_INPUT_COLUMNS = [
+    "site",
+    "sensor",
+    "lane",
+    "partition",
+    "offset",
+    "ts_s",
+    "value_cents",
+    "arrival_us",
+    "daily_rule",
+    "grace_seconds",
+    "late_after_seconds",
+    "raw_value",
+    "reason",
+]
+
+GATE_OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("record_type", T.StringType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("sensor", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("ts_s", T.LongType()),
+        T.StructField("value_cents", T.LongType()),
+        T.StructField("arrival_us", T.LongType()),
+        T.StructField("daily_rule", T.StringType()),
+        T.StructField("is_late", T.BooleanType()),
+        T.StructField("counted", T.BooleanType()),
+        T.StructField("delta_cents", T.LongType()),
+        T.StructField("raw_value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("epoch_day", T.IntegerType()),
+        T.StructField("grace_seconds", T.LongType()),
+        T.StructField("day_value", T.DoubleType()),
+        T.StructField("day_cents", T.LongType()),
+        T.StructField("closed", T.BooleanType()),
+    ]
+)
+
+GATE_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("last_partition", T.IntegerType()),
+        T.StructField("last_offset", T.LongType()),
+        T.StructField("prev_ts", T.LongType()),
+        T.StructField("stream_time", T.LongType()),
+        T.StructField("prev_value", T.LongType()),
+        T.StructField("days", T.ArrayType(T.IntegerType())),
+        T.StructField("rows", T.ArrayType(T.LongType())),
+        T.StructField("sums", T.ArrayType(T.LongType())),
+        T.StructField("non_null", T.ArrayType(T.LongType())),
+        T.StructField("non_null_sums", T.ArrayType(T.LongType())),
+        T.StructField("detections", T.ArrayType(T.LongType())),
+        T.StructField("last_deltas", T.ArrayType(T.LongType())),
+    ]
+)
+
+def gate_input() -> list[Column]:
+    """Columns to select from parsed records joined (left) with the catalogue."""
+    is_reading = F.col("reason").isNull() | (F.col("reason") == F.lit("bad_value"))
+    return [
+        F.col("key").alias("site"),
+        F.col("topic").alias("sensor"),
+        F.when(is_reading, F.lit(READING_LANE)).otherwise(F.col("partition")).alias("lane"),
+        "partition",
+        "offset",
+        F.unix_seconds("ts").alias("ts_s"),
+        (F.col("reading") * 100).cast("long").alias("value_cents"),
+        F.unix_micros("timestamp").alias("arrival_us"),
+        F.when(is_reading, F.col("daily_rule")).alias("daily_rule"),
+        F.when(is_reading, F.col("grace_seconds").cast("long")).alias("grace_seconds"),
+        F.when(is_reading, F.col("late_after_seconds")).alias("late_after_seconds"),
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("raw_value"),
+        F.col("reason"),
+    ]
+
+
+def _empty_state() -> dict:
+    return {
+        "last_partition": None,
+        "last_offset": None,
+        "prev_ts": None,
+        "stream_time": None,
+        "prev_value": None,
+        "days": {},
+    }
+
+
+def _load(state) -> dict:
+    if not state.exists:
+        return _empty_state()
+    s = state.get
+    days = {}
+    for i, day in enumerate(s[5] or []):
+        days[int(day)] = [int(s[6 + j][i]) if s[6 + j][i] is not None else None for j in range(6)]
+    return {
+        "last_partition": s[0],
+        "last_offset": s[1],
+        "prev_ts": s[2],
+        "stream_time": s[3],
+        "prev_value": s[4],
+        "days": days,
+    }
+
+
+def _store(state, st: dict) -> None:
+    days = sorted(st["days"])
+    columns = [[st["days"][d][j] for d in days] for j in range(6)]
+    state.update(
+        (
+            st["last_partition"],
+            st["last_offset"],
+            st["prev_ts"],
+            st["stream_time"],
+            st["prev_value"],
+            days,
+            *columns,
+        )
+    )
+
+
+_NULL_FILL = {"int": 0, "bool": False, "float": 0.0}
+
+
+def _column(values, kind: str, n: int):
+    """A nullable pandas array from a numpy array, a list or a scalar."""
+    if values is None:
+        values = [None] * n
+    elif not isinstance(values, (list, np.ndarray, pd.api.extensions.ExtensionArray)):
+        values = [values] * n
+    if kind == "object":
+        return np.asarray(values, dtype=object)
+    if isinstance(values, pd.api.extensions.ExtensionArray):
+        return values
+    arr = np.asarray(values)
+    if arr.dtype == object:
+        mask = np.array([v is None for v in arr], dtype=bool)
+        arr = np.where(mask, _NULL_FILL[kind], arr)
+    elif arr.dtype.kind == "f" and kind != "float":
+        mask = np.isnan(arr)
+        arr = np.where(mask, 0, arr)
+    else:
+        mask = np.zeros(len(arr), dtype=bool)
+    if kind == "int":
+        return pd.arrays.IntegerArray(arr.astype(np.int64), mask)
+    if kind == "bool":
+        return pd.arrays.BooleanArray(arr.astype(bool), mask)
+    arr = arr.astype(np.float64)
+    return pd.arrays.FloatingArray(arr, mask | np.isnan(arr))
+
+
+def _kind(data_type) -> str:
+    if isinstance(data_type, (T.LongType, T.IntegerType)):
+        return "int"
+    if isinstance(data_type, T.BooleanType):
+        return "bool"
+    if isinstance(data_type, T.DoubleType):
+        return "float"
+    return "object"
+
+
+_OUTPUT_KINDS = [(f.name, _kind(f.dataType)) for f in GATE_OUTPUT_SCHEMA.fields]
+
+
+def _frame(record_type: str, n: int, **columns) -> pd.DataFrame:
+    data = {}
+    for name, kind in _OUTPUT_KINDS:
+        if name == "record_type":
+            data[name] = np.full(n, record_type, dtype=object)
+        else:
+            data[name] = _column(columns.get(name), kind, n)
+    return pd.DataFrame(data, copy=False)
+
+
+def _day_value(rule: str, acc: list) -> tuple[float | None, int | None]:
+    rows, sums, non_null, non_null_sums, detections, last_delta = acc
+    if rule == "sum":
+        return sums / 100.0, sums
+    if rule == "mean":
+        return (non_null_sums / 100.0 / non_null if non_null else None), None
+    if rule == "motion_count":
+        return float(detections), detections
+    if rule == "meter_delta":
+        return last_delta / 100.0, last_delta
+    return None, None
+
+
+def sensor_gate(
+    key: tuple, frames: Iterator[pd.DataFrame], state, *, initial_meter_cents: int = 0
+) -> Iterator[pd.DataFrame]:
+    """Process one sensor's new rows of a micro-batch; see the module docstring."""
+    batch = pd.concat(list(frames), ignore_index=True)
+    site, sensor, lane = key
+    st = _load(state)
+
+    batch = batch.sort_values(["partition", "offset"], kind="stable").drop_duplicates(
+        ["partition", "offset"]
+    )
+    if st["last_partition"] is not None:
+        newer = (batch["partition"] > st["last_partition"]) | (
+            (batch["partition"] == st["last_partition"]) & (batch["offset"] > st["last_offset"])
+        )
+        batch = batch[newer]
+    if batch.empty:
+        return
+    batch = batch.reset_index(drop=True)
+    st["last_partition"] = int(batch["partition"].iloc[-1])
+    st["last_offset"] = int(batch["offset"].iloc[-1])
+    n = len(batch)
+    common = {
+        "site": site,
+        "sensor": sensor,
+        "partition": batch["partition"].to_numpy(),
+        "offset": batch["offset"].to_numpy(),
+    }
+
+    if lane != READING_LANE:
+        _store(state, st)
+        yield _frame(
+            MALFORMED,
+            n,
+            raw_value=batch["raw_value"].to_numpy(dtype=object),
+            reason=batch["reason"].to_numpy(dtype=object),
+            **common,
+        )
+        return
+
+    ts = batch["ts_s"].to_numpy(dtype=np.int64)
+    values = batch["value_cents"].to_numpy(dtype="float64", na_value=np.nan)
+    has_value = ~np.isnan(values)
+    rule = batch["daily_rule"].iloc[0]
+    late_after = batch["late_after_seconds"].iloc[0]
+
+    if late_after is not None and not pd.isna(late_after):
+        previous = np.concatenate([[st["prev_ts"] if st["prev_ts"] is not None else ts[0]], ts[:-1]])
+        is_late = previous - ts > int(late_after)
+        if st["prev_ts"] is None:
+            is_late[0] = False
+    else:
+        is_late = np.zeros(n, dtype=bool)
+    st["prev_ts"] = int(ts[-1])
+
+    rows = {
+        "raw_value": batch["raw_value"].to_numpy(dtype=object),
+        "reason": batch["reason"].to_numpy(dtype=object),
+        "ts_s": ts,
+        "value_cents": values,
+        "arrival_us": batch["arrival_us"].to_numpy(dtype="float64", na_value=np.nan),
+        "daily_rule": rule,
+        "is_late": is_late,
+    }
+    if rule is None or pd.isna(rule):
+        _store(state, st)
+        yield _frame(READING, n, **common, **rows)
+        return
+
+    grace = int(batch["grace_seconds"].iloc[0])
+    entry = ~is_late
+    floor = np.iinfo(np.int64).min
+    seed = st["stream_time"] if st["stream_time"] is not None else floor
+    stream_time = np.maximum.accumulate(np.concatenate([[seed], np.where(entry, ts, floor)]))[1:]
+    day = np.floor_divide(ts, SECONDS_PER_DAY)
+    counted = entry & ~((day + 1) * SECONDS_PER_DAY + grace <= stream_time)
+    if entry.any() or st["stream_time"] is not None:
+        st["stream_time"] = int(max(seed, stream_time[-1]))
+
+    delta = np.full(n, np.nan)
+    if rule == "meter_delta":
+        usable = pd.Series(np.where(counted & has_value, values, np.nan))
+        start = st["prev_value"] if st["prev_value"] is not None else initial_meter_cents
+        previous_value = usable.shift(1).ffill().fillna(start).to_numpy()
+        delta = np.where(counted & has_value, values - previous_value, np.where(counted, 0.0, np.nan))
+        if usable.notna().any():
+            st["prev_value"] = int(usable.dropna().iloc[-1])
+    rows["counted"] = pd.arrays.BooleanArray(counted, ~entry)
+    rows["delta_cents"] = delta
+
+    touched = set()
+    if counted.any():
+        days, slot = np.unique(day[counted], return_inverse=True)
+        width = len(days)
+        counted_values = values[counted]
+        counted_has = has_value[counted]
+        filled = np.where(counted_has, counted_values, 0.0)
+        rows_per_day = np.bincount(slot, minlength=width)
+        sums = np.bincount(slot, weights=filled, minlength=width)
+        non_null = np.bincount(slot, weights=counted_has, minlength=width)
+        detections = np.bincount(slot, weights=counted_values == 100, minlength=width)
+        counted_delta = delta[counted]
+        last_index = np.full(width, -1)
+        np.maximum.at(last_index, slot, np.arange(len(slot)))
+        for i, d in enumerate(days.tolist()):
+            acc = st["days"].get(d, [0, 0, 0, 0, 0, None])
+            acc[0] += int(rows_per_day[i])
+            acc[1] += int(round(sums[i]))
+            acc[2] += int(round(non_null[i]))
+            acc[3] += int(round(sums[i]))
+            acc[4] += int(round(detections[i]))
+            last_delta = counted_delta[last_index[i]]
+            if not np.isnan(last_delta):
+                acc[5] = int(round(last_delta))
+            st["days"][d] = acc
+            touched.add(d)
+
+    now = st["stream_time"]
+    closing = {d for d in st["days"] if now is not None and (d + 1) * SECONDS_PER_DAY + grace <= now}
+    report = sorted(touched | closing)
+    day_rows = {"epoch_day": [], "day_value": [], "day_cents": [], "closed": []}
+    for d in report:
+        value, exact = _day_value(rule, st["days"][d])
+        day_rows["epoch_day"].append(d)
+        day_rows["day_value"].append(value)
+        day_rows["day_cents"].append(exact)
+        day_rows["closed"].append(d in closing)
+    for d in closing:
+        del st["days"][d]
+
+    _store(state, st)
+    yield _frame(READING, n, **common, **rows)
+    if report:
+        m = len(report)
+        yield _frame(
+            DAY,
+            m,
+            site=site,
+            sensor=sensor,
+            daily_rule=rule,
+            grace_seconds=grace,
+            **day_rows,
+        )
+
+
+RECORD_OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+RECORD_STATE_SCHEMA = T.StructType([T.StructField("last_offset", T.LongType())])
+
+
+def record_gate(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Drop records of a topic partition already seen (replays), by offset.
+
+    Records of one partition arrive in offset order, so anything at or below
+    the highest offset processed so far is a copy of a processed record.
+    """
+    batch = pd.concat(list(frames), ignore_index=True)
+    batch = batch.sort_values("offset", kind="stable").drop_duplicates(["offset"])
+    if state.exists:
+        batch = batch[batch["offset"] > state.get[0]]
+    if batch.empty:
+        return
+    state.update((int(batch["offset"].iloc[-1]),))
+    yield batch[[f.name for f in RECORD_OUTPUT_SCHEMA.fields]]
