@@ -63,7 +63,7 @@ entries AS (
 ),
 counted AS (
   SELECT *,
-    NOT (epoch(CAST(day + 1 AS TIMESTAMP)) + grace_seconds <= epoch(stream_time)) AS counted
+    NOT (epoch(CAST(day + 1 AS TIMESTAMP)) + __GRACE__ <= epoch(stream_time)) AS counted
   FROM entries
 ),
 deltas AS (
@@ -99,15 +99,18 @@ daily_values AS (
   UNION ALL SELECT site, sensor, day, 'motion_count', CAST(value AS DOUBLE) FROM motion
   UNION ALL SELECT site, sensor, day, 'meter_delta', CAST(value AS DOUBLE) FROM meter_use
 ),
+meter_use_summed AS (
+  SELECT site, sensor, day, sum(delta) AS value FROM deltas GROUP BY site, sensor, day
+),
 terms AS (
   SELECT t.site, c.balance, t.day, t.sensor, c.sign * t.value AS amount
   FROM (SELECT site, sensor, day, value FROM sums
-        UNION ALL SELECT site, sensor, day, value FROM meter_use) t
+        UNION ALL SELECT site, sensor, day, value FROM __METER_USE__) t
   JOIN sensor_catalog c ON regexp_replace(t.sensor, '[0-9]+$', '') = c.kind
   WHERE c.balance IS NOT NULL
 ),
 clocks AS (
-  SELECT site, sensor, max(ts) AS stream_time, max(grace_seconds) AS grace
+  SELECT site, sensor, max(ts) AS stream_time, max(__GRACE__) AS grace
   FROM entries GROUP BY site, sensor
 ),
 closed_values AS (
@@ -117,8 +120,11 @@ closed_values AS (
 """
 
 
-def _sensor_query(select: str) -> str:
-    return _SENSOR_PIPELINE + select
+def _sensor_query(
+    select: str, *, grace: str = "grace_seconds", meter_use: str = "meter_use"
+) -> str:
+    pipeline = _SENSOR_PIPELINE.replace("__GRACE__", grace).replace("__METER_USE__", meter_use)
+    return pipeline + select
 
 
 SENSOR_READINGS_SQL = _sensor_query(
@@ -176,3 +182,259 @@ CLOSED_DAY_BALANCES_SQL = _sensor_query(
     "FROM terms t JOIN closed_values c USING (site, sensor, day) "
     "GROUP BY t.site, t.balance, t.day"
 )
+
+READINGS_WITH_ARRIVAL_SQL = _sensor_query(
+    'SELECT site, sensor, "partition", "offset", ts, day, value, arrival FROM readings'
+)
+
+COERCED_READINGS_SQL = _sensor_query(
+    'SELECT site, sensor, "partition", "offset", ts, day, '
+    "COALESCE(value, CAST(0 AS DECIMAL(18,2))) AS value, value IS NULL AS coerced FROM readings"
+)
+
+SHIFTED_EVENT_TIMES_SQL = _sensor_query(
+    'SELECT site, sensor, "partition", "offset", ts, epoch_ms(ts) + 7200000 AS event_ms, '
+    "ts + INTERVAL 2 HOUR AS event_time FROM readings"
+)
+
+ACCEPTED_WATER_READINGS_SQL = _sensor_query(
+    'SELECT site, sensor, "partition", "offset", ts, day, value '
+    "FROM tagged WHERE late_after_seconds IS NOT NULL AND NOT is_late"
+)
+
+LATE_WATER_READINGS_SQL = _sensor_query(
+    "SELECT site, sensor || '_LATE' AS series, \"partition\", \"offset\", ts, day, value "
+    "FROM tagged WHERE late_after_seconds IS NOT NULL AND is_late"
+)
+
+METER_RESETS_SQL = _sensor_query(
+    'SELECT site, sensor, "partition", "offset", ts, value, value - delta AS previous_value, '
+    "delta FROM deltas WHERE delta < 0"
+)
+
+DAILY_LAST_VALUES_SQL = _sensor_query(
+    "SELECT site, sensor, day, COALESCE(value, 0) AS value FROM ("
+    "  SELECT *, row_number() OVER (PARTITION BY site, sensor, day"
+    '    ORDER BY "partition" DESC, "offset" DESC) AS rn'
+    "  FROM counted WHERE counted AND daily_rule = 'mean') WHERE rn = 1"
+)
+
+DAILY_MOTION_AS_CODED_SQL = _sensor_query(
+    "SELECT site, sensor, day, CAST(value AS BIGINT) + 1 AS value FROM ("
+    "  SELECT *, row_number() OVER (PARTITION BY site, sensor, day"
+    '    ORDER BY "partition" DESC, "offset" DESC) AS rn'
+    "  FROM counted WHERE counted AND daily_rule = 'motion_count' AND value IS NOT NULL)"
+    " WHERE rn = 1"
+)
+
+DAILY_METER_USE_SUMMED_SQL = _sensor_query("SELECT * FROM meter_use_summed")
+
+SITE_DAILY_BALANCE_BREAKDOWN_SQL = _sensor_query(
+    "SELECT t.site, t.balance, t.day,"
+    " sum(t.amount) FILTER (WHERE c.sign > 0) AS main_use,"
+    " -COALESCE(sum(t.amount) FILTER (WHERE c.sign < 0), 0) AS sub_total,"
+    " count(*) FILTER (WHERE c.sign < 0) AS sub_meters,"
+    " sum(t.amount) AS residual "
+    "FROM terms t JOIN sensor_catalog c ON regexp_replace(t.sensor, '[0-9]+$', '') = c.kind "
+    "GROUP BY t.site, t.balance, t.day"
+)
+
+WATER_BALANCE_THREE_DAY_GRACE_SQL = _sensor_query(
+    "SELECT site, day, sum(amount) AS residual FROM terms "
+    "WHERE balance = 'water' GROUP BY site, day",
+    grace="COALESCE(late_after_seconds, grace_seconds)",
+)
+
+ENERGY_BALANCE_SUMMED_METERS_SQL = _sensor_query(
+    "SELECT site, day, sum(amount) AS residual FROM terms "
+    "WHERE balance = 'energy' GROUP BY site, day",
+    meter_use="meter_use_summed",
+)
+
+STREAM_DAILY_NO_GRACE_SQL = _sensor_query(
+    "SELECT v.* FROM closed_values v JOIN clocks k USING (site, sensor) WHERE k.grace = 0"
+)
+
+STREAM_DAILY_WITH_GRACE_SQL = _sensor_query(
+    "SELECT v.* FROM closed_values v JOIN clocks k USING (site, sensor) WHERE k.grace > 0"
+)
+
+ENERGY_BALANCE_STREAM_SQL = _sensor_query(
+    "SELECT t.site, t.day, sum(t.amount) AS residual "
+    "FROM terms t JOIN closed_values c USING (site, sensor, day) "
+    "WHERE t.balance = 'energy' GROUP BY t.site, t.day"
+)
+
+WATER_BALANCE_STREAM_SQL = _sensor_query(
+    "SELECT t.site, t.day, sum(t.amount) AS residual "
+    "FROM terms t JOIN closed_values c USING (site, sensor, day) "
+    "WHERE t.balance = 'water' GROUP BY t.site, t.day"
+)
+
+# Points: raw readings (late ones as their own series), daily values and
+# residuals, each named by the catalogue prefix plus instance digits.
+_POINTS = r"""
+, measured AS (
+  SELECT t.*, c.measurement_prefix || regexp_extract(t.sensor, '([0-9]*)$', 1) AS measurement
+  FROM tagged t JOIN sensor_catalog c ON t.kind = c.kind
+),
+all_points AS (
+  SELECT CASE WHEN is_late THEN measurement || '_LATE' ELSE measurement END AS measurement,
+         'raw' AS location, site, epoch_ms(ts) AS time_ms, CAST(value AS DOUBLE) AS value,
+         "offset" AS seq
+  FROM measured WHERE value IS NOT NULL
+  UNION ALL
+  SELECT c.measurement_prefix || regexp_extract(d.sensor, '([0-9]*)$', 1), 'aggregated', d.site,
+         epoch_ms(CAST(d.day AS TIMESTAMP)), d.value, NULL
+  FROM daily_values d JOIN sensor_catalog c ON regexp_replace(d.sensor, '[0-9]+$', '') = c.kind
+  WHERE d.value IS NOT NULL
+  UNION ALL
+  SELECT m.measurement_prefix || '_REST', 'aggregated', r.site,
+         epoch_ms(CAST(r.day AS TIMESTAMP)), CAST(r.residual AS DOUBLE), NULL
+  FROM (SELECT site, balance, day, sum(amount) AS residual FROM terms
+        GROUP BY site, balance, day) r
+  JOIN sensor_catalog m ON m.balance = r.balance AND m.sign > 0
+)
+"""
+
+ALL_SERIES_POINTS_SQL = _sensor_query(_POINTS + "SELECT * FROM all_points")
+
+LATEST_EXPORTED_POINTS_SQL = _sensor_query(
+    _POINTS
+    + "SELECT measurement, location, site, time_ms,"
+    " COALESCE(arg_max(value, seq), max(value)) AS value, count(*) AS writes "
+    "FROM all_points GROUP BY measurement, location, site, time_ms"
+)
+
+_LINE = (
+    "measurement || ',location=' || location || ',site=' || site || ' value=' ||"
+    " CAST(ROUND(CAST(value AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) || ' ' || time_ms"
+)
+
+EXPORT_RAW_POINTS_SQL = _sensor_query(
+    _POINTS + f"SELECT {_LINE} AS line FROM all_points WHERE location = 'raw'"
+)
+
+EXPORT_DAILY_POINTS_SQL = _sensor_query(
+    _POINTS + f"SELECT {_LINE} AS line FROM all_points WHERE location = 'aggregated'"
+)
+
+PUBLISH_DAILY_TERMS_SQL = _sensor_query(
+    "SELECT m.kind || 'Rest' AS topic, t.site AS key,"
+    " strftime(t.day, '%Y-%m-%d') || ' 00:00|' || CAST(t.amount AS DECIMAL(38,2)) AS value,"
+    " t.sensor "
+    "FROM terms t JOIN sensor_catalog m ON m.balance = t.balance AND m.sign > 0"
+)
+
+SENSOR_DATA_QUALITY_DAILY_SQL = _sensor_query(
+    r""", per_day AS (
+  SELECT topic, "partition", key, value, CAST(arrival AS DATE) AS arrival_day,
+         count(*) AS n, min("offset") AS first_offset
+  FROM records GROUP BY ALL
+),
+first_day AS (
+  SELECT topic, "partition", key, value, arg_min(arrival_day, first_offset) AS first_day
+  FROM per_day GROUP BY ALL
+),
+retries AS (
+  SELECT p.key AS site, p.topic AS sensor, p.arrival_day,
+         sum(p.n - CASE WHEN p.arrival_day = f.first_day THEN 1 ELSE 0 END) AS retries
+  FROM per_day p JOIN first_day f
+    ON p.topic = f.topic AND p."partition" = f."partition"
+   AND p.key IS NOT DISTINCT FROM f.key AND p.value IS NOT DISTINCT FROM f.value
+  GROUP BY ALL
+),
+counts AS (
+  SELECT key AS site, topic AS sensor, CAST(arrival AS DATE) AS arrival_day,
+         count(*) AS records, sum(copies - 1) AS replays,
+         count(*) FILTER (WHERE reason IS NULL OR reason = 'bad_value') AS readings,
+         count(*) FILTER (WHERE reason = 'bad_value') AS null_values,
+         count(*) FILTER (WHERE reason IS NOT NULL AND reason <> 'bad_value') AS rejected
+  FROM verdicts GROUP BY ALL
+),
+outcomes AS (
+  SELECT t.site, t.sensor, CAST(t.arrival AS DATE) AS arrival_day,
+         count(*) FILTER (WHERE t.is_late) AS late,
+         count(*) FILTER (WHERE c.counted = false) AS dropped
+  FROM tagged t LEFT JOIN counted c USING (site, sensor, "partition", "offset")
+  GROUP BY ALL
+)
+SELECT c.site, c.sensor, c.arrival_day, c.records, c.replays, COALESCE(r.retries, 0) AS retries,
+       c.readings, c.null_values, c.rejected, COALESCE(o.late, 0) AS late,
+       COALESCE(o.dropped, 0) AS dropped
+FROM counts c
+LEFT JOIN retries r ON c.site IS NOT DISTINCT FROM r.site AND c.sensor = r.sensor
+                   AND c.arrival_day = r.arrival_day
+LEFT JOIN outcomes o ON c.site IS NOT DISTINCT FROM o.site AND c.sensor = o.sensor
+                    AND c.arrival_day = o.arrival_day
+"""
+)
+
+DUPLICATE_DELIVERIES_SQL = _sensor_query(
+    'SELECT topic, "partition", key, value, count(*) AS copies, min("offset") AS first_offset,'
+    ' max("offset") AS last_offset FROM records GROUP BY topic, "partition", key, value'
+    " HAVING count(*) >= 2"
+)
+
+REPLAYED_RECORDS_SQL = _sensor_query(
+    'SELECT topic, "partition", "offset", key, value, copies FROM records WHERE copies > 1'
+)
+
+READING_GAPS_SQL = _sensor_query(
+    r""", times AS (
+  SELECT DISTINCT r.site, r.sensor, r.ts, c.cadence_minutes
+  FROM readings r JOIN sensor_catalog c ON regexp_replace(r.sensor, '[0-9]+$', '') = c.kind
+),
+pairs AS (
+  SELECT site, sensor, lag(ts) OVER (PARTITION BY site, sensor ORDER BY ts) AS gap_after,
+         ts AS gap_before, cadence_minutes
+  FROM times
+)
+SELECT site, sensor, gap_after, gap_before,
+       CAST(floor((epoch(gap_before) - epoch(gap_after)) / 60 / cadence_minutes) - 1 AS BIGINT)
+         AS missing_slots
+FROM pairs
+WHERE gap_after IS NOT NULL
+  AND floor((epoch(gap_before) - epoch(gap_after)) / 60 / cadence_minutes) - 1 >= 1
+"""
+)
+
+SENSOR_ARRIVAL_LAG_SQL = _sensor_query(
+    "SELECT site, sensor, count(*) AS readings,"
+    " min((epoch_us(arrival) - epoch_us(ts)) / 1e6) AS min_lag_s,"
+    " max((epoch_us(arrival) - epoch_us(ts)) / 1e6) AS max_lag_s,"
+    " count(*) FILTER (WHERE (epoch_us(arrival) - epoch_us(ts)) / 1e6 > 3600) AS over_hour "
+    "FROM readings GROUP BY site, sensor"
+)
+
+SENSOR_INVENTORY_SQL = _sensor_query(
+    "SELECT r.site, r.sensor, any_value(c.kind) AS kind, count(*) AS readings,"
+    " min(r.ts) AS first_ts, max(r.ts) AS last_ts,"
+    " min(r.arrival) AS first_arrival, max(r.arrival) AS last_arrival "
+    "FROM readings r LEFT JOIN sensor_catalog c"
+    " ON regexp_replace(r.sensor, '[0-9]+$', '') = c.kind GROUP BY r.site, r.sensor"
+)
+
+ALL_SERIES_STREAM_SQL = _sensor_query(
+    _POINTS
+    + r""", raw AS (
+  SELECT measurement, location, site, time_ms, arg_max(value, seq) AS value
+  FROM all_points WHERE location = 'raw' GROUP BY measurement, location, site, time_ms
+),
+closed_daily AS (
+  SELECT c.measurement_prefix || regexp_extract(v.sensor, '([0-9]*)$', 1) AS measurement,
+         'aggregated' AS location, v.site, epoch_ms(CAST(v.day AS TIMESTAMP)) AS time_ms, v.value
+  FROM closed_values v JOIN sensor_catalog c ON regexp_replace(v.sensor, '[0-9]+$', '') = c.kind
+  WHERE v.value IS NOT NULL
+),
+closed_residual AS (
+  SELECT m.measurement_prefix || '_REST' AS measurement, 'aggregated' AS location, r.site,
+         epoch_ms(CAST(r.day AS TIMESTAMP)) AS time_ms, CAST(r.residual AS DOUBLE) AS value
+  FROM (SELECT t.site, t.balance, t.day, sum(t.amount) AS residual
+        FROM terms t JOIN closed_values c USING (site, sensor, day)
+        GROUP BY t.site, t.balance, t.day) r
+  JOIN sensor_catalog m ON m.balance = r.balance AND m.sign > 0
+)
+SELECT * FROM raw UNION ALL SELECT * FROM closed_daily UNION ALL SELECT * FROM closed_residual
+"""
+)
