@@ -36,15 +36,11 @@ SENSOR_KEY = ["site", "sensor"]
 ARRIVAL_BLOCK = ["partition", "_block"]
 ARRIVAL_ORDER = ["offset"]
 
-CATALOG_COLUMNS = [
-    "daily_rule",
-    "grace_seconds",
-    "late_after_seconds",
-    "balance",
-    "sign",
-    "measurement_prefix",
-    "cadence_minutes",
-]
+# Catalogue columns the arrival-order steps need; others are joined later,
+# so the rows shuffled by the scans stay narrow.
+CATALOG_COLUMNS = ["daily_rule", "grace_seconds", "late_after_seconds"]
+
+SEQUENCE_COLUMNS = ["site", "sensor", "partition", "offset", "_block", "ts", "value", "arrival"]
 
 
 def day_end_seconds(day: Column) -> Column:
@@ -56,8 +52,9 @@ def with_catalog(
     readings: DataFrame, catalog: DataFrame, *, block_offsets: int = ARRIVAL_BLOCK_OFFSETS
 ) -> DataFrame:
     """Readings of catalogue kinds with their catalogue columns and arrival block."""
-    return cat.with_kind(readings, catalog, CATALOG_COLUMNS).withColumn(
-        "_block", arrival_block("offset", block_offsets)
+    blocked = readings.withColumn("_block", arrival_block("offset", block_offsets))
+    return cat.with_kind(blocked, catalog, CATALOG_COLUMNS).select(
+        *SEQUENCE_COLUMNS, *CATALOG_COLUMNS
     )
 
 
@@ -97,7 +94,7 @@ def count_entries(tagged: DataFrame, *, late_threshold_as_grace: bool = False) -
     grace = F.col("grace_seconds").cast("long")
     if late_threshold_as_grace:
         grace = F.coalesce(F.col("late_after_seconds"), grace)
-    closed = day_end_seconds(F.col("day")) + grace <= F.unix_seconds(F.col("stream_time"))
+    closed = day_end_seconds(F.to_date("ts")) + grace <= F.unix_seconds(F.col("stream_time"))
     return scanned.withColumn("counted", F.when(entry, ~closed)).withColumn(
         "stream_time", F.when(entry, F.col("stream_time"))
     )
@@ -121,7 +118,9 @@ def sequence_readings(
     typed = with_catalog(readings, catalog, block_offsets=block_offsets)
     if staged:
         typed = stage(typed, "typed-readings")
-    sequenced = count_entries(tag_late(typed), late_threshold_as_grace=late_threshold_as_grace)
+    sequenced = count_entries(
+        tag_late(typed), late_threshold_as_grace=late_threshold_as_grace
+    ).withColumn("day", F.to_date("ts"))
     if staged:
         sequenced = stage(sequenced, "sequenced-readings")
     return sequenced

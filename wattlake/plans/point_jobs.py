@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake import catalog as cat
 from wattlake.functions import lineproto
 from wattlake.operators import balance, daily, points
 from wattlake.plans.tables import SensorInputs, point_writes
@@ -21,7 +22,7 @@ def _all_points(inputs: SensorInputs) -> DataFrame:
         balance.signed_terms(daily.daily_sums(seq), daily.daily_meter_use(deltas), catalog)
     )
     return (
-        points.raw_points(seq)
+        points.raw_points(cat.with_kind(seq, catalog, ["measurement_prefix"]))
         .unionByName(points.daily_points(daily_values, catalog))
         .unionByName(points.residual_points(residuals, catalog))
     )

@@ -46,13 +46,19 @@ class SensorInputs:
         return messages.distinct_records(self.messages())
 
     def parsed(self) -> DataFrame:
+        """Every record once, parsed, with its number of copies."""
         return readings.parse_records(self.records())
 
-    def readings(self, *extra: str) -> DataFrame:
-        return readings.readings_of(self.parsed(), *extra)
+    def readings(self) -> DataFrame:
+        """Typed readings, one per record.
+
+        Parsed before duplicates are dropped, so only the narrow typed columns
+        are shuffled, never the raw payloads.
+        """
+        return readings.readings_of(readings.parse_records(self.messages())).distinct()
 
     def malformed(self) -> DataFrame:
-        return readings.malformed_of(self.parsed())
+        return readings.malformed_of(readings.parse_records(self.messages())).distinct()
 
     def sequenced(self, *, late_threshold_as_grace: bool = False) -> DataFrame:
         """Readings in arrival order with lateness, stream time and counting."""
