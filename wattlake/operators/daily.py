@@ -8,12 +8,12 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake import catalog as cat
 from wattlake.operators.lateness import ARRIVAL_BLOCK, ARRIVAL_ORDER, SENSOR_KEY, day_end_seconds
-from wattlake.operators.scans import PREVIOUS, Scan, blocked_scan
+from wattlake.operators.scans import PREVIOUS, RUNNING_COUNT, Scan, blocked_scan
 
 DAY_KEY = ["site", "sensor", "day"]
 
@@ -155,3 +155,65 @@ def closed_days(daily: DataFrame, clocks: DataFrame) -> DataFrame:
     """
     closed = day_end_seconds(F.col("day")) + F.col("grace") <= F.unix_seconds(F.col("stream_time"))
     return daily.join(clocks, SENSOR_KEY, "inner").where(closed).select(*daily.columns)
+
+
+def daily_mean_shared_counter(
+    sequenced: DataFrame, first: str = "TH1", second: str = "TH2"
+) -> DataFrame:
+    """The ``first`` sensor's daily mean as an incremental mean with a shared counter.
+
+    The incremental mean ``m_k = (m_(k-1) * (c_k - 1) + x_k) / c_k`` uses a
+    counter ``c`` that restarts at the first reading of each of ``first``'s
+    days but also counts every ``second`` reading received meanwhile, so the
+    weights depend on how the two sensors' records interleave. Records are
+    interleaved by broker arrival time (then sensor name and offset).
+
+    With ``g_k = (c_k - 1) / c_(k-1)`` and ``L_k`` the running sum of
+    ``log g``, the recurrence solves to ``m_K = exp(L_K) * sum(x_j * exp(-L_j)) / c_K``,
+    so the whole computation is window functions and one aggregation.
+    """
+    both = sequenced.where(
+        F.col("sensor").isin(first, second)
+        & F.col("counted")
+        & ((F.col("sensor") == second) | F.col("value").isNotNull())
+    ).select(
+        "site",
+        "sensor",
+        "partition",
+        "offset",
+        "day",
+        "value",
+        "arrival",
+        F.to_date("arrival").alias("_arrival_day"),
+    )
+    positioned = blocked_scan(
+        both,
+        ["site"],
+        ["_arrival_day"],
+        ["arrival", "sensor", "partition", "offset"],
+        [Scan("_pos", RUNNING_COUNT, F.lit(1))],
+    )
+    window = Window.partitionBy("site", "day").orderBy("_pos")
+    firsts = positioned.where(F.col("sensor") == first)
+    counter = firsts.withColumn("_c", F.col("_pos") - F.min("_pos").over(window) + 1)
+    ratio = F.log(F.col("_c") - 1) - F.log(F.lag("_c").over(window))
+    logged = counter.withColumn("_log_g", F.coalesce(ratio, F.lit(0.0))).withColumn(
+        "_L", F.sum("_log_g").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    x = F.col("value").cast("double")
+    return (
+        logged.groupBy("site", "sensor", "day")
+        .agg(
+            F.max_by("_L", "_pos").alias("_L_last"),
+            F.max("_c").alias("_c_last"),
+            F.sum(x * F.exp(-F.col("_L"))).alias("_weighted"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+        .select(
+            "site",
+            "sensor",
+            "day",
+            (F.exp("_L_last") * F.col("_weighted") / F.col("_c_last")).alias("value"),
+            "readings",
+        )
+    )

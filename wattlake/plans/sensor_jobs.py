@@ -114,6 +114,11 @@ def daily_motion_as_coded(spark: SparkSession, root: str) -> DataFrame:
     return daily.daily_motion_as_coded(SensorInputs(spark, root).sequenced())
 
 
+def daily_mean_th1_as_coded(spark: SparkSession, root: str) -> DataFrame:
+    """TH1's daily mean as its incremental formula computes it with a shared counter."""
+    return daily.daily_mean_shared_counter(SensorInputs(spark, root).sequenced())
+
+
 def daily_meter_use(spark: SparkSession, root: str) -> DataFrame:
     return daily.daily_meter_use(daily.meter_deltas(SensorInputs(spark, root).sequenced()))
 
