@@ -51,15 +51,20 @@ def instance_suffix(sensor: Column) -> Column:
     return F.regexp_extract(sensor, r"([0-9]*)$", 1)
 
 
+_SMALL_ENOUGH: dict[int, bool] = {}
+
+
 def as_dimension(catalog: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark the catalogue for a broadcast join once its size is checked.
 
-    The catalogue holds one row per sensor kind, so it is tiny; the count
+    The catalogue holds one row per sensor kind, so it is tiny; the row count
     guards against a misconfigured input, which then takes a shuffled join.
+    The answer is remembered per query plan, so a job checks it once.
     """
-    if catalog.limit(limit + 1).count() <= limit:
-        return F.broadcast(catalog)
-    return catalog
+    key = catalog.semanticHash()
+    if key not in _SMALL_ENOUGH:
+        _SMALL_ENOUGH[key] = catalog.limit(limit + 1).count() <= limit
+    return F.broadcast(catalog) if _SMALL_ENOUGH[key] else catalog
 
 
 def with_kind(df: DataFrame, catalog: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:

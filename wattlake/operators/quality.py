@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake import catalog as cat
 from wattlake.operators.readings import BAD_VALUE
 from wattlake.operators.scans import PREVIOUS, Scan, blocked_scan, join_null_safe
 
@@ -148,3 +149,45 @@ def inventory(readings_with_kind: DataFrame) -> DataFrame:
         F.min("arrival").alias("first_arrival"),
         F.max("arrival").alias("last_arrival"),
     )
+
+
+def out_of_range(readings: DataFrame, meter_use: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Values outside their kind's nominal range, a sign of faulty devices.
+
+    Periodic readings are checked one by one; cumulative meters are checked on
+    their daily use, since their nominal range is the daily increase. The
+    catalogue (size-checked) is broadcast to the readings.
+    """
+    bounds = ["daily_rule", "value_min", "value_max"]
+    outside = (F.col("value") < F.col("value_min")) | (F.col("value") > F.col("value_max"))
+    periodic = (
+        cat.with_kind(readings.where(F.col("value").isNotNull()), catalog, bounds)
+        .where((F.col("daily_rule") != cat.RULE_METER_DELTA) & outside)
+        .select(
+            "site",
+            "sensor",
+            "day",
+            F.lit("reading").alias("checked"),
+            "partition",
+            "offset",
+            F.col("value").cast("double").alias("value"),
+            "value_min",
+            "value_max",
+        )
+    )
+    daily_use = (
+        cat.with_kind(meter_use, catalog, bounds)
+        .where(outside)
+        .select(
+            "site",
+            "sensor",
+            "day",
+            F.lit("daily_use").alias("checked"),
+            F.lit(None).cast("int").alias("partition"),
+            F.lit(None).cast("long").alias("offset"),
+            F.col("value").cast("double").alias("value"),
+            "value_min",
+            "value_max",
+        )
+    )
+    return periodic.unionByName(daily_use)

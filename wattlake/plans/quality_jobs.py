@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake import catalog as cat
-from wattlake.operators import quality
+from wattlake.operators import daily, quality
 from wattlake.plans.tables import SensorInputs
 
 
@@ -49,3 +49,10 @@ def sensor_inventory(spark: SparkSession, root: str) -> DataFrame:
     return quality.inventory(with_kind).select(
         "site", "sensor", "kind", "readings", "first_ts", "last_ts", "first_arrival", "last_arrival"
     )
+
+
+def out_of_range_values(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, and meters' daily use, outside the catalogue's nominal range."""
+    inputs = SensorInputs(spark, root)
+    use = daily.daily_meter_use(daily.meter_deltas(inputs.sequenced()))
+    return quality.out_of_range(inputs.readings(), use, inputs.catalog())

@@ -438,3 +438,16 @@ closed_residual AS (
 SELECT * FROM raw UNION ALL SELECT * FROM closed_daily UNION ALL SELECT * FROM closed_residual
 """
 )
+
+OUT_OF_RANGE_VALUES_SQL = _sensor_query(
+    "SELECT r.site, r.sensor, r.day, 'reading' AS checked, r.\"partition\", r.\"offset\","
+    " CAST(r.value AS DOUBLE) AS value, c.value_min, c.value_max "
+    "FROM readings r JOIN sensor_catalog c ON regexp_replace(r.sensor, '[0-9]+$', '') = c.kind "
+    "WHERE c.daily_rule <> 'meter_delta' AND r.value IS NOT NULL"
+    " AND (r.value < c.value_min OR r.value > c.value_max) "
+    "UNION ALL "
+    "SELECT m.site, m.sensor, m.day, 'daily_use', NULL, NULL, CAST(m.value AS DOUBLE),"
+    " c.value_min, c.value_max "
+    "FROM meter_use m JOIN sensor_catalog c ON regexp_replace(m.sensor, '[0-9]+$', '') = c.kind "
+    "WHERE m.value < c.value_min OR m.value > c.value_max"
+)
