@@ -18,9 +18,14 @@ from wattlake.operators.scans import PREVIOUS, RUNNING_COUNT, Scan, blocked_scan
 DAY_KEY = ["site", "sensor", "day"]
 
 
-def arrival():
-    """Arrival position of a reading, for picking the last one."""
-    return F.struct("partition", "offset")
+def last_arrival(df: DataFrame, keys: list[str], value: str, alias: str = "value") -> DataFrame:
+    """Per group, ``value`` of the row that arrived last (largest partition, offset).
+
+    Two hash aggregations: the last offset within each topic partition, then
+    the largest partition, so no ordering struct forces a sort-based aggregate.
+    """
+    per_partition = df.groupBy(*keys, "partition").agg(F.max_by(value, "offset").alias("_last"))
+    return per_partition.groupBy(*keys).agg(F.max_by("_last", "partition").alias(alias))
 
 
 def counted(sequenced: DataFrame, rule: str) -> DataFrame:
@@ -58,9 +63,7 @@ def daily_means(sequenced: DataFrame) -> DataFrame:
 def daily_last_values(sequenced: DataFrame) -> DataFrame:
     """Value of the day's last arrival, zero when that value is null."""
     return (
-        counted(sequenced, cat.RULE_MEAN)
-        .groupBy(*DAY_KEY)
-        .agg(F.max_by("value", arrival()).alias("value"))
+        last_arrival(counted(sequenced, cat.RULE_MEAN), DAY_KEY, "value")
         .select(*DAY_KEY, F.coalesce("value", F.lit(0).cast("decimal(18,2)")).alias("value"))
     )
 
@@ -77,11 +80,11 @@ def daily_motion_counts(sequenced: DataFrame) -> DataFrame:
 def daily_motion_as_coded(sequenced: DataFrame) -> DataFrame:
     """The day's last non-null flag plus one (1 or 2 for 0/1 flags)."""
     return (
-        counted(sequenced, cat.RULE_MOTION_COUNT)
-        .where(F.col("value").isNotNull())
-        .groupBy(*DAY_KEY)
-        .agg(F.max_by("value", arrival()).alias("value"))
-        .select(*DAY_KEY, (F.col("value").cast("long") + 1).alias("value"))
+        last_arrival(
+            counted(sequenced, cat.RULE_MOTION_COUNT).where(F.col("value").isNotNull()),
+            DAY_KEY,
+            "value",
+        ).select(*DAY_KEY, (F.col("value").cast("long") + 1).alias("value"))
     )
 
 
@@ -112,7 +115,7 @@ def meter_deltas(sequenced: DataFrame, initial: float | int = 0) -> DataFrame:
 
 def daily_meter_use(deltas: DataFrame) -> DataFrame:
     """The delta of the day's last arrival (the last difference wins)."""
-    return deltas.groupBy(*DAY_KEY).agg(F.max_by("delta", arrival()).alias("value"))
+    return last_arrival(deltas, DAY_KEY, "delta")
 
 
 def daily_meter_use_summed(deltas: DataFrame) -> DataFrame:

@@ -55,12 +55,18 @@ def blocked_scan(
     blocks: Sequence[str],
     order: Sequence[str],
     scans: Sequence[Scan],
+    *,
+    nullable_keys: bool = False,
 ) -> DataFrame:
     """Add the columns of ``scans`` to ``df``.
 
     ``keys`` name the groups, ``blocks`` columns cut each group into ordered
     blocks (their natural order is the scan order), and ``order`` orders rows
     inside a block. Rows must be unique in ``keys + blocks + order``.
+
+    With non-null keys the carries join on the rows' existing partitioning,
+    so the rows are shuffled once. ``nullable_keys`` makes null a key of its
+    own, at the cost of a second shuffle.
     """
     part = [*keys, *blocks]
     within = Window.partitionBy(*part).orderBy(*order)
@@ -69,7 +75,8 @@ def blocked_scan(
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
     )
-    position = F.struct(*order)
+    # A single ordering column keeps the summaries in hash aggregation.
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
     def src_name(s: Scan) -> str:
         return f"__src_{s.out}"
@@ -130,11 +137,11 @@ def blocked_scan(
             partial = F.count(src).over(upto)
         partials.append(partial.alias(part_name(s)))
 
-    # Null-safe on the keys, so a group with a null key still gets its carry.
-    renamed = carried.select(*[F.col(c).alias(f"__key_{c}") for c in part], *carried.columns[len(part):])
     windowed = sourced.select("*", *partials)
-    condition = [windowed[c].eqNullSafe(renamed[f"__key_{c}"]) for c in part]
-    joined = windowed.join(renamed, condition, "left").drop(*[f"__key_{c}" for c in part])
+    if nullable_keys:
+        joined = join_null_safe(windowed, carried, part, "left")
+    else:
+        joined = windowed.join(carried, part, "left")
 
     results = []
     for s in scans:
