@@ -107,16 +107,18 @@ def sequence_readings(
     block_offsets: int = ARRIVAL_BLOCK_OFFSETS,
     late_threshold_as_grace: bool = False,
     staged: bool = True,
+    stage_input: bool = True,
 ) -> DataFrame:
     """Late tagging followed by entry counting.
 
-    With ``staged`` (the default for batch jobs) the typed readings and the
-    result are written to the shared folder: the scans read their input twice,
-    and the result feeds several aggregations, so parsing and scanning run
-    once and a lost executor costs a re-read rather than a recomputation.
+    With ``staged`` (the default for batch jobs) the result is written to the
+    shared folder, since it feeds several aggregations; a lost executor then
+    costs a re-read rather than a recomputation. The scans read their input
+    twice, so with ``stage_input`` the typed readings are staged too; callers
+    whose readings already come from a staged table turn that off.
     """
     typed = with_catalog(readings, catalog, block_offsets=block_offsets)
-    if staged:
+    if staged and stage_input:
         typed = stage(typed, "typed-readings")
     sequenced = count_entries(
         tag_late(typed), late_threshold_as_grace=late_threshold_as_grace

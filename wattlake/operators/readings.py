@@ -57,18 +57,37 @@ def has_site(key: Column) -> Column:
 
 def is_reading() -> Column:
     """A record with a site, a valid time and a value field (parsed or not)."""
-    return has_site(F.col("key")) & F.col("ts").isNotNull() & parsing.has_pipe(F.col("value"))
+    return F.col("reason").isNull() | (F.col("reason") == BAD_VALUE)
+
+
+def verdicts_of(parsed: DataFrame) -> DataFrame:
+    """Parsed records reduced to what readings and quarantine need.
+
+    The payload is kept only for records with a reason, so good records stay
+    narrow.
+    """
+    return parsed.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        "key",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        "ts",
+        "reading",
+        "reason",
+    )
 
 
 def readings_of(parsed: DataFrame, *extra: str) -> DataFrame:
     """The readings among parsed records, with ``arrival`` (broker append time)."""
     return parsed.where(is_reading()).select(
-        "site",
-        "sensor",
+        F.col("key").alias("site"),
+        F.col("topic").alias("sensor"),
         "partition",
         "offset",
         "ts",
-        "day",
+        F.to_date("ts").alias("day"),
         F.col("reading").alias("value"),
         F.col("timestamp").alias("arrival"),
         *extra,

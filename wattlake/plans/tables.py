@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattlake import catalog as cat
 from wattlake.operators import lateness, readings
 from wattlake.operators.scans import ARRIVAL_BLOCK_OFFSETS
-from wattlake.session import use_wall_clock_time
+from wattlake.session import stage, use_wall_clock_time
 from wattlake.sources import messages
 
 SENSOR_MESSAGES = "sensor_messages"
@@ -49,16 +49,24 @@ class SensorInputs:
         """Every record once, parsed, with its number of copies."""
         return readings.parse_records(self.records())
 
-    def readings(self) -> DataFrame:
-        """Typed readings, one per record.
+    def verdicts(self) -> DataFrame:
+        """Every record once: typed columns, reason, and the payload of bad ones.
 
-        Parsed before duplicates are dropped, so only the narrow typed columns
-        are shuffled, never the raw payloads.
+        Parsed before duplicates are dropped, so the shuffle carries narrow
+        typed columns and never the payloads of good records. Staged once per
+        job, so readings and quarantine share one parse.
         """
-        return readings.readings_of(readings.parse_records(self.messages())).distinct()
+        if "verdicts" not in self._memo:
+            verdicts = readings.verdicts_of(readings.parse_records(self.messages())).distinct()
+            self._memo["verdicts"] = stage(verdicts, "verdicts") if self.staged else verdicts
+        return self._memo["verdicts"]
+
+    def readings(self) -> DataFrame:
+        """Typed readings, one per record."""
+        return readings.readings_of(self.verdicts())
 
     def malformed(self) -> DataFrame:
-        return readings.malformed_of(readings.parse_records(self.messages())).distinct()
+        return readings.malformed_of(self.verdicts())
 
     def sequenced(self, *, late_threshold_as_grace: bool = False) -> DataFrame:
         """Readings in arrival order with lateness, stream time and counting."""
@@ -70,6 +78,7 @@ class SensorInputs:
                 block_offsets=self.block_offsets,
                 late_threshold_as_grace=late_threshold_as_grace,
                 staged=self.staged,
+                stage_input=False,
             )
         return self._memo[key]
 
