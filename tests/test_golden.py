@@ -332,3 +332,23 @@ def test_latest_exported_point_is_the_last_arrival(spark):
     folder = tables_folder(rows)
     latest = point_jobs.latest_exported_points(spark, folder).where("location = 'raw'").collect()
     assert [(r.value, r.writes) for r in latest] == [(0.9, 2)]
+
+
+def test_event_time_in_a_zone_with_daylight_saving(spark):
+    rows = records(
+        [
+            ("TH1", "2024-03-31 02:30|20"),  # does not exist in Berlin: clocks jump 02:00 -> 03:00
+            ("TH1", "2024-10-27 02:30|20"),  # occurs twice in Berlin: the earlier instant counts
+            ("TH1", "2024-01-15 12:00|20"),
+        ]
+    )
+    folder = tables_folder(rows)
+    shifted = by_key(sensor_jobs.shifted_event_times(spark, folder, zone="Europe/Berlin", shift_hours=2), "offset")
+    utc_ms = {
+        1: int(dt.datetime(2024, 3, 31, 1, 30, tzinfo=dt.timezone.utc).timestamp() * 1000),
+        2: int(dt.datetime(2024, 10, 27, 0, 30, tzinfo=dt.timezone.utc).timestamp() * 1000),
+        3: int(dt.datetime(2024, 1, 15, 11, 0, tzinfo=dt.timezone.utc).timestamp() * 1000),
+    }
+    assert {k[0]: r.event_ms for k, r in shifted.items()} == {k: v + 7_200_000 for k, v in utc_ms.items()}
+    default = by_key(sensor_jobs.shifted_event_times(spark, folder), "offset")
+    assert default[(3,)].event_time == dt.datetime(2024, 1, 15, 14, 0)

@@ -21,8 +21,9 @@ WATER = "water"
 
 def signed_terms(sums: DataFrame, meter_use: DataFrame, catalog: DataFrame) -> DataFrame:
     """One term per daily row of a sensor whose kind has a balance."""
-    daily = sums.select("site", "sensor", "day", "value").unionByName(
-        meter_use.select("site", "sensor", "day", "value")
+    daily = union_terms(
+        sums.select("site", "sensor", "day", "value"),
+        meter_use.select("site", "sensor", "day", "value"),
     )
     with_sign = cat.with_kind(daily, catalog, ["balance", "sign"]).where(
         F.col("balance").isNotNull()
@@ -32,7 +33,10 @@ def signed_terms(sums: DataFrame, meter_use: DataFrame, catalog: DataFrame) -> D
 
 
 def union_terms(*terms: DataFrame) -> DataFrame:
-    """UNION ALL of term tables, as several publishers sharing one topic."""
+    """UNION ALL of daily or term tables, as several publishers sharing one topic.
+
+    Never an inner join: a day missing from one side keeps the other's terms.
+    """
     out = terms[0]
     for t in terms[1:]:
         out = out.unionByName(t)
