@@ -39,36 +39,61 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
-def retries_by_arrival_day(records: DataFrame) -> DataFrame:
+def record_digests(messages: DataFrame) -> DataFrame:
+    """One narrow row per record: payload replaced by its SHA-256 digest.
+
+    Equal payloads have equal digests, so retries can be found without
+    shuffling payloads (which may be kilobytes long); ``copies`` counts the
+    rows of each record.
+    """
+    return (
+        messages.select(
+            "topic",
+            "partition",
+            "offset",
+            F.to_date("timestamp").alias("arrival_day"),
+            "key",
+            F.sha2(F.col("value"), 256).alias("digest"),
+        )
+        .groupBy("topic", "partition", "offset", "arrival_day", "key", "digest")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+
+
+def retries_by_arrival_day(digests: DataFrame) -> DataFrame:
     """Per site, sensor and arrival day: records repeating an earlier payload.
 
-    Within a (topic, partition, key, value) group every record but the one
+    Within a (topic, partition, key, payload) group every record but the one
     with the smallest offset is a retry. Counted per arrival day first, so a
     group with millions of copies is pre-aggregated before any join.
     """
-    per_day = records.groupBy(
-        "topic", "partition", "key", "value", F.to_date("timestamp").alias("arrival_day")
-    ).agg(F.count(F.lit(1)).alias("n"), F.min("offset").alias("first_offset"))
-    first_day = per_day.groupBy("topic", "partition", "key", "value").agg(
-        F.min_by("arrival_day", "first_offset").alias("first_day")
+    group = ["topic", "partition", "key", "digest"]
+    per_day = digests.groupBy(*group, "arrival_day").agg(
+        F.count(F.lit(1)).alias("n"), F.min("offset").alias("first_offset")
     )
-    joined = join_null_safe(per_day, first_day, ["topic", "partition", "key", "value"], "inner")
+    first_day = per_day.groupBy(*group).agg(F.min_by("arrival_day", "first_offset").alias("first_day"))
+    joined = join_null_safe(per_day, first_day, group, "inner")
     retries = F.col("n") - F.when(F.col("arrival_day") == F.col("first_day"), 1).otherwise(0)
     return joined.groupBy(
         F.col("key").alias("site"), F.col("topic").alias("sensor"), "arrival_day"
     ).agg(F.sum(retries).alias("retries"))
 
 
-def record_counts(parsed: DataFrame) -> DataFrame:
-    """Records, replays, readings, null values and rejects per group."""
+def record_counts(digests: DataFrame) -> DataFrame:
+    """Records and replays (rows beyond the first of a record) per group."""
+    return digests.groupBy(
+        F.col("key").alias("site"), F.col("topic").alias("sensor"), "arrival_day"
+    ).agg(F.count(F.lit(1)).alias("records"), F.sum(F.col("copies") - 1).alias("replays"))
+
+
+def verdict_counts(verdicts: DataFrame) -> DataFrame:
+    """Readings, null values and rejects per group, from one row per record."""
     reading = F.col("reason").isNull() | (F.col("reason") == BAD_VALUE)
-    return parsed.groupBy(
+    return verdicts.groupBy(
         F.col("key").alias("site"),
         F.col("topic").alias("sensor"),
         F.to_date("timestamp").alias("arrival_day"),
     ).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.col("copies") - 1).alias("replays"),
         F.count_if(reading).alias("readings"),
         F.count_if(reading & F.col("reading").isNull()).alias("null_values"),
         F.count_if(~reading).alias("rejected"),
@@ -85,21 +110,24 @@ def reading_outcomes(sequenced: DataFrame) -> DataFrame:
     )
 
 
-def data_quality_daily(parsed: DataFrame, sequenced: DataFrame) -> DataFrame:
-    counts = record_counts(parsed)
-    retries = retries_by_arrival_day(parsed)
-    outcomes = reading_outcomes(sequenced)
-    joined = join_null_safe(counts, retries, QUALITY_KEY, "left")
-    joined = join_null_safe(joined, outcomes, QUALITY_KEY, "left")
+def data_quality_daily(messages: DataFrame, verdicts: DataFrame, sequenced: DataFrame) -> DataFrame:
+    """Per site, sensor and arrival day: records, replays, retries, rejects, late, dropped.
+
+    Four aggregations over narrow inputs, joined only after aggregating.
+    """
+    digests = record_digests(messages)
+    joined = join_null_safe(record_counts(digests), retries_by_arrival_day(digests), QUALITY_KEY, "left")
+    joined = join_null_safe(joined, verdict_counts(verdicts), QUALITY_KEY, "left")
+    joined = join_null_safe(joined, reading_outcomes(sequenced), QUALITY_KEY, "left")
     zero = F.lit(0).cast("long")
     return joined.select(
         *QUALITY_KEY,
         F.col("records").cast("long").alias("records"),
         F.col("replays").cast("long").alias("replays"),
         F.coalesce(F.col("retries").cast("long"), zero).alias("retries"),
-        F.col("readings").cast("long").alias("readings"),
-        F.col("null_values").cast("long").alias("null_values"),
-        F.col("rejected").cast("long").alias("rejected"),
+        F.coalesce(F.col("readings").cast("long"), zero).alias("readings"),
+        F.coalesce(F.col("null_values").cast("long"), zero).alias("null_values"),
+        F.coalesce(F.col("rejected").cast("long"), zero).alias("rejected"),
         F.coalesce(F.col("late").cast("long"), zero).alias("late"),
         F.coalesce(F.col("dropped").cast("long"), zero).alias("dropped"),
     )

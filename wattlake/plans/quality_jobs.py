@@ -13,7 +13,7 @@ from wattlake.plans.tables import SensorInputs
 def sensor_data_quality_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per site, sensor and arrival day: what arrived and what became of it."""
     inputs = SensorInputs(spark, root)
-    return quality.data_quality_daily(inputs.parsed(), inputs.sequenced())
+    return quality.data_quality_daily(inputs.messages(), inputs.verdicts(), inputs.sequenced())
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
