@@ -73,3 +73,18 @@ def test_matches_record_by_record_formula(spark):
     for key, value in want.items():
         assert abs(got[key] - value) < 1e-9, (key, got[key], value)
     assert abs(got[("a", d1)] - 50 / 3) < 1e-9
+
+
+def test_matches_brute_force_on_tables(spark, sf_small):
+    from wattlake.plans.tables import SensorInputs
+
+    seq = SensorInputs(spark, sf_small).sequenced()
+    rows = [
+        (r.site, r.sensor, r.partition, r.offset, r.day, r.value, r.arrival, bool(r.counted))
+        for r in seq.where("sensor in ('TH1', 'TH2') and not is_late").collect()
+    ]
+    want = brute_force(rows)
+    got = {(r.site, r.day): r.value for r in daily.daily_mean_shared_counter(seq).collect()}
+    assert got.keys() == want.keys() and want
+    for key, value in want.items():
+        assert abs(got[key] - value) < 1e-6 * max(1.0, abs(value)), (key, got[key], value)

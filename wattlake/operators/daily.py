@@ -187,12 +187,12 @@ def daily_mean_shared_counter(
         "day",
         "value",
         "arrival",
-        F.to_date("arrival").alias("_arrival_day"),
+        F.floor(F.unix_seconds("arrival") / 60).alias("_arrival_minute"),
     )
     positioned = blocked_scan(
         both,
         ["site"],
-        ["_arrival_day"],
+        ["_arrival_minute"],
         ["arrival", "sensor", "partition", "offset"],
         [Scan("_pos", RUNNING_COUNT, F.lit(1))],
     )

@@ -45,10 +45,6 @@ class SensorInputs:
         """One row per broker record (sink replays collapsed)."""
         return messages.distinct_records(self.messages())
 
-    def parsed(self) -> DataFrame:
-        """Every record once, parsed, with its number of copies."""
-        return readings.parse_records(self.records())
-
     def verdicts(self) -> DataFrame:
         """Every record once: typed columns, reason, and the payload of bad ones.
 
