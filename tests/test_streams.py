@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_frames
 from wattlake import catalog as cat
-from wattlake.operators import balance, daily
 from wattlake.plans import sensor_jobs, term_jobs
 from wattlake.plans.tables import SensorInputs
 from wattlake.sources import messages

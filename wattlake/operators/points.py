@@ -15,7 +15,6 @@ from wattlake import catalog as cat
 from wattlake.functions import lineproto
 
 POINT_KEY = ["measurement", "location", "site", "time_ms"]
-POINT_COLUMNS = ["measurement", "location", "site", "time_ms", "value", "seq"]
 
 
 def measurement_name(sensor: Column, prefix: Column) -> Column:

@@ -47,22 +47,6 @@ READING_LANE = -1
 
 SECONDS_PER_DAY = 86_400
 
-GATE_INPUT_COLUMNS = [
-    "site",
-    "sensor",
-    "lane",
-    "partition",
-    "offset",
-    "ts_s",
-    "value_cents",
-    "arrival_us",
-    "daily_rule",
-    "grace_seconds",
-    "late_after_seconds",
-    "raw_value",
-    "reason",
-]
-
 GATE_OUTPUT_SCHEMA = T.StructType(
     [
         T.StructField("record_type", T.StringType()),
