@@ -19,17 +19,34 @@ from wattlake.operators.scans import PREVIOUS, Scan, blocked_scan, join_null_saf
 QUALITY_KEY = ["site", "sensor", "arrival_day"]
 
 
-def replayed_records(records: DataFrame) -> DataFrame:
-    """Records that occur in more than one row, with their number of rows."""
-    return records.where(F.col("copies") > 1).select(
-        "topic", "partition", "offset", "key", "value", "copies"
+def replayed_records(messages: DataFrame) -> DataFrame:
+    """Records that occur in more than one row, with their number of rows.
+
+    Rows are counted on the narrow record key first; only replayed records'
+    rows are then fetched with their payloads (a semi join, broadcast at run
+    time when the replayed set is small).
+    """
+    key = ["topic", "partition", "offset"]
+    replayed = (
+        messages.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    )
+    rows = messages.join(replayed.select(*key), key, "left_semi")
+    return (
+        rows.groupBy(*key, "key", "value")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .select("topic", "partition", "offset", "key", "value", "copies")
     )
 
 
-def duplicate_deliveries(records: DataFrame) -> DataFrame:
-    """Payloads sent more than once under different offsets of one partition."""
-    return (
-        records.groupBy("topic", "partition", "key", "value")
+def duplicate_deliveries(messages: DataFrame) -> DataFrame:
+    """Payloads sent more than once under different offsets of one partition.
+
+    Groups are found on payload digests over one row per record; the payload
+    text is fetched only for the first record of each duplicated group.
+    """
+    digests = record_digests(messages)
+    groups = (
+        digests.groupBy("topic", "partition", "key", "digest")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("offset").alias("first_offset"),
@@ -37,6 +54,14 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+    texts = messages.select("topic", "partition", F.col("offset").alias("first_offset"), "value")
+    firsts = groups.select("topic", "partition", "first_offset")
+    payloads = texts.join(firsts, ["topic", "partition", "first_offset"], "left_semi").dropDuplicates(
+        ["topic", "partition", "first_offset"]
+    )
+    return groups.join(payloads, ["topic", "partition", "first_offset"], "inner").select(
+        "topic", "partition", "key", "value", "copies", "first_offset", "last_offset"
+    )
 
 
 def record_digests(messages: DataFrame) -> DataFrame:

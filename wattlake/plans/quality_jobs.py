@@ -18,12 +18,12 @@ def sensor_data_quality_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Payloads a producer delivered more than once under different offsets."""
-    return quality.duplicate_deliveries(SensorInputs(spark, root).records())
+    return quality.duplicate_deliveries(SensorInputs(spark, root).messages())
 
 
 def replayed_records(spark: SparkSession, root: str) -> DataFrame:
     """Records that landed in the table more than once."""
-    return quality.replayed_records(SensorInputs(spark, root).records())
+    return quality.replayed_records(SensorInputs(spark, root).messages())
 
 
 def reading_gaps(spark: SparkSession, root: str) -> DataFrame:

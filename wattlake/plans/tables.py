@@ -41,10 +41,6 @@ class SensorInputs:
     def catalog(self) -> DataFrame:
         return cat.read_catalog(self.spark, table_path(self.root, SENSOR_CATALOG))
 
-    def records(self) -> DataFrame:
-        """One row per broker record (sink replays collapsed)."""
-        return messages.distinct_records(self.messages())
-
     def verdicts(self) -> DataFrame:
         """Every record once: typed columns, reason, and the payload of bad ones.
 
