@@ -18,6 +18,7 @@ CASES = [
     (stream_jobs.daily_values_incremental_merge, sensor_sql.DAILY_SENSOR_VALUES_SQL),
     (stream_jobs.all_series_stream, sensor_sql.ALL_SERIES_STREAM_SQL),
     (stream_jobs.residual_upsert_stream, term_sql.TERM_RESIDUALS_SQL),
+    (stream_jobs.residual_partial_updates, term_sql.RESIDUAL_PARTIAL_UPDATES_SQL),
 ]
 
 
@@ -26,12 +27,8 @@ def test_stream_job_matches_reference_sql(spark, odd_tables, job, sql):
     assert_same_rows(job(spark, odd_tables), duckdb_rows(odd_tables, sql))
 
 
-def test_partial_updates_end_at_residuals(spark, sf_small):
-    updates = stream_jobs.residual_partial_updates(spark, sf_small)
-    final = {
-        (r.site, r.balance, r.day): r.residual
-        for r in updates.collect()
-        if r.batch_id == max(u.batch_id for u in updates.collect())
-    }
-    expected = duckdb_rows(sf_small, term_sql.TERM_RESIDUALS_SQL)
-    assert len(final) == len(expected)
+def test_partial_updates_are_running_residuals(spark, odd_tables):
+    updates = stream_jobs.residual_partial_updates(spark, odd_tables).withColumnRenamed(
+        "residual", "running"
+    )
+    assert_same_rows(updates, duckdb_rows(odd_tables, term_sql.RUNNING_RESIDUALS_SQL))

@@ -124,3 +124,5 @@ def test_term_stream_residuals(spark, sf_small, pieces, runs):
         stream = TermStream(source, os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
         stream.run()
     assert_same_frames(stream.residual_table(), term_jobs.term_residuals(spark, sf_small), rel=1e-9)
+    updates = stream.partial_updates().withColumnRenamed("residual", "running")
+    assert_same_frames(updates, term_jobs.running_residuals(spark, sf_small), rel=1e-9)

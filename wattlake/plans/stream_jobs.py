@@ -118,5 +118,6 @@ def residual_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def residual_partial_updates(spark: SparkSession, root: str) -> DataFrame:
-    """The partial residuals the term stream emitted, batch by batch."""
-    return term_stream(spark, root).partial_updates()
+    """Every partial residual the term stream emitted: one per term, in arrival order."""
+    updates = term_stream(spark, root).partial_updates()
+    return updates.select("site", "balance", "day", "partition", "offset", "amount", "residual")

@@ -96,3 +96,10 @@ POINT_OVERWRITES_SQL = _POINT_WRITES + (
     "FROM writes WHERE reason IS NULL GROUP BY measurement, location, site, time_ms"
     " HAVING count(DISTINCT value) >= 2"
 )
+
+RESIDUAL_PARTIAL_UPDATES_SQL = _TERMS + (
+    'SELECT site, balance, day, "partition", "offset", amount,'
+    " sum(amount) OVER (PARTITION BY site, balance, day ORDER BY \"partition\", \"offset\""
+    " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS residual "
+    "FROM terms WHERE reason IS NULL"
+)

@@ -23,7 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -31,6 +31,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from wattlake import catalog as cat
 from wattlake.operators import readings as rd
 from wattlake.operators import terms as tm
+from wattlake.operators.scans import join_null_safe
 from wattlake.streaming import gate
 from wattlake.streaming.gate import DAY, READING
 
@@ -286,7 +287,7 @@ class SensorStream:
         )
 
 
-TERM_TABLES = ("terms", "term_quarantine", "term_residuals")
+TERM_TABLES = ("terms", "term_residuals", "term_updates")
 
 _TERM_SCHEMAS = {
     "terms": T.StructType(
@@ -309,6 +310,17 @@ _TERM_SCHEMAS = {
             T.StructField("terms", T.LongType()),
         ]
     ),
+    "term_updates": T.StructType(
+        [
+            T.StructField("site", T.StringType()),
+            T.StructField("balance", T.StringType()),
+            T.StructField("day", T.DateType()),
+            T.StructField("partition", T.IntegerType()),
+            T.StructField("offset", T.LongType()),
+            T.StructField("amount", T.DoubleType()),
+            T.StructField("residual", T.DoubleType()),
+        ]
+    ),
 }
 
 
@@ -344,9 +356,33 @@ class TermStream:
                 .agg(F.sum("amount").alias("change"), F.count(F.lit(1)).alias("terms"))
             )
             _write_batch(changes, self.output, "term_residuals", batch_id)
+            _write_batch(self._updates(parsed, batch_id), self.output, "term_updates", batch_id)
         finally:
             parsed.unpersist()
 
+    def _updates(self, parsed: DataFrame, batch_id: int) -> DataFrame:
+        """The residual after each term of the batch, in arrival order.
+
+        Starts from the residual left by earlier batches, so the sequence is
+        the same however the input is split into batches.
+        """
+        key = ["site", "balance", "day"]
+        earlier = (
+            self.log("term_residuals")
+            .where(F.col("batch_id") < batch_id)
+            .groupBy(*key)
+            .agg(F.sum("change").alias("_before"))
+        )
+        running = tm.running_residuals(parsed)
+        with_before = join_null_safe(running, earlier, key, "left")
+        return with_before.select(
+            *key,
+            "partition",
+            "offset",
+            "amount",
+            (F.col("running") + F.coalesce(F.col("_before"), F.lit(0.0))).alias("residual"),
+        )
+
     def run(self, *, trigger: dict | None = None) -> None:
         _run(self.deduplicated(), self.checkpoint, trigger or {"availableNow": True}, self._fan_out)
 
@@ -362,24 +398,5 @@ class TermStream:
         )
 
     def partial_updates(self) -> DataFrame:
-        """The residual after each batch that changed it, per site, balance and day."""
-        return self.log("term_residuals").select(
-            "site",
-            "balance",
-            "day",
-            "batch_id",
-            F.sum("change")
-            .over(
-                Window.partitionBy("site", "balance", "day")
-                .orderBy("batch_id")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            )
-            .alias("residual"),
-            F.sum("terms")
-            .over(
-                Window.partitionBy("site", "balance", "day")
-                .orderBy("batch_id")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            )
-            .alias("terms"),
-        )
+        """Every residual update the stream emitted: one per term, in arrival order."""
+        return self.log("term_updates")
