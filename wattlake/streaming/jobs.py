@@ -107,8 +107,13 @@ def read_log(spark: SparkSession, folder: str, name: str, schema: T.StructType)
     return spark.read.schema(full).parquet(f"{folder}/{name}")
 
 
-def _write_batch(df: DataFrame, folder: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/{name}/batch_id={batch_id}")
+def _write_batch(
+    df: DataFrame, folder: str, name: str, batch_id: int, partition_by: tuple[str, ...] = ()
+) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{folder}/{name}/batch_id={batch_id}")
 
 
 def _run(query_builder, checkpoint: str, trigger: dict, fn):
@@ -355,7 +360,8 @@ class TermStream:
                 .groupBy("site", "balance", "day")
                 .agg(F.sum("amount").alias("change"), F.count(F.lit(1)).alias("terms"))
             )
-            _write_batch(changes, self.output, "term_residuals", batch_id)
+            # Partitioned by day: a later batch reads only the days it touches.
+            _write_batch(changes, self.output, "term_residuals", batch_id, ("day",))
             _write_batch(self._updates(parsed, batch_id), self.output, "term_updates", batch_id)
         finally:
             parsed.unpersist()
@@ -367,13 +373,15 @@ class TermStream:
         the same however the input is split into batches.
         """
         key = ["site", "balance", "day"]
+        running = tm.running_residuals(parsed)
+        touched = running.select("day").distinct()
         earlier = (
             self.log("term_residuals")
             .where(F.col("batch_id") < batch_id)
+            .join(touched, "day", "left_semi")
             .groupBy(*key)
             .agg(F.sum("change").alias("_before"))
         )
-        running = tm.running_residuals(parsed)
         with_before = join_null_safe(running, earlier, key, "left")
         return with_before.select(
             *key,
