@@ -7,7 +7,7 @@ kind is one new catalogue row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,3 +75,15 @@ def with_kind(df: DataFrame, catalog: DataFrame, columns: list[str], how: str =
     """
     dim = as_dimension(catalog.select("kind", *columns))
     return df.withColumn("kind", sensor_kind(F.col("sensor"))).join(dim, "kind", how)
+
+
+def main_meter_per_balance(catalog: DataFrame) -> DataFrame:
+    """The main-meter kind (sign +1) of each balance; the first by name if several."""
+    first = Window.partitionBy("balance").orderBy("kind")
+    return (
+        as_dimension(catalog)
+        .where(F.col("balance").isNotNull() & (F.col("sign") > 0))
+        .withColumn("_rank", F.row_number().over(first))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
+    )

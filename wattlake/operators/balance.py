@@ -81,11 +81,8 @@ def one_balance(residuals: DataFrame, balance: str) -> DataFrame:
 
 def term_topics(catalog: DataFrame) -> DataFrame:
     """Per balance, its term topic: the main meter's kind plus ``Rest``."""
-    return (
-        cat.as_dimension(catalog)
-        .where(F.col("balance").isNotNull() & (F.col("sign") > 0))
-        .groupBy("balance")
-        .agg(F.concat(F.min("kind"), F.lit("Rest")).alias("topic"))
+    return cat.main_meter_per_balance(catalog).select(
+        "balance", F.concat(F.col("kind"), F.lit("Rest")).alias("topic")
     )
 
 

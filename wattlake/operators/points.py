@@ -57,11 +57,8 @@ def daily_points(daily_values: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def residual_measurements(catalog: DataFrame) -> DataFrame:
     """Per balance, the residual series: the main meter's prefix plus ``_REST``."""
-    return (
-        cat.as_dimension(catalog)
-        .where(F.col("balance").isNotNull() & (F.col("sign") > 0))
-        .groupBy("balance")
-        .agg(F.concat(F.min("measurement_prefix"), F.lit("_REST")).alias("measurement"))
+    return cat.main_meter_per_balance(catalog).select(
+        "balance", F.concat(F.col("measurement_prefix"), F.lit("_REST")).alias("measurement")
     )
 
 
