@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wattlake.llm.hashing import distinct, least_of_each
+
 #: Hashes that one bucket holds.
 BUCKET_HASHES = 2_000_000
 
@@ -57,7 +59,7 @@ class Batch:
             kinds, parts = answers["kind"].to_numpy(), answers["hashes"].to_pylist()
             for kind, dtype in ((SHARED, np.uint32), (LATER, np.uint64)):
                 own = [np.frombuffer(p, dtype) for k, p in zip(kinds, parts, strict=True) if k == kind]
-                self.answers[kind] = np.unique(np.concatenate([np.empty(0, dtype), *own]))
+                self.answers[kind], _ = distinct(np.concatenate([np.empty(0, dtype), *own]))
 
 
 def sent(batch: int, hashes: np.ndarray, repeated: np.ndarray, anchors: np.ndarray, n_buckets: int) -> pa.Table:
@@ -98,11 +100,11 @@ def shared(questions: DataFrame, anchored: bool) -> DataFrame:
 
     def of_bucket(table: pa.Table) -> pa.Table:
         sets = _arrays(table["hashes"], np.uint32)
-        seen, counts = np.unique(np.concatenate(sets), return_counts=True)
-        again = np.concatenate([seen[counts > 1], *_arrays(table["repeated"], np.uint32)])
+        _, again = distinct(np.concatenate(sets))
+        again, _ = distinct(np.concatenate([again, *_arrays(table["repeated"], np.uint32)]))
         if anchored:
-            again = np.intersect1d(again, np.concatenate(_arrays(table["anchors"], np.uint32)))
-        again = np.unique(again)
+            anchors, _ = distinct(np.concatenate(_arrays(table["anchors"], np.uint32)))
+            again = again[member(again, anchors)]
         return _answer(table["batch"].to_pylist(), SHARED, [s[member(s, again)] for s in sets])
 
     return questions.groupBy("bucket").applyInArrow(of_bucket, ANSWER)
@@ -126,8 +128,9 @@ def owned(batch: Batch, hashes: np.ndarray, doc: np.ndarray, n_buckets: int) ->
     order = np.argsort(bucket * len(batch.order) + doc)
     hashes, doc, rows = hashes[order], doc[order], []
     for number, part in _slices(bucket[order]):
-        own, counts = np.unique(doc[part], return_counts=True)
-        packed = (hashes[part], batch.order[own], counts.astype(np.uint32))
+        cuts = np.flatnonzero(np.diff(doc[part], prepend=-1))
+        counts = np.diff(cuts, append=part.stop - part.start)
+        packed = (hashes[part], batch.order[doc[part][cuts]], counts.astype(np.uint32))
         rows.append((number, batch.key, *(x.tobytes() for x in packed)))
     types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
     columns = list(zip(*rows, strict=True)) or [[]] * 5
@@ -146,10 +149,7 @@ def later(questions: DataFrame) -> DataFrame:
         owners = np.concatenate(
             [np.repeat(o, n) for o, n in zip(_arrays(table["owners"], np.int64), _arrays(table["counts"], np.uint32), strict=True)]
         )
-        seen, at = np.unique(hashes, return_inverse=True)
-        first = np.full(len(seen), np.iinfo(np.int64).max)
-        np.minimum.at(first, at, owners)
-        behind = owners > first[at]
+        behind = owners > least_of_each(hashes, owners)
         cuts = np.cumsum([len(s) for s in sets])[:-1]
         parts = [s[b] for s, b in zip(sets, np.split(behind, cuts), strict=True)]
         return _answer(table["batch"].to_pylist(), LATER, parts)

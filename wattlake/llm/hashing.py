@@ -7,9 +7,11 @@ import numpy as np
 _random = np.random.default_rng(20_240_301)
 #: A random 64-bit number for each byte value.
 BYTE_CODES = _random.integers(0, 2**64, 256, dtype=np.uint64)
-_LEFT, _OVERLAP, _SPREAD, _POWER = (
-    _random.integers(0, 2**64, 4, dtype=np.uint64) | np.uint64(1)
-)
+#: Odd multipliers: of each doubling, of an overlap, of the last mix, and of a word's bytes.
+_DOUBLING = _random.integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
+_OVERLAP, _SPREAD, _POWER = _random.integers(0, 2**64, 3, dtype=np.uint64) | np.uint64(1)
+#: Windows hashed at a time, so that the steps stay in a core's cache.
+_CHUNK = 16_384
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -20,24 +22,52 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
-    """The hash of ``codes[i : i + length]`` for every i at which it fits.
+def _joined(h: np.ndarray, apart: int, factor: np.uint64) -> np.ndarray:
+    joined = h[:-apart] * factor
+    joined += h[apart:]
+    return joined
 
-    Windows double in length until the next doubling would be too long; two
-    overlapping ones then make up the rest.
+
+def window_hashes(codes: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """For each of the rising lengths, the hash of ``codes[i : i + length]`` wherever it fits.
+
+    Windows double in size until the next doubling would be too long; two overlapping
+    ones then make up the rest.
     """
-    if len(codes) < length:
-        return np.empty(0, np.uint64)
-    h, size = codes, 1
-    while size * 2 <= length:
-        joined = h[:-size] * _LEFT
-        joined += h[size:]
-        h, size = _mixed(joined), size * 2
-    if rest := length - size:
-        joined = h[:-rest] * _OVERLAP
-        joined += h[rest:]
-        h = _mixed(joined)
-    return h
+    found = [np.empty(max(0, len(codes) - n + 1), np.uint64) for n in lengths]
+    for at in range(0, len(found[0]), _CHUNK):
+        h, size, level = codes[at : at + _CHUNK + lengths[-1] - 1], 1, 0
+        for length, out in zip(lengths, found, strict=True):
+            while size * 2 <= length and len(h) > size:
+                h, size, level = _joined(h, size, _DOUBLING[level]), size * 2, level + 1
+            own = out[at : at + _CHUNK]
+            if len(own):
+                rest = length - size
+                own[:] = _mixed((_joined(h, rest, _OVERLAP) if rest else h.copy())[: len(own)])
+    return found
+
+
+def _rises(ranked: np.ndarray) -> np.ndarray:
+    """Where a sorted array has a new value."""
+    return np.r_[True, ranked[1:] != ranked[:-1]][: len(ranked)]
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and those that occur more than once."""
+    ranked = np.sort(hashes)
+    new = _rises(ranked)
+    again = ranked[~new]
+    return ranked[new], again[_rises(again)]
+
+
+def least_of_each(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For every hash the least value that comes with an equal one."""
+    order = np.argsort(hashes)
+    starts = np.flatnonzero(_rises(hashes[order]))
+    own = np.empty_like(values)
+    if len(starts):
+        own[order] = np.repeat(np.minimum.reduceat(values[order], starts), np.diff(starts, append=len(order)))
+    return own
 
 
 def is_space(data: np.ndarray) -> np.ndarray:

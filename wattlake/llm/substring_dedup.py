@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from wattlake.llm import exchange
 from wattlake.llm.exchange import Batch
-from wattlake.llm.hashing import window_hashes, word_bounds, word_hashes
+from wattlake.llm.hashing import distinct, least_of_each, window_hashes, word_bounds, word_hashes
 from wattlake.llm.staging import staged, text_batches, text_bytes
 
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
@@ -33,47 +33,46 @@ class Words:
         self.last = np.searchsorted(self.starts, batch.ends)
         self.doc = np.repeat(np.arange(len(batch.starts)), self.last - self.first)
 
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Position and hash of every run of words within one document."""
-        hashes = window_hashes(self.codes, length)
-        at = np.flatnonzero(self.doc[: len(hashes)] == self.doc[length - 1 :])
-        return at, hashes[at]
+    def windows(self, *lengths: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each length, position and hash of every run of words within one document."""
+        found = []
+        for length, hashes in zip(lengths, window_hashes(self.codes, *lengths), strict=True):
+            at = np.flatnonzero(self.doc[: len(hashes)] == self.doc[length - 1 :])
+            found.append((at, hashes[at]))
+        return found
 
 
 def _anchor_question(batch: Batch, window: int, n_buckets: int) -> pa.Table:
     words, block = Words(batch), (window + 1) // 2
-    at, hashes = words.windows(block)
+    [(at, hashes)] = words.windows(block)
     doc = words.doc[at]
-    order = np.lexsort((doc, hashes))
-    h, d = hashes[order], doc[order]
-    twice = np.flatnonzero((h[1:] == h[:-1]) & (d[1:] != d[:-1])) + 1
-    anchors = hashes[(at - words.first[doc]) % block == 0]
-    return exchange.sent(batch.key, np.unique(h), np.unique(h[twice]), np.unique(anchors), n_buckets)
+    # A document that repeats itself only passes this filter needlessly.
+    every, repeated = distinct(hashes)
+    anchors, _ = distinct(hashes[(at - words.first[doc]) % block == 0])
+    return exchange.sent(batch.key, every, repeated, anchors, n_buckets)
 
 
 def _candidates(batch: Batch, window: int) -> tuple[Words, np.ndarray, np.ndarray]:
     """Position and hash of the full windows that hold a block hit."""
     words, block = Words(batch), (window + 1) // 2
-    at, hashes = words.windows(block)
+    (at, hashes), (starts, full) = words.windows(block, window)
     hits = np.zeros(len(words.codes) + 1, np.int64)
     hits[at[exchange.shared_places(hashes, batch.answers[exchange.SHARED])] + 1] = 1
     hits = np.cumsum(hits)
-    at, hashes = words.windows(window)
-    near = hits[at + window - block + 1] > hits[at]
-    return words, at[near], hashes[near]
+    near = hits[starts + window - block + 1] > hits[starts]
+    return words, starts[near], full[near]
 
 
 def _window_question(batch: Batch, window: int, n_buckets: int) -> pa.Table:
     words, at, hashes = _candidates(batch, window)
-    distinct, first = np.unique(hashes, return_index=True)
-    return exchange.owned(batch, distinct, words.doc[at[first]], n_buckets)
+    first = at == least_of_each(hashes, at)
+    return exchange.owned(batch, hashes[first], words.doc[at[first]], n_buckets)
 
 
 def _without_repeats(batch: Batch, window: int) -> pa.Table:
     words, at, hashes = _candidates(batch, window)
-    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
     order = batch.order[words.doc[at]]
-    again = (order > order[first][which]) | exchange.member(hashes, batch.answers[exchange.LATER])
+    again = (order > least_of_each(hashes, order)) | exchange.member(hashes, batch.answers[exchange.LATER])
     covered = np.zeros(len(words.codes) + 1, np.int64)
     covered[at[again]] += 1
     covered[at[again] + window] -= 1

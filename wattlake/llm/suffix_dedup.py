@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from wattlake.llm import exchange
 from wattlake.llm.exchange import Batch
-from wattlake.llm.hashing import BYTE_CODES, window_hashes
+from wattlake.llm.hashing import BYTE_CODES, distinct, least_of_each, window_hashes
 from wattlake.llm.staging import staged, text_batches, text_bytes
 
 #: A perfect difference cover: each distance modulo the period occurs between two members.
@@ -30,55 +30,54 @@ PASSES = 4
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def _places(batch: Batch, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte's document, and how many bytes its document has from there on."""
-    doc = np.repeat(np.arange(len(batch.starts), dtype=np.int32), batch.ends - batch.starts)
-    return doc, np.repeat(batch.ends, batch.ends - batch.starts) - np.arange(len(doc)) >= length
+def _cover(batch: Batch, length: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position and hash of what follows each cover position within its document.
 
-
-def _cover(batch: Batch, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Position and hash of the bytes that follow each cover position."""
-    size = length - PERIOD + 1
-    hashes = window_hashes(BYTE_CODES[batch.data], size)
-    doc, fits = _places(batch, size)
-    member = np.isin(np.arange(PERIOD), COVER)
-    within = np.arange(len(doc)) - batch.starts[doc]
-    at = np.flatnonzero(member[within % PERIOD] & fits)
+    A cover works from any starting point, so positions count from the batch's start.
+    """
+    at = (np.arange(0, len(hashes), PERIOD)[:, None] + np.array(COVER)).ravel()
+    at = at[: np.searchsorted(at, len(hashes))]
+    at = at[at + length <= batch.ends[np.searchsorted(batch.ends, at, "right")]]
     return at, hashes[at]
 
 
 def _cover_question(batch: Batch, length: int, n_buckets: int) -> pa.Table:
-    _, hashes = _cover(batch, length)
-    distinct, counts = np.unique(hashes, return_counts=True)
-    return exchange.sent(batch.key, distinct, distinct[counts > 1], distinct[:0], n_buckets)
+    size = length - PERIOD + 1
+    _, hashes = _cover(batch, size, *window_hashes(BYTE_CODES[batch.data], size))
+    every, repeated = distinct(hashes)
+    return exchange.sent(batch.key, every, repeated, every[:0], n_buckets)
 
 
-def _suffixes(batch: Batch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Position, document and hash of the suffixes that can tie for ``length`` bytes."""
-    at, hashes = _cover(batch, length)
+def _suffixes(batch: Batch, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Position and hash of the suffixes that can tie for ``length`` bytes."""
+    size = length - PERIOD + 1
+    short, full = window_hashes(BYTE_CODES[batch.data], size, length)
+    at, hashes = _cover(batch, size, short)
     tied = at[exchange.shared_places(hashes, batch.answers[exchange.SHARED])]
     # Counts are shifted by a period, so that none starts below zero.
-    near = np.zeros(len(batch.data) + PERIOD + 1, np.int32)
+    near = np.zeros(len(batch.data) + PERIOD + 1, np.int8)
     near[tied + 1] += 1
     near[tied + PERIOD + 1] -= 1
-    doc, fits = _places(batch, length)
-    at = np.flatnonzero((np.cumsum(near, dtype=np.int32)[PERIOD:-1] > 0) & fits)
-    return at, doc[at], window_hashes(BYTE_CODES[batch.data], length)[at]
+    possible = np.cumsum(near, dtype=np.int8)[PERIOD:-1] > 0
+    for end in batch.ends:
+        possible[max(0, end - length + 1) : end] = False
+    at = np.flatnonzero(possible)
+    return at, full[at]
 
 
 def _suffix_question(batch: Batch, length: int, turn: int, n_buckets: int) -> pa.Table:
-    _, doc, hashes = _suffixes(batch, length)
-    own = (hashes >> np.uint64(8)) % np.uint64(PASSES) == turn
-    distinct, first = np.unique(hashes[own], return_index=True)
-    return exchange.owned(batch, distinct, doc[own][first], n_buckets)
+    at, hashes = _suffixes(batch, length)
+    own = (hashes & np.uint64(0xFFFF)) % np.uint64(PASSES) == turn
+    at, hashes = at[own], hashes[own]
+    first = at == least_of_each(hashes, at)
+    at, hashes = at[first], hashes[first]
+    return exchange.owned(batch, hashes, np.searchsorted(batch.ends, at, "right"), n_buckets)
 
 
 def _without_repeats(batch: Batch, length: int) -> pa.Table:
-    at, _, hashes = _suffixes(batch, length)
-    again = exchange.member(hashes, batch.answers[exchange.LATER])
-    fresh = np.ones(len(hashes), bool)
-    fresh[np.unique(hashes, return_index=True)[1]] = False
-    again |= fresh
+    at, hashes = _suffixes(batch, length)
+    again = at > least_of_each(hashes, at)
+    again |= exchange.member(hashes, batch.answers[exchange.LATER])
     covered = np.zeros(len(batch.data) + 1, np.int32)
     covered[at[again]] += 1
     covered[at[again] + length] -= 1
