@@ -2,7 +2,7 @@
 
 Every batch sends each of its hashes once, packed by bucket, so a passage that
 millions of documents share costs a bucket one number per batch. The bucket sends
-back only the hashes that the question is true for.
+back only what the question is true for.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ BUCKET_HASHES = 2_000_000
 
 SENT = "bucket long, batch long, hashes binary, repeated binary, anchors binary"
 OWNED = "bucket long, batch long, hashes binary, owners binary, counts binary"
-ANSWER = "batch long, kind int, hashes binary"
-SHARED, LATER = 0, 1
+#: ``turn`` and ``bucket`` say which question was answered, with hashes or bits.
+ANSWER = "batch long, turn int, bucket long, found binary"
+#: The turn of answers by ``shared``; those by ``later`` count from 0.
+SHARED = -1
 
 
 def _low(hashes: np.ndarray) -> np.ndarray:
@@ -54,12 +56,14 @@ class Batch:
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
         self.starts = self.ends - np.array([len(t) for t in texts], np.int64)
-        self.answers = {}
-        if answers is not None:
-            kinds, parts = answers["kind"].to_numpy(), answers["hashes"].to_pylist()
-            for kind, dtype in ((SHARED, np.uint32), (LATER, np.uint64)):
-                own = [np.frombuffer(p, dtype) for k, p in zip(kinds, parts, strict=True) if k == kind]
-                self.answers[kind], _ = distinct(np.concatenate([np.empty(0, dtype), *own]))
+        self.later: dict[tuple[int, int], bytes] = {}
+        named = [np.empty(0, np.uint32)]
+        for row in answers.to_pylist() if answers is not None else ():
+            if row["turn"] == SHARED:
+                named.append(np.frombuffer(row["found"], np.uint32))
+            else:
+                self.later[row["turn"], row["bucket"]] = row["found"]
+        self.shared, _ = distinct(np.concatenate(named))
 
 
 def sent(batch: int, hashes: np.ndarray, repeated: np.ndarray, anchors: np.ndarray, n_buckets: int) -> pa.Table:
@@ -84,12 +88,11 @@ def _arrays(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
     return [np.frombuffer(x, dtype) for x in column.to_pylist()]
 
 
-def _answer(batches: list[int], kind: int, parts: list[np.ndarray]) -> pa.Table:
-    kept = [(b, p) for b, p in zip(batches, parts, strict=True) if len(p)]
-    return pa.table(
-        [pa.array([b for b, _ in kept], pa.int64()), pa.array([kind] * len(kept), pa.int32()), pa.array([p.tobytes() for _, p in kept], pa.binary())],
-        names=["batch", "kind", "hashes"],
-    )
+def _answer(questions: pa.Table, turn: int, parts: list[np.ndarray]) -> pa.Table:
+    """A row for each question that has an answer."""
+    rows = questions.select(["batch", "bucket"]).append_column("found", [[p.tobytes() for p in parts]])
+    rows = rows.append_column("turn", pa.array([turn] * len(parts), pa.int32()))
+    return rows.filter([len(p) > 0 for p in parts]).select(["batch", "turn", "bucket", "found"])
 
 
 def shared(questions: DataFrame, anchored: bool) -> DataFrame:
@@ -105,7 +108,7 @@ def shared(questions: DataFrame, anchored: bool) -> DataFrame:
         if anchored:
             anchors, _ = distinct(np.concatenate(_arrays(table["anchors"], np.uint32)))
             again = again[member(again, anchors)]
-        return _answer(table["batch"].to_pylist(), SHARED, [s[member(s, again)] for s in sets])
+        return _answer(table, SHARED, [s[member(s, again)] for s in sets])
 
     return questions.groupBy("bucket").applyInArrow(of_bucket, ANSWER)
 
@@ -117,17 +120,23 @@ def member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def shared_places(hashes: np.ndarray, answers: np.ndarray) -> np.ndarray:
+def shared_places(batch: Batch, hashes: np.ndarray) -> np.ndarray:
     """Which of a batch's hashes ``shared`` has named."""
-    return member(_low(hashes), answers)
+    return member(_low(hashes), batch.shared)
+
+
+def _dealt(batch: Batch, hashes: np.ndarray, doc: np.ndarray, n_buckets: int) -> tuple[np.ndarray, list]:
+    """The order in which hashes are sent, by bucket and document, and each bucket's slice."""
+    bucket = _bucket(hashes, n_buckets)
+    order = np.argsort(bucket * len(batch.order) + doc, kind="stable")
+    return order, _slices(bucket[order])
 
 
 def owned(batch: Batch, hashes: np.ndarray, doc: np.ndarray, n_buckets: int) -> pa.Table:
     """A batch's question to ``later``: distinct hashes with the first document that has each."""
-    bucket = _bucket(hashes, n_buckets)
-    order = np.argsort(bucket * len(batch.order) + doc)
+    order, slices = _dealt(batch, hashes, doc, n_buckets)
     hashes, doc, rows = hashes[order], doc[order], []
-    for number, part in _slices(bucket[order]):
+    for number, part in slices:
         cuts = np.flatnonzero(np.diff(doc[part], prepend=-1))
         counts = np.diff(cuts, append=part.stop - part.start)
         packed = (hashes[part], batch.order[doc[part][cuts]], counts.astype(np.uint32))
@@ -140,23 +149,32 @@ def owned(batch: Batch, hashes: np.ndarray, doc: np.ndarray, n_buckets: int) ->
     )
 
 
-def later(questions: DataFrame) -> DataFrame:
-    """For each batch its hashes that a document with a smaller id has in another batch."""
+def later(questions: DataFrame, turn: int = 0) -> DataFrame:
+    """For each question a bit per hash: a document with a smaller id has it in another batch."""
 
     def of_bucket(table: pa.Table) -> pa.Table:
         sets = _arrays(table["hashes"], np.uint64)
-        hashes = np.concatenate(sets)
-        owners = np.concatenate(
-            [np.repeat(o, n) for o, n in zip(_arrays(table["owners"], np.int64), _arrays(table["counts"], np.uint32), strict=True)]
-        )
-        behind = owners > least_of_each(hashes, owners)
-        cuts = np.cumsum([len(s) for s in sets])[:-1]
-        parts = [s[b] for s, b in zip(sets, np.split(behind, cuts), strict=True)]
-        return _answer(table["batch"].to_pylist(), LATER, parts)
+        counts = _arrays(table["counts"], np.uint32)
+        owners = [np.repeat(o, n) for o, n in zip(_arrays(table["owners"], np.int64), counts, strict=True)]
+        owners = np.concatenate(owners)
+        behind = owners > least_of_each(np.concatenate(sets), owners)
+        parts = np.split(behind, np.cumsum([len(s) for s in sets])[:-1])
+        return _answer(table, turn, [np.packbits(p) if p.any() else p[:0] for p in parts])
 
     return questions.groupBy("bucket").applyInArrow(of_bucket, ANSWER)
 
 
+def later_places(batch: Batch, hashes: np.ndarray, doc: np.ndarray, n_buckets: int, turn: int = 0) -> np.ndarray:
+    """Which of the hashes that a batch sent with ``owned`` have an earlier document elsewhere."""
+    order, slices = _dealt(batch, hashes, doc, n_buckets)
+    found = np.zeros(len(hashes), bool)
+    for number, part in slices:
+        if bits := batch.later.get((turn, number)):
+            size = part.stop - part.start
+            found[order[part]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=size)
+    return found
+
+
 def ask(batches: DataFrame, question: Callable[[Batch], pa.Table], schema: str, answers: DataFrame | None = None) -> DataFrame:
     """Put a function to every batch of documents, together with its answers so far."""
     if answers is None:

@@ -57,7 +57,7 @@ def _candidates(batch: Batch, window: int) -> tuple[Words, np.ndarray, np.ndarra
     words, block = Words(batch), (window + 1) // 2
     (at, hashes), (starts, full) = words.windows(block, window)
     hits = np.zeros(len(words.codes) + 1, np.int64)
-    hits[at[exchange.shared_places(hashes, batch.answers[exchange.SHARED])] + 1] = 1
+    hits[at[exchange.shared_places(batch, hashes)] + 1] = 1
     hits = np.cumsum(hits)
     near = hits[starts + window - block + 1] > hits[starts]
     return words, starts[near], full[near]
@@ -69,10 +69,14 @@ def _window_question(batch: Batch, window: int, n_buckets: int) -> pa.Table:
     return exchange.owned(batch, hashes[first], words.doc[at[first]], n_buckets)
 
 
-def _without_repeats(batch: Batch, window: int) -> pa.Table:
+def _without_repeats(batch: Batch, window: int, n_buckets: int) -> pa.Table:
     words, at, hashes = _candidates(batch, window)
-    order = batch.order[words.doc[at]]
-    again = (order > least_of_each(hashes, order)) | exchange.member(hashes, batch.answers[exchange.LATER])
+    source = least_of_each(hashes, at)
+    first = at[source == at]
+    elsewhere = np.zeros(len(words.codes), bool)
+    elsewhere[first] = exchange.later_places(batch, hashes[source == at], words.doc[first], n_buckets)
+    order = batch.order[words.doc]
+    again = (order[at] > order[source]) | elsewhere[source]
     covered = np.zeros(len(words.codes) + 1, np.int64)
     covered[at[again]] += 1
     covered[at[again] + window] -= 1
@@ -110,4 +114,4 @@ def without_repeated_passages(
         batches, lambda b: _window_question(b, window, n_buckets), exchange.OWNED, shared
     )
     later = staged(exchange.later(asked), "later-windows")
-    return exchange.ask(batches, lambda b: _without_repeats(b, window), RESULT, shared.unionAll(later))
+    return exchange.ask(batches, lambda b: _without_repeats(b, window, n_buckets), RESULT, shared.unionAll(later))

@@ -25,7 +25,7 @@ from wattlake.llm.staging import staged, text_batches, text_bytes
 #: A perfect difference cover: each distance modulo the period occurs between two members.
 PERIOD, COVER = 57, (0, 1, 3, 13, 32, 36, 43, 52)
 #: Buckets of suffixes that are sorted one after the other.
-PASSES = 4
+PASSES = 3
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -53,7 +53,7 @@ def _suffixes(batch: Batch, length: int) -> tuple[np.ndarray, np.ndarray]:
     size = length - PERIOD + 1
     short, full = window_hashes(BYTE_CODES[batch.data], size, length)
     at, hashes = _cover(batch, size, short)
-    tied = at[exchange.shared_places(hashes, batch.answers[exchange.SHARED])]
+    tied = at[exchange.shared_places(batch, hashes)]
     # Counts are shifted by a period, so that none starts below zero.
     near = np.zeros(len(batch.data) + PERIOD + 1, np.int8)
     near[tied + 1] += 1
@@ -65,19 +65,27 @@ def _suffixes(batch: Batch, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, full[at]
 
 
-def _suffix_question(batch: Batch, length: int, turn: int, n_buckets: int) -> pa.Table:
-    at, hashes = _suffixes(batch, length)
+def _turn(batch: Batch, at: np.ndarray, hashes: np.ndarray, turn: int) -> tuple:
+    """Position, hash and document of the suffixes that a pass sorts."""
     own = (hashes & np.uint64(0xFFFF)) % np.uint64(PASSES) == turn
-    at, hashes = at[own], hashes[own]
+    return at[own], hashes[own], np.searchsorted(batch.ends, at[own], "right")
+
+
+def _suffix_question(batch: Batch, length: int, turn: int, n_buckets: int) -> pa.Table:
+    at, hashes, _ = _turn(batch, *_suffixes(batch, length), turn)
     first = at == least_of_each(hashes, at)
-    at, hashes = at[first], hashes[first]
-    return exchange.owned(batch, hashes, np.searchsorted(batch.ends, at, "right"), n_buckets)
+    _, hashes, doc = _turn(batch, at[first], hashes[first], turn)
+    return exchange.owned(batch, hashes, doc, n_buckets)
 
 
-def _without_repeats(batch: Batch, length: int) -> pa.Table:
+def _without_repeats(batch: Batch, length: int, n_buckets: int) -> pa.Table:
     at, hashes = _suffixes(batch, length)
-    again = at > least_of_each(hashes, at)
-    again |= exchange.member(hashes, batch.answers[exchange.LATER])
+    source = least_of_each(hashes, at)
+    first, elsewhere = at == source, np.zeros(len(batch.data), bool)
+    for turn in range(PASSES):
+        own, sent, doc = _turn(batch, at[first], hashes[first], turn)
+        elsewhere[own] = exchange.later_places(batch, sent, doc, n_buckets, turn)
+    again = (at > source) | elsewhere[source]
     covered = np.zeros(len(batch.data) + 1, np.int32)
     covered[at[again]] += 1
     covered[at[again] + length] -= 1
@@ -120,7 +128,7 @@ def without_repeated_strings(
             exchange.OWNED,
             answers[0],
         )
-        answers.append(staged(exchange.later(asked), "later-suffixes"))
+        answers.append(staged(exchange.later(asked, turn), "later-suffixes"))
     return exchange.ask(
-        batches, lambda b: _without_repeats(b, length), RESULT, reduce(DataFrame.unionAll, answers)
+        batches, lambda b: _without_repeats(b, length, n_buckets), RESULT, reduce(DataFrame.unionAll, answers)
     )
