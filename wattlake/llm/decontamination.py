@@ -25,7 +25,7 @@ def _words(text: str) -> Column:
 def _shingles(words: Column, n: int) -> Column:
     """Every run of n words; fewer words are one shingle, and none have none."""
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - n + 1))
-    return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.slice(words, i, n)))
+    return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.array_join(F.slice(words, i, n), " ")))
 
 
 def _signatures(items: DataFrame, min_containment: float) -> DataFrame:
@@ -74,9 +74,9 @@ def contained_items(
     shared = F.size(F.array_intersect("i.shingles", "p.own")) / F.size("i.shingles")
     return (
         pairs.select("p.doc_id", "i.item_id", shared.alias("containment"))
-        .where(F.col("containment") >= min_containment)
         .groupBy("doc_id", "item_id")
         .agg(F.max("containment").alias("containment"))
+        .where(F.col("containment") >= min_containment)
     )
 
 
