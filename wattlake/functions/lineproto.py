@@ -15,9 +15,9 @@ RAW = "raw"
 AGGREGATED = "aggregated"
 
 # measurement, tag list, number, epoch milliseconds.
-LINE_SHAPE = r"^([^,= ]+)((?:,[^,= ]+=[^,= ]+)+) value=(-?[0-9]+(?:\.[0-9]+)?(?:[eE]-?[0-9]+)?) ([0-9]+)$"
+LINE_SHAPE = r"^([^,= ]+)((?:,[^,= ]+=[^,= ]+)+) value=(-?[0-9]+(?:\.[0-9]+)?(?:[eE]-?[0-9]+)?) ([0-9]+)\z"
 # Tags a line may carry: location (required) and site (optional), any order.
-TAG_LIST_SHAPE = r"^(,(location|site)=[^,= ]+){1,2}$"
+TAG_LIST_SHAPE = r"^(,(location|site)=[^,= ]+){1,2}\z"
 
 
 def point_line(measurement: Column, location: Column, site: Column, value: Column, time_ms: Column) -> Column:

@@ -20,7 +20,7 @@ PAYLOAD_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
 READING_NUMBER_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
 
 # A number as a JVM prints a double, optionally with an exponent.
-JVM_NUMBER_SHAPE = r"^-?[0-9]+(\.[0-9]+)?([eE]-?[0-9]+)?$"
+JVM_NUMBER_SHAPE = r"^-{0,2}[0-9]+(\.[0-9]+)?([eE]-?[0-9]+)?$"
 
 READING_DECIMAL = "decimal(18,2)"
 
@@ -80,7 +80,7 @@ def jvm_double(text: Column) -> Column:
     """
     text = strip_ascii(text)
     unnegated = F.when(text.startswith("--"), F.substring(text, 3, 1 << 30)).otherwise(text)
-    number = F.when(unnegated.rlike(JVM_NUMBER_SHAPE), unnegated.try_cast("double"))
+    number = F.when(text.rlike(JVM_NUMBER_SHAPE), unnegated.try_cast("double"))
     return F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
 
 

@@ -31,7 +31,7 @@ def sensor_stream(
     use_wall_clock_time(spark)
     base = new_scratch_path(spark, "sensor-stream")
     source = messages.read_message_stream(
-        spark, root, file_glob=f"{SENSOR_MESSAGES}.parquet", files_per_batch=files_per_batch
+        spark, table_path(root, SENSOR_MESSAGES), files_per_batch=files_per_batch
     )
     catalog = cat.read_catalog(spark, table_path(root, SENSOR_CATALOG))
     options = {"tables": tables} if tables else {}
@@ -43,7 +43,7 @@ def sensor_stream(
 def term_stream(spark: SparkSession, root: str) -> TermStream:
     use_wall_clock_time(spark)
     base = new_scratch_path(spark, "term-stream")
-    source = messages.read_message_stream(spark, root, file_glob=f"{TERM_MESSAGES}.parquet")
+    source = messages.read_message_stream(spark, table_path(root, TERM_MESSAGES))
     stream = TermStream(source, f"{base}/tables", f"{base}/checkpoint")
     stream.run()
     return stream

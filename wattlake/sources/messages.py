@@ -65,20 +65,19 @@ def read_message_stream(
     spark: SparkSession,
     path: str,
     *,
-    file_glob: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream broker records landed as Parquet files under ``path``.
+    """Stream broker records landed as Parquet files under ``path``, or in that one file.
 
     Files are taken oldest first, so records of one topic partition arrive in
     offset order when producers land them in order.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _arrival_as_timestamp(reader.parquet(path))
+    # Streams take a folder as it is, but a single file only by a pattern.
+    path = path.rstrip("/")
+    return _arrival_as_timestamp(reader.parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 def read_kafka_stream(

@@ -73,8 +73,8 @@ GATE_OUTPUT_SCHEMA = T.StructType(
 
 GATE_STATE_SCHEMA = T.StructType(
     [
-        T.StructField("last_partition", T.IntegerType()),
-        T.StructField("last_offset", T.LongType()),
+        T.StructField("partitions", T.ArrayType(T.IntegerType())),
+        T.StructField("last_offsets", T.ArrayType(T.LongType())),
         T.StructField("prev_ts", T.LongType()),
         T.StructField("stream_time", T.LongType()),
         T.StructField("prev_value", T.LongType()),
@@ -110,8 +110,7 @@ def gate_input() -> list[Column]:
 
 def _empty_state() -> dict:
     return {
-        "last_partition": None,
-        "last_offset": None,
+        "offsets": {},
         "prev_ts": None,
         "stream_time": None,
         "prev_value": None,
@@ -127,8 +126,7 @@ def _load(state) -> dict:
     for i, day in enumerate(s[5] or []):
         days[int(day)] = [int(s[6 + j][i]) if s[6 + j][i] is not None else None for j in range(6)]
     return {
-        "last_partition": s[0],
-        "last_offset": s[1],
+        "offsets": dict(zip(s[0] or [], s[1] or [], strict=True)),
         "prev_ts": s[2],
         "stream_time": s[3],
         "prev_value": s[4],
@@ -141,8 +139,8 @@ def _store(state, st: dict) -> None:
     columns = [[st["days"][d][j] for d in days] for j in range(6)]
     state.update(
         (
-            st["last_partition"],
-            st["last_offset"],
+            list(st["offsets"]),
+            list(st["offsets"].values()),
             st["prev_ts"],
             st["stream_time"],
             st["prev_value"],
@@ -229,16 +227,14 @@ def sensor_gate(
     batch = batch.sort_values(["partition", "offset"], kind="stable").drop_duplicates(
         ["partition", "offset"]
     )
-    if st["last_partition"] is not None:
-        newer = (batch["partition"] > st["last_partition"]) | (
-            (batch["partition"] == st["last_partition"]) & (batch["offset"] > st["last_offset"])
-        )
-        batch = batch[newer]
+    # A replay is at or below the highest offset already taken from its own partition.
+    for partition, last in st["offsets"].items():
+        batch = batch[(batch["partition"] != partition) | (batch["offset"] > last)]
     if batch.empty:
         return
     batch = batch.reset_index(drop=True)
-    st["last_partition"] = int(batch["partition"].iloc[-1])
-    st["last_offset"] = int(batch["offset"].iloc[-1])
+    last_offsets = batch.groupby("partition")["offset"].max()
+    st["offsets"] |= {int(p): int(o) for p, o in last_offsets.items()}
     n = len(batch)
     common = {
         "site": site,
