@@ -68,8 +68,10 @@ def contained_items(
         "benchmark-candidates",
     )
     named = texts.alias("d").join(candidates.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
-    own = F.array_distinct(_shingles(_words("d.text"), shingle_words))
-    pairs = named.select("d.doc_id", "c.item_id", own.alias("own"))
+    # The words are a column of their own, or each shingle would split the text again.
+    named = named.select("d.doc_id", "c.item_id", _words("d.text").alias("words"))
+    own = F.array_distinct(_shingles(F.col("words"), shingle_words))
+    pairs = named.select("doc_id", "item_id", own.alias("own"))
     pairs = pairs.alias("p").join(items.alias("i"), F.col("p.item_id").eqNullSafe(F.col("i.item_id")))
     shared = F.size(F.array_intersect("i.shingles", "p.own")) / F.size("i.shingles")
     return (
