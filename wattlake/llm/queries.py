@@ -62,11 +62,11 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
     fixed = F.filter("found", lambda s: s["kind"] != secret_scan.RANDOM)
-    counts = [
-        F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind, *_ in secret_scan.KINDS
-    ]
+    counts = [count(kind).alias(f"n_{kind}") for kind, *_ in secret_scan.KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("found")).alias("spans")
     )
