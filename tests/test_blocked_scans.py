@@ -28,6 +28,9 @@ def test_sequencing_with_small_blocks(spark, odd_tables, block_offsets):
 
 @pytest.mark.parametrize("block_offsets", [1, 5])
 def test_running_residuals_with_small_blocks(spark, odd_tables, block_offsets):
-    parsed = terms.parse_terms(messages.distinct_records(term_messages(spark, odd_tables)))
+    parsed = terms.parse_terms(
+        messages.distinct_records(term_messages(spark, odd_tables)),
+        SensorInputs(spark, odd_tables).catalog(),
+    )
     running = terms.running_residuals(parsed, block_offsets=block_offsets)
     assert_same_rows(running, duckdb_rows(odd_tables, term_sql.RUNNING_RESIDUALS_SQL))

@@ -49,6 +49,28 @@ def test_any_layout_and_partition_order(spark, sf_small, tmp_path, files):
     assert_same_frames(stream.readings_table(), sensor_jobs.ingest_sensor_readings(spark, str(tmp_path)))
 
 
+def test_large_values_stay_exact(spark, sf_small, tmp_path):
+    shutil.copy(os.path.join(sf_small, "sensor_catalog.parquet"), tmp_path)
+    values = ["9999999999999999.99", "90071992547409.93", "x"]
+    records = _records(0, 0)
+    texts = [f"2024-03-01 0{i}:00|{v}" for i, v in enumerate(values)]
+    records = records.set_column(records.column_names.index("value"), "value", pa.array(texts))
+    pq.write_table(records, tmp_path / "sensor_messages.parquet")
+    rows = stream_jobs.readings_stream_ingest(spark, str(tmp_path)).orderBy("offset").collect()
+    assert [r["value"] and str(r["value"]) for r in rows] == [*values[:2], None]
+
+
+def test_scheduled_runs_take_only_new_files(spark, sf_small, tmp_path):
+    shutil.copy(os.path.join(sf_small, "sensor_catalog.parquet"), tmp_path)
+    table = tmp_path / "sensor_messages.parquet"
+    table.mkdir()
+    for i, first in enumerate([0, 12]):
+        pq.write_table(_records(i, first), table / f"part-{i}.parquet")
+        merged = stream_jobs.daily_values_incremental_merge(spark, str(tmp_path), str(tmp_path / "job"))
+        assert_same_frames(merged, sensor_jobs.daily_sensor_values(spark, str(tmp_path)))
+    assert len(list((tmp_path / "job/tables/days").glob("batch_id=*"))) == 2
+
+
 def test_numbers_and_lines_that_are_almost_right(spark):
     rows = spark.createDataFrame([("--5",), ("---5",), ("-5",)], "x string").select(jvm_double(F.col("x")))
     assert [r[0] for r in rows.collect()] == [5.0, None, -5.0]

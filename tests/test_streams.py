@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_frames
 from wattlake import catalog as cat
-from wattlake.plans import sensor_jobs, term_jobs
+from wattlake.operators import points
+from wattlake.plans import point_jobs, sensor_jobs, term_jobs
 from wattlake.plans.tables import SensorInputs
 from wattlake.sources import messages
 from wattlake.streaming.jobs import SensorStream, TermStream
@@ -102,6 +103,42 @@ def test_residuals_equal_closed_day_balances(streamed, spark, sf_small):
     assert_same_frames(streamed.residual_table(), sensor_jobs.closed_day_balances(spark, sf_small))
 
 
+def test_published_terms_feed_the_term_stream(streamed, spark, sf_small):
+    closed = sensor_jobs.closed_daily_values(spark, sf_small).select(
+        F.col("site").alias("key"), "sensor", F.col("day").cast("string").alias("_day")
+    )
+    published = streamed.log("published_terms").select("topic", "key", "value", "sensor")
+    expected = (
+        sensor_jobs.publish_daily_terms(spark, sf_small)
+        .withColumn("_day", F.substring("value", 1, 10))
+        .join(closed, ["key", "sensor", "_day"], "left_semi")
+    )
+    assert_same_frames(published, expected.select(*published.columns))
+    source = messages.read_message_stream(spark, os.path.join(streamed.output, "published_terms"))
+    scratch = tempfile.mkdtemp(prefix="published-")
+    terms = TermStream(source, streamed.catalog, os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
+    terms.run()
+    assert_same_frames(
+        terms.residual_table().withColumn("residual", F.round("residual", 2)),
+        sensor_jobs.closed_day_balances(spark, sf_small).withColumn("residual", F.col("residual").cast("double")),
+        rel=1e-9,
+    )
+
+
+def test_points_are_written_as_they_occur(streamed, spark, sf_small):
+    written = streamed.log("points").drop("batch_id")
+    raw = point_jobs.all_series_points(spark, sf_small).where("location = 'raw'")
+    assert_same_frames(written.where("location = 'raw'"), raw)
+    closed = sensor_jobs.closed_daily_values(spark, sf_small)
+    daily = points.daily_points(closed, streamed.catalog)
+    assert_same_frames(written.where("location = 'aggregated'"), daily)
+
+
+def test_late_readings_are_kept_apart(streamed):
+    late = streamed.log("late")
+    assert late.where("is_late").count() == late.count() == streamed.log("readings").where("is_late").count() > 0
+
+
 def test_closed_days_emitted_once(streamed):
     closed = streamed.log("days").where(F.col("closed"))
     assert closed.groupBy("site", "sensor", "day").count().where("count > 1").count() == 0
@@ -121,7 +158,8 @@ def test_term_stream_residuals(spark, sf_small, pieces, runs):
             os.link(path, target)
             os.utime(target, (os.stat(path).st_mtime,) * 2)
         source = messages.read_message_stream(spark, landing, files_per_batch=1)
-        stream = TermStream(source, os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
+        catalog = cat.read_catalog(spark, os.path.join(sf_small, "sensor_catalog.parquet"))
+        stream = TermStream(source, catalog, os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
         stream.run()
     assert_same_frames(stream.residual_table(), term_jobs.term_residuals(spark, sf_small), rel=1e-9)
     updates = stream.partial_updates().withColumnRenamed("residual", "running")

@@ -33,9 +33,6 @@ RULE_MEAN = "mean"
 RULE_MOTION_COUNT = "motion_count"
 RULE_METER_DELTA = "meter_delta"
 
-# Largest catalogue that is shipped to every executor instead of shuffled.
-BROADCAST_ROW_LIMIT = 10_000
-
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CATALOG_SCHEMA).parquet(path)
@@ -51,29 +48,13 @@ def instance_suffix(sensor: Column) -> Column:
     return F.regexp_extract(sensor, r"([0-9]*)$", 1)
 
 
-_SMALL_ENOUGH: dict[int, bool] = {}
-
-
-def as_dimension(catalog: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark the catalogue for a broadcast join once its size is checked.
-
-    The catalogue holds one row per sensor kind, so it is tiny; the row count
-    guards against a misconfigured input, which then takes a shuffled join.
-    The answer is remembered per query plan, so a job checks it once.
-    """
-    key = catalog.semanticHash()
-    if key not in _SMALL_ENOUGH:
-        _SMALL_ENOUGH[key] = catalog.limit(limit + 1).count() <= limit
-    return F.broadcast(catalog) if _SMALL_ENOUGH[key] else catalog
-
-
 def with_kind(df: DataFrame, catalog: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
     """Attach catalogue columns to rows with a ``sensor`` column.
 
     ``how="inner"`` keeps only sensors of a catalogue kind; ``"left"`` keeps
     all rows with nulls for unknown kinds.
     """
-    dim = as_dimension(catalog.select("kind", *columns))
+    dim = catalog.select("kind", *columns)
     return df.withColumn("kind", sensor_kind(F.col("sensor"))).join(dim, "kind", how)
 
 
@@ -81,8 +62,7 @@ def main_meter_per_balance(catalog: DataFrame) -> DataFrame:
     """The main-meter kind (sign +1) of each balance; the first by name if several."""
     first = Window.partitionBy("balance").orderBy("kind")
     return (
-        as_dimension(catalog)
-        .where(F.col("balance").isNotNull() & (F.col("sign") > 0))
+        catalog.where(F.col("balance").isNotNull() & (F.col("sign") > 0))
         .withColumn("_rank", F.row_number().over(first))
         .where(F.col("_rank") == 1)
         .drop("_rank")

@@ -93,6 +93,6 @@ def term_records(terms: DataFrame, catalog: DataFrame) -> DataFrame:
         F.lit(" 00:00|"),
         plain_decimal_text(F.col("amount")),
     )
-    return terms.join(F.broadcast(term_topics(catalog)), "balance").select(
+    return terms.join(term_topics(catalog), "balance").select(
         "topic", F.col("site").alias("key"), value.alias("value"), "sensor"
     )

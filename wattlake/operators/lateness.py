@@ -12,7 +12,7 @@ Per sensor (site and topic), readings are taken in arrival order, ascending
   *counted* unless its day (plus the kind's grace) ended at or before stream
   time, i.e. its day's window had already closed when it arrived.
 
-Both steps are blocked scans (see ``wattlake.operators.scans``), so a sensor
+Both come from one blocked scan (see ``wattlake.operators.scans``), so a sensor
 with a huge share of the rows is still processed by many tasks.
 """
 
@@ -58,45 +58,40 @@ def with_catalog(
     )
 
 
-def tag_late(typed: DataFrame) -> DataFrame:
-    """Add ``is_late`` to readings from ``with_catalog``.
+def decide_arrivals(typed: DataFrame, *, late_threshold_as_grace: bool = False) -> DataFrame:
+    """Add ``is_late``, ``stream_time`` and ``counted`` to readings from ``with_catalog``.
 
-    ``is_late`` is false for kinds without a late threshold.
+    ``is_late`` is false for kinds without a late threshold. Late readings are not
+    entries: their ``stream_time`` and ``counted`` are null. With
+    ``late_threshold_as_grace``, kinds that have a late threshold use it as their
+    grace, so a reading old enough to be stored but not old enough to be late still
+    counts in its day.
+
+    A late reading is older than the one before it, so it never raises the largest time
+    so far. Stream time can therefore be taken over all readings, in the same pass.
     """
-    tagged = blocked_scan(
+    scanned = blocked_scan(
         typed,
         SENSOR_KEY,
         ARRIVAL_BLOCK,
         ARRIVAL_ORDER,
-        [Scan("_prev_ts", PREVIOUS, F.col("ts"), F.col("late_after_seconds").isNotNull())],
+        [
+            Scan("_prev_ts", PREVIOUS, F.col("ts"), F.col("late_after_seconds").isNotNull()),
+            Scan("_newest", RUNNING_MAX, F.col("ts")),
+        ],
     )
     behind = F.unix_seconds(F.col("_prev_ts")) - F.unix_seconds(F.col("ts"))
     is_late = F.coalesce(behind > F.col("late_after_seconds"), F.lit(False))
-    return tagged.withColumn("is_late", is_late).drop("_prev_ts")
-
-
-def count_entries(tagged: DataFrame, *, late_threshold_as_grace: bool = False) -> DataFrame:
-    """Add ``stream_time`` and ``counted`` to readings tagged by ``tag_late``.
-
-    Late readings are not entries: their ``stream_time`` and ``counted`` are
-    null. With ``late_threshold_as_grace``, kinds that have a late threshold
-    use it as their grace, so a reading old enough to be stored but not old
-    enough to be late still counts in its day.
-    """
-    entry = ~F.col("is_late")
-    scanned = blocked_scan(
-        tagged,
-        SENSOR_KEY,
-        ARRIVAL_BLOCK,
-        ARRIVAL_ORDER,
-        [Scan("stream_time", RUNNING_MAX, F.col("ts"), entry)],
-    )
     grace = F.col("grace_seconds").cast("long")
     if late_threshold_as_grace:
         grace = F.coalesce(F.col("late_after_seconds"), grace)
-    closed = day_end_seconds(F.to_date("ts")) + grace <= F.unix_seconds(F.col("stream_time"))
-    return scanned.withColumn("counted", F.when(entry, ~closed)).withColumn(
-        "stream_time", F.when(entry, F.col("stream_time"))
+    closed = day_end_seconds(F.to_date("ts")) + grace <= F.unix_seconds(F.col("_newest"))
+    entry = ~F.col("is_late")
+    return (
+        scanned.withColumn("is_late", is_late)
+        .withColumn("stream_time", F.when(entry, F.col("_newest")))
+        .withColumn("counted", F.when(entry, ~closed))
+        .drop("_prev_ts", "_newest")
     )
 
 
@@ -109,7 +104,7 @@ def sequence_readings(
     staged: bool = True,
     stage_input: bool = True,
 ) -> DataFrame:
-    """Late tagging followed by entry counting.
+    """Readings of the catalogue's kinds with their arrival-order decisions and day.
 
     With ``staged`` (the default for batch jobs) the result is written to the
     shared folder, since it feeds several aggregations; a lost executor then
@@ -120,8 +115,8 @@ def sequence_readings(
     typed = with_catalog(readings, catalog, block_offsets=block_offsets)
     if staged and stage_input:
         typed = stage(typed, "typed-readings")
-    sequenced = count_entries(
-        tag_late(typed), late_threshold_as_grace=late_threshold_as_grace
+    sequenced = decide_arrivals(
+        typed, late_threshold_as_grace=late_threshold_as_grace
     ).withColumn("day", F.to_date("ts"))
     if staged:
         sequenced = stage(sequenced, "sequenced-readings")

@@ -63,7 +63,7 @@ def residual_measurements(catalog: DataFrame) -> DataFrame:
 
 
 def residual_points(residuals: DataFrame, catalog: DataFrame) -> DataFrame:
-    names = F.broadcast(residual_measurements(catalog))
+    names = residual_measurements(catalog)
     return residuals.join(names, "balance").select(
         "measurement",
         F.lit(lineproto.AGGREGATED).alias("location"),

@@ -33,6 +33,17 @@ def all_series_points(spark: SparkSession, root: str) -> DataFrame:
     return _all_points(SensorInputs(spark, root))
 
 
+def write_all_series_points(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the points table and a quarantine of malformed records; returns the points.
+
+    Both tables are overwritten, so a rerun on the same input leaves the same tables.
+    """
+    inputs = SensorInputs(spark, root)
+    base = output or new_scratch_path(spark, "points")
+    sinks.write_table(inputs.malformed(), f"{base}/quarantine")
+    return sinks.write_table(_all_points(inputs), f"{base}/points")
+
+
 def latest_exported_points(spark: SparkSession, root: str) -> DataFrame:
     """What a store reader sees after the export: the last write per point."""
     return points.latest_points(_all_points(SensorInputs(spark, root)))

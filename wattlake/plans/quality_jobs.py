@@ -41,7 +41,7 @@ def sensor_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
 def sensor_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Sensors per site, their kind and the span of their readings."""
     inputs = SensorInputs(spark, root)
-    kinds = cat.as_dimension(inputs.catalog().select(F.col("kind").alias("_catalog_kind")))
+    kinds = inputs.catalog().select(F.col("kind").alias("_catalog_kind"))
     readings = inputs.readings().withColumn("_kind", cat.sensor_kind(F.col("sensor")))
     with_kind = readings.join(kinds, readings["_kind"] == kinds["_catalog_kind"], "left").withColumn(
         "kind", F.col("_catalog_kind")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake import catalog as cat
 from wattlake.operators import balance, daily, readings
 from wattlake.plans.tables import SensorInputs
 from wattlake.session import new_scratch_path
@@ -17,32 +18,48 @@ from wattlake.sources import sinks
 
 READING_COLUMNS = readings.READING_COLUMNS
 
+# Catalogue kinds that a job needs.
+LATE_CHECKED = "late_after_seconds is not null"
+BALANCED = "balance is not null"
+
+
+def of_rule(rule: str) -> str:
+    return f"daily_rule = '{rule}'"
+
+
+def of_balance(name: str) -> str:
+    return f"balance = '{name}'"
+
+
+def _sequenced(spark: SparkSession, root: str, kinds: str) -> DataFrame:
+    return SensorInputs(spark, root, kinds=kinds).sequenced()
+
 
 def sensor_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings, one per record whose payload has a valid time."""
-    return SensorInputs(spark, root).readings().select(*READING_COLUMNS)
+    return SensorInputs(spark, root, staged=False).readings().select(*READING_COLUMNS)
 
 
 def malformed_messages(spark: SparkSession, root: str) -> DataFrame:
     """Records that cannot become a proper reading, with the first reason."""
-    return SensorInputs(spark, root).malformed()
+    return SensorInputs(spark, root, staged=False).malformed()
 
 
 def coerced_readings(spark: SparkSession, root: str, default: float = 0) -> DataFrame:
     """Readings with an unparseable number replaced by ``default``."""
-    return readings.coerce_values(SensorInputs(spark, root).readings().select(*READING_COLUMNS), default)
+    return readings.coerce_values(sensor_readings(spark, root), default)
 
 
 def shifted_event_times(
     spark: SparkSession, root: str, zone: str = "UTC", shift_hours: int = 2
 ) -> DataFrame:
     """Event time as payload time read in ``zone`` plus ``shift_hours``."""
-    return readings.shift_event_times(SensorInputs(spark, root).readings(), zone, shift_hours)
+    return readings.shift_event_times(SensorInputs(spark, root, staged=False).readings(), zone, shift_hours)
 
 
 def late_tagged_water(spark: SparkSession, root: str) -> DataFrame:
     """Readings of late-checked kinds with ``is_late``."""
-    seq = SensorInputs(spark, root).sequenced()
+    seq = _sequenced(spark, root, LATE_CHECKED)
     return seq.where(F.col("late_after_seconds").isNotNull()).select(*READING_COLUMNS, "is_late")
 
 
@@ -76,12 +93,12 @@ def counted_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def meter_deltas(spark: SparkSession, root: str, initial: float = 0) -> DataFrame:
     """Use since each meter's previous counted reading."""
-    return daily.meter_deltas(SensorInputs(spark, root).sequenced(), initial)
+    return daily.meter_deltas(_sequenced(spark, root, of_rule(cat.RULE_METER_DELTA)), initial)
 
 
 def meter_resets(spark: SparkSession, root: str) -> DataFrame:
     """Meter readings below the previous reading (resets, replacements)."""
-    deltas = daily.meter_deltas(SensorInputs(spark, root).sequenced())
+    deltas = meter_deltas(spark, root)
     return deltas.where(F.col("delta") < 0).select(
         "site",
         "sensor",
@@ -95,36 +112,36 @@ def meter_resets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sums(spark: SparkSession, root: str) -> DataFrame:
-    return daily.daily_sums(SensorInputs(spark, root).sequenced())
+    return daily.daily_sums(_sequenced(spark, root, of_rule(cat.RULE_SUM)))
 
 
 def daily_means(spark: SparkSession, root: str) -> DataFrame:
-    return daily.daily_means(SensorInputs(spark, root).sequenced())
+    return daily.daily_means(_sequenced(spark, root, of_rule(cat.RULE_MEAN)))
 
 
 def daily_last_values(spark: SparkSession, root: str) -> DataFrame:
-    return daily.daily_last_values(SensorInputs(spark, root).sequenced())
+    return daily.daily_last_values(_sequenced(spark, root, of_rule(cat.RULE_MEAN)))
 
 
 def daily_motion_counts(spark: SparkSession, root: str) -> DataFrame:
-    return daily.daily_motion_counts(SensorInputs(spark, root).sequenced())
+    return daily.daily_motion_counts(_sequenced(spark, root, of_rule(cat.RULE_MOTION_COUNT)))
 
 
 def daily_motion_as_coded(spark: SparkSession, root: str) -> DataFrame:
-    return daily.daily_motion_as_coded(SensorInputs(spark, root).sequenced())
+    return daily.daily_motion_as_coded(_sequenced(spark, root, of_rule(cat.RULE_MOTION_COUNT)))
 
 
 def daily_mean_th1_as_coded(spark: SparkSession, root: str) -> DataFrame:
     """TH1's daily mean as its incremental formula computes it with a shared counter."""
-    return daily.daily_mean_shared_counter(SensorInputs(spark, root).sequenced())
+    return daily.daily_mean_shared_counter(_sequenced(spark, root, of_rule(cat.RULE_MEAN)))
 
 
 def daily_meter_use(spark: SparkSession, root: str) -> DataFrame:
-    return daily.daily_meter_use(daily.meter_deltas(SensorInputs(spark, root).sequenced()))
+    return daily.daily_meter_use(meter_deltas(spark, root))
 
 
 def daily_meter_use_summed(spark: SparkSession, root: str) -> DataFrame:
-    return daily.daily_meter_use_summed(daily.meter_deltas(SensorInputs(spark, root).sequenced()))
+    return daily.daily_meter_use_summed(meter_deltas(spark, root))
 
 
 def daily_sensor_values(spark: SparkSession, root: str) -> DataFrame:
@@ -147,47 +164,47 @@ def _terms(inputs: SensorInputs, *, summed_meters: bool = False, **seq_options)
 
 def signed_terms(spark: SparkSession, root: str) -> DataFrame:
     """Daily balance terms, sub-meters negated."""
-    return _terms(SensorInputs(spark, root))
+    return _terms(SensorInputs(spark, root, kinds=BALANCED))
 
 
 def site_balances(spark: SparkSession, root: str) -> DataFrame:
     """Unaccounted energy and water per site and day."""
-    return balance.balance_residuals(_terms(SensorInputs(spark, root)))
+    return balance.balance_residuals(_terms(SensorInputs(spark, root, kinds=BALANCED)))
 
 
 def energy_balance(spark: SparkSession, root: str) -> DataFrame:
     """Daily unaccounted energy per site: main meter use minus sub-meters."""
-    residuals = balance.balance_residuals(_terms(SensorInputs(spark, root)))
+    residuals = balance.balance_residuals(_terms(SensorInputs(spark, root, kinds=of_balance(balance.ENERGY))))
     return balance.one_balance(residuals, balance.ENERGY)
 
 
 def water_balance(spark: SparkSession, root: str) -> DataFrame:
     """Daily unaccounted water per site after late readings are set aside."""
-    residuals = balance.balance_residuals(_terms(SensorInputs(spark, root)))
+    residuals = balance.balance_residuals(_terms(SensorInputs(spark, root, kinds=of_balance(balance.WATER))))
     return balance.one_balance(residuals, balance.WATER)
 
 
 def water_balance_three_day_grace(spark: SparkSession, root: str) -> DataFrame:
     """Water balance where water sub-meter days stay open as long as the late threshold."""
-    terms = _terms(SensorInputs(spark, root), late_threshold_as_grace=True)
+    terms = _terms(SensorInputs(spark, root, kinds=of_balance(balance.WATER)), late_threshold_as_grace=True)
     return balance.one_balance(balance.balance_residuals(terms), balance.WATER)
 
 
 def energy_balance_summed_meters(spark: SparkSession, root: str) -> DataFrame:
     """Energy balance with the meter's daily use summed over the day's differences."""
-    terms = _terms(SensorInputs(spark, root), summed_meters=True)
+    terms = _terms(SensorInputs(spark, root, kinds=of_balance(balance.ENERGY)), summed_meters=True)
     return balance.one_balance(balance.balance_residuals(terms), balance.ENERGY)
 
 
 def site_daily_balance_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Main use, sub-meter total, sub-meters reporting and residual per day."""
-    inputs = SensorInputs(spark, root)
+    inputs = SensorInputs(spark, root, kinds=BALANCED)
     return balance.balance_breakdown(_terms(inputs), inputs.catalog())
 
 
 def closed_day_balances(spark: SparkSession, root: str) -> DataFrame:
     """Residuals from closed sensor days only, as a stream finally shows them."""
-    inputs = SensorInputs(spark, root)
+    inputs = SensorInputs(spark, root, kinds=BALANCED)
     seq = inputs.sequenced()
     clocks = daily.sensor_clocks(seq)
     deltas = daily.meter_deltas(seq)
@@ -218,7 +235,7 @@ def write_daily_sensor_values(spark: SparkSession, root: str, output: str | None
 
 def write_energy_balance(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Run the energy balance and write the residual table keyed by site and day."""
-    inputs = SensorInputs(spark, root)
+    inputs = SensorInputs(spark, root, kinds=of_balance(balance.ENERGY))
     base = output or new_scratch_path(spark, "energy-balance")
     sinks.write_table(inputs.malformed(), f"{base}/quarantine")
     residuals = balance.one_balance(balance.balance_residuals(_terms(inputs)), balance.ENERGY)
@@ -227,7 +244,7 @@ def write_energy_balance(spark: SparkSession, root: str, output: str | None = No
 
 def write_water_balance(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Run the water balance and write the residual table and the late series."""
-    inputs = SensorInputs(spark, root)
+    inputs = SensorInputs(spark, root, kinds=of_balance(balance.WATER))
     base = output or new_scratch_path(spark, "water-balance")
     sinks.write_table(inputs.malformed(), f"{base}/quarantine")
     seq = inputs.sequenced()
@@ -245,6 +262,6 @@ def publish_daily_terms(spark: SparkSession, root: str, output: str | None = Non
     decimal with two places. Written partitioned by topic and overwritten, so a
     rerun replaces the output.
     """
-    inputs = SensorInputs(spark, root)
+    inputs = SensorInputs(spark, root, kinds=BALANCED)
     wire = balance.term_records(_terms(inputs), inputs.catalog())
     return sinks.write_table(wire, output or new_scratch_path(spark, "terms"), partition_by=["topic"])

@@ -26,10 +26,15 @@ def sensor_stream(
     *,
     files_per_batch: int | None = None,
     tables: tuple[str, ...] | None = None,
+    base: str | None = None,
 ) -> SensorStream:
-    """Run the sensor application over the records landed under ``root``."""
+    """Run the sensor application over the records landed under ``root``.
+
+    ``base`` is the folder for output tables and checkpoint. A run with the same folder
+    goes on where the last one stopped.
+    """
     use_wall_clock_time(spark)
-    base = new_scratch_path(spark, "sensor-stream")
+    base = base or new_scratch_path(spark, "sensor-stream")
     source = messages.read_message_stream(
         spark, table_path(root, SENSOR_MESSAGES), files_per_batch=files_per_batch
     )
@@ -44,7 +49,8 @@ def term_stream(spark: SparkSession, root: str) -> TermStream:
     use_wall_clock_time(spark)
     base = new_scratch_path(spark, "term-stream")
     source = messages.read_message_stream(spark, table_path(root, TERM_MESSAGES))
-    stream = TermStream(source, f"{base}/tables", f"{base}/checkpoint")
+    catalog = cat.read_catalog(spark, table_path(root, SENSOR_CATALOG))
+    stream = TermStream(source, catalog, f"{base}/tables", f"{base}/checkpoint")
     stream.run()
     return stream
 
@@ -82,33 +88,45 @@ def stream_daily_with_grace(spark: SparkSession, root: str) -> DataFrame:
 
 def energy_balance_stream(spark: SparkSession, root: str) -> DataFrame:
     """Energy residuals per site and day from closed days, kept by a stream."""
-    residuals = sensor_stream(spark, root, tables=("quarantine", "days", "residuals")).residual_table()
+    tables = ("quarantine", "days", "residuals", "published_terms")
+    residuals = sensor_stream(spark, root, tables=tables).residual_table()
     return balance.one_balance(residuals, balance.ENERGY)
 
 
 def water_balance_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Water residuals per site and day from closed days, kept by a stream."""
-    residuals = sensor_stream(spark, root, tables=("quarantine", "days", "residuals")).residual_table()
+    """Water residuals per site and day from closed days, with late readings kept apart."""
+    tables = ("quarantine", "late", "days", "residuals", "published_terms")
+    residuals = sensor_stream(spark, root, tables=tables).residual_table()
     return balance.one_balance(residuals, balance.WATER)
 
 
-def daily_values_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The daily table as merged by scheduled incremental runs."""
-    stream = sensor_stream(spark, root, tables=("quarantine", "days"))
+def publish_terms_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Signed terms published to their balance's topic as each sensor's day closes."""
+    stream = sensor_stream(spark, root, tables=("quarantine", "published_terms"))
+    return stream.log("published_terms").select("topic", "key", "value", "sensor")
+
+
+def stream_point_export(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw point as it arrives and every daily point as its day closes."""
+    return sensor_stream(spark, root, tables=("quarantine", "points")).log("points").drop("batch_id")
+
+
+def daily_values_incremental_merge(
+    spark: SparkSession, root: str, base: str | None = None
+) -> DataFrame:
+    """The daily table as merged by scheduled incremental runs.
+
+    Runs that share the folder ``base`` each take only the files that are new since the last.
+    """
+    stream = sensor_stream(spark, root, tables=("quarantine", "days"), base=base)
     return stream.daily_table().select("site", "sensor", "day", "rule", "value")
 
 
 def all_series_stream(spark: SparkSession, root: str) -> DataFrame:
     """The store's final view of everything the streaming application wrote."""
     stream = sensor_stream(spark, root)
-    catalog = stream.catalog
-    readings = cat.with_kind(
-        stream.log("readings").where(F.col("daily_rule").isNotNull()), catalog, ["measurement_prefix"]
-    )
-    raw = points.raw_points(readings)
-    daily = points.daily_points(stream.closed_days(), catalog)
-    residual = points.residual_points(stream.residual_table(), catalog)
-    latest = points.latest_points(raw.unionByName(daily).unionByName(residual))
+    residual = points.residual_points(stream.residual_table(), stream.catalog)
+    latest = points.latest_points(stream.log("points").drop("batch_id").unionByName(residual))
     return latest.select("measurement", "location", "site", "time_ms", "value")
 
 

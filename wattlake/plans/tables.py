@@ -22,14 +22,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def sensor_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return cat.read_catalog(spark, table_path(root, SENSOR_CATALOG))
+
+
 @dataclass
 class SensorInputs:
-    """Broker records, parsed once, plus the catalogue, for one folder of tables."""
+    """Broker records, parsed once, plus the catalogue, for one folder of tables.
+
+    ``kinds`` is an SQL condition on catalogue rows: only sensors of such kinds are put in
+    arrival order. Each decision concerns one sensor, so the others change nothing.
+    With ``staged`` off nothing is written, for jobs that read the records only once.
+    """
 
     spark: SparkSession
     root: str
     block_offsets: int = ARRIVAL_BLOCK_OFFSETS
     staged: bool = True
+    kinds: str | None = None
     _memo: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -39,7 +49,7 @@ class SensorInputs:
         return messages.read_messages(self.spark, table_path(self.root, SENSOR_MESSAGES))
 
     def catalog(self) -> DataFrame:
-        return cat.read_catalog(self.spark, table_path(self.root, SENSOR_CATALOG))
+        return sensor_catalog(self.spark, self.root)
 
     def verdicts(self) -> DataFrame:
         """Every record once: typed columns, reason, and the payload of bad ones.
@@ -66,7 +76,7 @@ class SensorInputs:
         if key not in self._memo:
             self._memo[key] = lateness.sequence_readings(
                 self.readings(),
-                self.catalog(),
+                self.catalog() if self.kinds is None else self.catalog().where(self.kinds),
                 block_offsets=self.block_offsets,
                 late_threshold_as_grace=late_threshold_as_grace,
                 staged=self.staged,

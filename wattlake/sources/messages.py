@@ -72,7 +72,8 @@ def read_message_stream(
     Files are taken oldest first, so records of one topic partition arrive in
     offset order when producers land them in order.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    # Folder names are no columns: records have all of theirs in the files.
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Streams take a folder as it is, but a single file only by a pattern.

@@ -98,7 +98,9 @@ def gate_input() -> list[Column]:
         "partition",
         "offset",
         F.unix_seconds("ts").alias("ts_s"),
-        (F.col("reading") * 100).cast("long").alias("value_cents"),
+        # A column with nulls would reach pandas as floats, which are inexact above 2^53.
+        F.coalesce((F.col("reading") * 100).cast("long"), F.lit(0)).alias("value_cents"),
+        F.col("reading").isNotNull().alias("has_value"),
         F.unix_micros("timestamp").alias("arrival_us"),
         F.when(is_reading, F.col("daily_rule")).alias("daily_rule"),
         F.when(is_reading, F.col("grace_seconds").cast("long")).alias("grace_seconds"),
@@ -255,8 +257,8 @@ def sensor_gate(
         return
 
     ts = batch["ts_s"].to_numpy(dtype=np.int64)
-    values = batch["value_cents"].to_numpy(dtype="float64", na_value=np.nan)
-    has_value = ~np.isnan(values)
+    values = batch["value_cents"].to_numpy(dtype=np.int64)
+    has_value = batch["has_value"].to_numpy(dtype=bool)
     rule = batch["daily_rule"].iloc[0]
     late_after = batch["late_after_seconds"].iloc[0]
 
@@ -273,7 +275,7 @@ def sensor_gate(
         "raw_value": batch["raw_value"].to_numpy(dtype=object),
         "reason": batch["reason"].to_numpy(dtype=object),
         "ts_s": ts,
-        "value_cents": values,
+        "value_cents": pd.arrays.IntegerArray(values, ~has_value),
         "arrival_us": batch["arrival_us"].to_numpy(dtype="float64", na_value=np.nan),
         "daily_rule": rule,
         "is_late": is_late,
@@ -293,41 +295,40 @@ def sensor_gate(
     if entry.any() or st["stream_time"] is not None:
         st["stream_time"] = int(max(seed, stream_time[-1]))
 
-    delta = np.full(n, np.nan)
-    if rule == "meter_delta":
-        usable = pd.Series(np.where(counted & has_value, values, np.nan))
+    delta = np.zeros(n, dtype=np.int64)
+    is_meter = rule == "meter_delta"
+    usable = counted & has_value
+    if is_meter and usable.any():
         start = st["prev_value"] if st["prev_value"] is not None else initial_meter_cents
-        previous_value = usable.shift(1).ffill().fillna(start).to_numpy()
-        delta = np.where(counted & has_value, values - previous_value, np.where(counted, 0.0, np.nan))
-        if usable.notna().any():
-            st["prev_value"] = int(usable.dropna().iloc[-1])
+        delta[usable] = np.diff(values[usable], prepend=np.int64(start))
+        st["prev_value"] = int(values[usable][-1])
     rows["counted"] = pd.arrays.BooleanArray(counted, ~entry)
-    rows["delta_cents"] = delta
+    rows["delta_cents"] = pd.arrays.IntegerArray(delta, ~counted | (not is_meter))
 
     touched = set()
     if counted.any():
         days, slot = np.unique(day[counted], return_inverse=True)
         width = len(days)
-        counted_values = values[counted]
-        counted_has = has_value[counted]
-        filled = np.where(counted_has, counted_values, 0.0)
-        rows_per_day = np.bincount(slot, minlength=width)
-        sums = np.bincount(slot, weights=filled, minlength=width)
-        non_null = np.bincount(slot, weights=counted_has, minlength=width)
-        detections = np.bincount(slot, weights=counted_values == 100, minlength=width)
-        counted_delta = delta[counted]
+
+        def per_day(amounts: np.ndarray) -> list[int]:
+            totals = np.zeros(width, dtype=np.int64)
+            np.add.at(totals, slot, amounts[counted])
+            return totals.tolist()
+
+        rows_per_day, non_null = per_day(counted), per_day(has_value)
+        sums, detections = per_day(values), per_day(has_value & (values == 100))
         last_index = np.full(width, -1)
         np.maximum.at(last_index, slot, np.arange(len(slot)))
+        last_deltas = delta[counted][last_index].tolist()
         for i, d in enumerate(days.tolist()):
             acc = st["days"].get(d, [0, 0, 0, 0, 0, None])
-            acc[0] += int(rows_per_day[i])
-            acc[1] += int(round(sums[i]))
-            acc[2] += int(round(non_null[i]))
-            acc[3] += int(round(sums[i]))
-            acc[4] += int(round(detections[i]))
-            last_delta = counted_delta[last_index[i]]
-            if not np.isnan(last_delta):
-                acc[5] = int(round(last_delta))
+            acc[0] += rows_per_day[i]
+            acc[1] += sums[i]
+            acc[2] += non_null[i]
+            acc[3] += sums[i]
+            acc[4] += detections[i]
+            if is_meter:
+                acc[5] = last_deltas[i]
             st["days"][d] = acc
             touched.add(d)
 

@@ -7,8 +7,12 @@ input, one per-sensor gate (see ``wattlake.streaming.gate``) and a
 * ``readings``  every reading with its late flag, counted flag and meter delta
 * ``quarantine`` records that cannot become readings
 * ``days``      daily values as they change; closed days once, marked closed
+* ``late``      late readings once more, on their own
 * ``residuals`` per site, balance and day, the change of the residual that the
   batch's newly closed days bring
+* ``published_terms`` the signed term of each sensor day as it closes, as broker
+  records that ``TermStream`` can read
+* ``points``    every raw reading and, as its day closes, every daily value as a point
 
 Each batch writes its rows under ``<table>/batch_id=<n>`` and overwrites that
 folder, so a batch replayed after a failure replaces its own output and the
@@ -23,15 +27,17 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wattlake import catalog as cat
+from wattlake.operators import balance, points
 from wattlake.operators import readings as rd
 from wattlake.operators import terms as tm
 from wattlake.operators.scans import join_null_safe
+from wattlake.sources.messages import MESSAGE_SCHEMA
 from wattlake.streaming import gate
 from wattlake.streaming.gate import DAY, READING
 
@@ -44,7 +50,14 @@ QUARANTINE = "quarantine"
 DAYS = "days"
 RESIDUALS = "residuals"
 
-SENSOR_TABLES = (READINGS, QUARANTINE, DAYS, RESIDUALS)
+LATE = "late"
+PUBLISHED_TERMS = "published_terms"
+POINTS = "points"
+
+SENSOR_TABLES = (READINGS, LATE, QUARANTINE, DAYS, RESIDUALS, PUBLISHED_TERMS, POINTS)
+
+# Published terms are dealt to this many partitions of their topic, by site.
+TERM_PARTITIONS = 64
 
 _LOG_SCHEMAS = {
     READINGS: T.StructType(
@@ -63,6 +76,17 @@ _LOG_SCHEMAS = {
             T.StructField("delta", T.DecimalType(38, 2)),
         ]
     ),
+    PUBLISHED_TERMS: T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("sensor", T.StringType())]),
+    POINTS: T.StructType(
+        [
+            T.StructField("measurement", T.StringType()),
+            T.StructField("location", T.StringType()),
+            T.StructField("site", T.StringType()),
+            T.StructField("time_ms", T.LongType()),
+            T.StructField("value", T.DoubleType()),
+            T.StructField("seq", T.LongType()),
+        ]
+    ),
     QUARANTINE: T.StructType(
         [
             T.StructField("topic", T.StringType()),
@@ -95,6 +119,7 @@ _LOG_SCHEMAS = {
         ]
     ),
 }
+_LOG_SCHEMAS[LATE] = _LOG_SCHEMAS[READINGS]
 
 
 def _cents(col) -> F.Column:
@@ -153,9 +178,7 @@ class SensorStream:
 
     def gated(self) -> DataFrame:
         parsed = rd.parse_records(self.source)
-        dim = cat.as_dimension(
-            self.catalog.select("kind", "daily_rule", "grace_seconds", "late_after_seconds")
-        )
+        dim = self.catalog.select("kind", "daily_rule", "grace_seconds", "late_after_seconds")
         typed = parsed.withColumn("kind", cat.sensor_kind(F.col("topic"))).join(dim, "kind", "left")
         initial = int(round(self.initial_meter * 100))
 
@@ -177,22 +200,24 @@ class SensorStream:
     def _fan_out(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            rows = batch.where(F.col("record_type") == READING).select(
+                "site",
+                "sensor",
+                "partition",
+                "offset",
+                F.timestamp_seconds("ts_s").alias("ts"),
+                F.to_date(F.timestamp_seconds("ts_s")).alias("day"),
+                _cents("value_cents").cast("decimal(18,2)").alias("value"),
+                F.timestamp_micros("arrival_us").alias("arrival"),
+                "daily_rule",
+                "is_late",
+                "counted",
+                _cents("delta_cents").alias("delta"),
+            )
             if READINGS in self.tables:
-                rows = batch.where(F.col("record_type") == READING).select(
-                    "site",
-                    "sensor",
-                    "partition",
-                    "offset",
-                    F.timestamp_seconds("ts_s").alias("ts"),
-                    F.to_date(F.timestamp_seconds("ts_s")).alias("day"),
-                    _cents("value_cents").cast("decimal(18,2)").alias("value"),
-                    F.timestamp_micros("arrival_us").alias("arrival"),
-                    "daily_rule",
-                    "is_late",
-                    "counted",
-                    _cents("delta_cents").alias("delta"),
-                )
                 _write_batch(rows, self.output, READINGS, batch_id)
+            if LATE in self.tables:
+                _write_batch(rows.where("is_late"), self.output, LATE, batch_id)
             if QUARANTINE in self.tables:
                 bad = batch.where(F.col("reason").isNotNull()).select(
                     F.col("sensor").alias("topic"),
@@ -215,22 +240,42 @@ class SensorStream:
             )
             if DAYS in self.tables:
                 _write_batch(days, self.output, DAYS, batch_id)
+            closed = days.where("closed")
+            terms = self._terms(closed)
             if RESIDUALS in self.tables:
-                signs = cat.with_kind(
-                    days.where(F.col("closed") & F.col("rule").isin("sum", "meter_delta")),
-                    self.catalog,
-                    ["balance", "sign"],
-                ).where(F.col("balance").isNotNull())
-                changes = signs.groupBy("site", "balance", "day").agg(
-                    F.sum(F.col("sign").cast("decimal(38,2)") * F.col("exact"))
-                    .cast("decimal(38,2)")
-                    .alias("change"),
-                    F.count(F.lit(1)).alias("terms"),
-                )
+                changes = balance.balance_residuals(terms).withColumnRenamed("residual", "change")
                 _write_batch(changes, self.output, RESIDUALS, batch_id)
+            if PUBLISHED_TERMS in self.tables:
+                # A folder for each balance; the files keep the topic for those who stream them.
+                records = self._term_records(terms, batch_id).withColumn("output", F.col("topic"))
+                _write_batch(records, self.output, PUBLISHED_TERMS, batch_id, ("output",))
+            if POINTS in self.tables:
+                known = rows.where(F.col("daily_rule").isNotNull())
+                raw = points.raw_points(cat.with_kind(known, self.catalog, ["measurement_prefix"]))
+                daily = points.daily_points(closed, self.catalog)
+                _write_batch(raw.unionByName(daily), self.output, POINTS, batch_id)
         finally:
             batch.unpersist()
 
+    def _terms(self, closed: DataFrame) -> DataFrame:
+        """Signed balance terms of days that have closed."""
+        exact = closed.select("site", "sensor", "day", "rule", F.col("exact").alias("value"))
+        sums = exact.where(F.col("rule") == cat.RULE_SUM)
+        meter_use = exact.where(F.col("rule") == cat.RULE_METER_DELTA)
+        return balance.signed_terms(sums, meter_use, self.catalog)
+
+    def _term_records(self, terms: DataFrame, batch_id: int) -> DataFrame:
+        """Terms as broker records; later batches have larger offsets."""
+        order = Window.partitionBy("topic", "partition").orderBy("key", "sensor", "value")
+        midnight = F.to_date(F.substring("value", 1, 10)).cast(T.TimestampNTZType())
+        return (
+            balance.term_records(terms, self.catalog)
+            .withColumn("partition", F.pmod(F.hash("key"), F.lit(TERM_PARTITIONS)).cast("int"))
+            .withColumn("offset", F.lit(batch_id << 32).cast("long") + F.row_number().over(order))
+            .withColumn("timestamp", midnight)
+            .select("topic", "partition", "offset", "timestamp", "key", "value", "sensor")
+        )
+
     def run(self, *, trigger: dict | None = None) -> None:
         """Run until the available input is processed (or per ``trigger``)."""
         self.last_query = _run(
@@ -249,9 +294,7 @@ class SensorStream:
         return self.log(QUARANTINE).drop("batch_id")
 
     def late_tagged(self) -> DataFrame:
-        kinds = cat.as_dimension(
-            self.catalog.where(F.col("late_after_seconds").isNotNull()).select("kind")
-        )
+        kinds = self.catalog.where(F.col("late_after_seconds").isNotNull()).select("kind")
         rows = self.log(READINGS).withColumn("kind", cat.sensor_kind(F.col("sensor")))
         return rows.join(kinds, "kind").select(*rd.READING_COLUMNS, "is_late")
 
@@ -339,6 +382,7 @@ class TermStream:
     """
 
     source: DataFrame
+    catalog: DataFrame
     output: str
     checkpoint: str
 
@@ -352,7 +396,7 @@ class TermStream:
         )
 
     def _fan_out(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = tm.parse_terms(batch).persist()
+        parsed = tm.parse_terms(batch, self.catalog).persist()
         try:
             _write_batch(parsed, self.output, "terms", batch_id)
             changes = (
