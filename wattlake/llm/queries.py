@@ -78,6 +78,6 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document as piece ids, with the scores of its two best segmentations."""
+    """Every document as piece ids, in its two best segmentations with their scores."""
     encoded = pieces.encode_texts(_table(spark, root, "documents"), pieces.default_model())
-    return encoded.select("doc_id", "ids", "scores", "exact")
+    return encoded.select("doc_id", "ids", "other_ids", "scores", "exact")
