@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from wattlake.llm.queries import document_secrets
 from wattlake.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 
 OWN = "Zk3vQ9xLmT7bW2cR8nYd"
@@ -41,6 +42,18 @@ def test_ownership(spark):
     assert texts[10] == "mine [random]" and texts[0] == rows[0][1] and texts[12] is None
 
 
+def test_fixed_patterns_are_live_or_copied(spark, tmp_path):
+    rows = [(i, f"set password={SHARED} here", f"owner{i}", None, None) for i in range(4)]
+    rows += [(10, f"my token={OWN} and password={SHARED}", "owner1", None, None), (11, "none", "owner1", None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in document_secrets(spark, str(tmp_path)).collect()}
+    assert [got[i].verdicts for i in (0, 10, 11)] == ["copied:4:5", "live:1:1,copied:4:5", ""]
+    assert [got[i].n_assign for i in (0, 10, 11)] == [1, 2, 0]
+    texts = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
+    assert texts[0] == "set [copied assign] here" and texts[10] == "my [assign] and [copied assign]"
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert scan_secrets(docs).collect() == [] and redact_secrets(docs).collect() == []

@@ -56,7 +56,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets of every document: counts of each fixed kind, and all spans as text."""
+    """Secrets of every document: counts of each fixed kind, and all spans as text.
+
+    ``verdicts`` says of each span whether its value is live or copied, with the number of
+    its owners and of the documents that have it.
+    """
     found = secret_scan.scan_secrets(_table(spark, root, "documents"))
 
     def joined(spans):
@@ -65,10 +69,14 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     def count(kind):
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
 
+    def verdict(s):
+        return F.concat_ws(":", F.when(s["live"], "live").otherwise("copied"), s["owners"], s["copies"])
+
     fixed = F.filter("found", lambda s: s["kind"] != secret_scan.RANDOM)
     counts = [count(kind).alias(f"n_{kind}") for kind, *_ in secret_scan.KINDS]
     return found.select(
-        "doc_id", *counts, F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("found")).alias("spans")
+        "doc_id", *counts, F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"),
+        F.array_join(F.transform("found", verdict), ",").alias("verdicts"),
     )
 
 

@@ -1,9 +1,9 @@
 """Secrets in texts, and how many owners each candidate is seen with.
 
 An example key from a manual is copied by many; a live one stays with its owner. The
-scan finds fixed patterns, and other strings that look random. Hashes of the random
-looking ones are counted by owner over the whole corpus, and only those that few
-owners have are reported.
+scan finds fixed patterns, and other strings that look random. Hashes of all of them are
+counted by owner over the whole corpus: what few owners have is live. Random looking
+strings are only reported if live, fixed patterns always, with the verdict.
 """
 
 from __future__ import annotations
@@ -73,12 +73,13 @@ def scan_secrets(
     owner: str = "source",
     most_owners: int = 2,
 ) -> DataFrame:
-    """``doc_id`` and ``found`` (kind, start, end, secret, owners, copies) for every row.
+    """``doc_id`` and ``found`` (kind, start, end, secret, owners, copies, live) for every row.
 
     ``owners`` counts the distinct owners that a value is seen with in the corpus (a
-    null owner is one more), ``copies`` its documents. Random looking strings with more
-    than ``most_owners`` owners are left out; fixed patterns always stay. A null text
-    has no secrets. Repeated rows stay as they are.
+    null owner is one more), ``copies`` its documents. A value with more than
+    ``most_owners`` owners is a copied example, any other is ``live``. Copied strings that
+    only look random are left out; fixed patterns always stay. A null text has no secrets.
+    Repeated rows stay as they are.
     """
     scanned = staged(_scanned(docs, doc_id, text, owner), "secrets")
     values = scanned.select("doc_id", "owner", F.explode("found.secret").alias("secret"))
@@ -94,20 +95,22 @@ def scan_secrets(
         lambda s: F.struct(
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["secret"].alias("secret"),
             F.col("spread")[s["secret"]]["owners"].alias("owners"), F.col("spread")[s["secret"]]["copies"].alias("copies"),
+            (F.col("spread")[s["secret"]]["owners"] <= most_owners).alias("live"),
         ),
     )
-    kept = F.filter(counted, lambda s: (s["kind"] != RANDOM) | (s["owners"] <= most_owners))
+    kept = F.filter(counted, lambda s: (s["kind"] != RANDOM) | s["live"])
     return joined.select("s.doc_id", kept.alias("found"))
 
 
-def _redacted(text: str | None, secrets: set[int]) -> str | None:
-    """The text with each reported span replaced by its kind in brackets."""
+def _redacted(text: str | None, secrets: dict[int, bool]) -> str | None:
+    """The text with each reported span replaced by its kind in brackets, and whether it is copied."""
     if not secrets or text is None:
         return text
     parts, at = [], 0
     for kind, start, end, secret in find_secrets(text):
         if secret in secrets and end > at:
-            parts += [text[at:start], f"[{kind}]"] if start >= at else []
+            mark = f"[{kind}]" if secrets[secret] else f"[copied {kind}]"
+            parts += [text[at:start], mark] if start >= at else []
             at = end
     return "".join([*parts, text[at:]])
 
@@ -115,19 +118,23 @@ def _redacted(text: str | None, secrets: set[int]) -> str | None:
 def redact_secrets(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", owner: str = "source", most_owners: int = 2
 ) -> DataFrame:
-    """``docs`` with what ``scan_secrets`` reports blotted out of the text."""
+    """``docs`` with what ``scan_secrets`` reports blotted out of the text.
+
+    Copied examples are marked as such. They go too, since a leaked credential may also
+    have been copied.
+    """
     found = scan_secrets(docs, doc_id=doc_id, text=text, owner=owner, most_owners=most_owners)
     secrets = (
         found.where(F.size("found") > 0)
-        .select(F.col("doc_id").alias("_id"), F.explode("found.secret").alias("secret"))
+        .select(F.col("doc_id").alias("_id"), F.explode("found").alias("s"))
         .groupBy("_id")
-        .agg(F.collect_set("secret").alias("_secrets"))
+        .agg(F.collect_set(F.struct("s.secret", "s.live")).alias("_secrets"))
     )
     position, schema = docs.columns.index(text), docs.schema
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [set(s or ()) for s in batch.column(batch.num_columns - 1).to_pylist()]
+            own = [{s["secret"]: s["live"] for s in found or ()} for found in batch.column(batch.num_columns - 1).to_pylist()]
             texts = [_redacted(t, s) for t, s in zip(batch.column(position).to_pylist(), own, strict=True)]
             columns = batch.columns[:-1]
             columns[position] = pa.array(texts, columns[position].type)
