@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tests.compare import assert_same_rows, duckdb_rows
-from wattlake.plans import sensor_sql, stream_jobs, term_sql
+from tests.compare import assert_same_frames, assert_same_rows, duckdb_rows
+from wattlake.plans import sensor_sql, stream_jobs, term_jobs, term_sql
 
 CASES = [
     (stream_jobs.readings_stream_ingest, sensor_sql.READINGS_WITH_ARRIVAL_SQL),
@@ -32,3 +32,12 @@ def test_partial_updates_are_running_residuals(spark, odd_tables):
         "residual", "running"
     )
     assert_same_rows(updates, duckdb_rows(odd_tables, term_sql.RUNNING_RESIDUALS_SQL))
+
+
+def test_malformed_terms_are_quarantined(spark, odd_tables):
+    stream = stream_jobs.term_stream(spark, odd_tables)
+    parsed = term_jobs.parsed_terms(spark, odd_tables)
+    quarantined = stream.log("term_quarantine").drop("batch_id")
+    assert quarantined.count() > 0
+    assert_same_frames(quarantined, parsed.where("reason is not null"))
+    assert_same_frames(stream.log("terms").drop("batch_id"), parsed.where("reason is null"))

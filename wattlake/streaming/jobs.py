@@ -335,7 +335,7 @@ class SensorStream:
         )
 
 
-TERM_TABLES = ("terms", "term_residuals", "term_updates")
+TERM_TABLES = ("terms", "term_quarantine", "term_residuals", "term_updates")
 
 _TERM_SCHEMAS = {
     "terms": T.StructType(
@@ -370,6 +370,7 @@ _TERM_SCHEMAS = {
         ]
     ),
 }
+_TERM_SCHEMAS["term_quarantine"] = _TERM_SCHEMAS["terms"]
 
 
 @dataclass
@@ -377,8 +378,8 @@ class TermStream:
     """Balance terms consumed into a residual table, exactly once.
 
     Replayed records are dropped per topic partition by offset before
-    parsing; every batch writes its parsed terms and its residual changes
-    under its batch id.
+    parsing; every batch writes its good terms, a quarantine of malformed ones
+    with their reasons, and its residual changes under its batch id.
     """
 
     source: DataFrame
@@ -398,7 +399,9 @@ class TermStream:
     def _fan_out(self, batch: DataFrame, batch_id: int) -> None:
         parsed = tm.parse_terms(batch, self.catalog).persist()
         try:
-            _write_batch(parsed, self.output, "terms", batch_id)
+            _write_batch(tm.good_terms(parsed), self.output, "terms", batch_id)
+            bad = parsed.where(F.col("reason").isNotNull())
+            _write_batch(bad, self.output, "term_quarantine", batch_id)
             changes = (
                 tm.good_terms(parsed)
                 .groupBy("site", "balance", "day")
