@@ -41,6 +41,17 @@ def test_pairs_match_all_pairs(spark, documents, odd_documents):
     assert sorted(map(repr, (r.doc_id for r in clean.collect()))) == sorted(repr(r[0]) for r in odd_documents if r[0] not in hit)
 
 
+def test_short_items_are_found_inside_documents(spark):
+    """Made-up texts: items of one to four words, one of them without spaces."""
+    texts = ["One day the old river rose above its stone banks.", "he said: 今天天气很好。 and then he left", "river old", "the old", None]
+    items = ["The old river", "今天天气很好", "old", "rose above its stone", "river the", "one day the old river rose"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {tuple(r) for r in contained_items(docs, benchmark).collect()}
+    assert got == {(0, 0, 1.0), (1, 1, 1.0), (0, 2, 1.0), (2, 2, 1.0), (3, 2, 1.0), (0, 3, 1.0), (0, 5, 1.0)}
+    assert [r.doc_id for r in without_benchmark(docs, benchmark).collect()] == [4]
+
+
 def test_empty_tables(documents, no_documents):
     none = no_documents.withColumnRenamed("doc_id", "item_id")
     assert contained_items(documents, none).collect() == []
