@@ -1,11 +1,12 @@
-"""Removal of byte strings that occur earlier in the corpus, by blockwise suffix sorting.
-
-Only the first ``length`` bytes of a suffix matter here. The positions of a difference
-cover are ranked first: whatever two places a repeated string has, at some offset below
-the cover's period both places are cover positions, and the bytes from there on are
-equal. Suffixes near a tied cover position are the only ones that can tie for
-``length`` bytes. Those are sorted, one bucket of suffixes at a time, so that memory
-and disk hold a bucket and never all suffixes.
+"""Removal of byte strings that occur earlier in the corpus, by hashes of suffixes.
+
+Only the first ``length`` bytes of a suffix matter here, and their 64-bit hash stands for
+them: equal hashes count as equal strings, and the bytes are not compared. A difference
+cover keeps most suffixes out: whatever two places a repeated string has, at some offset
+below the cover's period both places are cover positions, and the bytes from there on are
+equal. So only suffixes near a cover position whose hash occurs twice can tie for
+``length`` bytes. Their hashes are matched one bucket at a time, so that memory and disk
+hold a bucket and never all suffixes.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from wattlake.llm.staging import staged, text_batches, text_bytes
 
 #: A perfect difference cover: each distance modulo the period occurs between two members.
 PERIOD, COVER = 57, (0, 1, 3, 13, 32, 36, 43, 52)
-#: Buckets of suffixes that are sorted one after the other.
+#: Buckets of suffixes that are matched one after the other.
 PASSES = 3
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -66,7 +67,7 @@ def _suffixes(batch: Batch, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _turn(batch: Batch, at: np.ndarray, hashes: np.ndarray, turn: int) -> tuple:
-    """Position, hash and document of the suffixes that a pass sorts."""
+    """Position, hash and document of the suffixes that a pass matches."""
     own = (hashes & np.uint64(0xFFFF)) % np.uint64(PASSES) == turn
     return at[own], hashes[own], np.searchsorted(batch.ends, at[own], "right")
 
