@@ -53,9 +53,12 @@ def expected(rows, every: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("blocks", [(2048, 16384, 2_000_000), (4, 30, 50)])
-def test_matches_a_plain_search(spark, monkeypatch, blocks):
+def test_matches_a_plain_search(spark, monkeypatch, request, blocks):
     for name, value in zip(("ANCHOR_ROWS", "CANDIDATE_ROWS", "SCORES_AT_A_TIME"), blocks):
         monkeypatch.setattr(hard_negatives, name, value)
+    # As on large tables, where groups are spread over partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
     rows = vectors(150, 4, 3)
     got = mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("id") % 10 == 0).collect()
     want = expected(rows, 10)

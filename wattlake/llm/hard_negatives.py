@@ -141,7 +141,8 @@ def _search(questions: DataFrame, rows: DataFrame, n: int, same: list[str], bloc
     anchor_blocks, row_blocks = (F.lit(b) for b in blocks)
 
     def dealt(df: DataFrame, key: str, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
-        block = F.pmod(F.xxhash64(key), n_own)
+        # The same type on both sides, or equal keys would go to different partitions.
+        block = F.pmod(F.xxhash64(key), n_own).cast("int")
         return df.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
 
     key = [*same, "anchor_block", "row_block"]
