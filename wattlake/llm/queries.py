@@ -9,6 +9,7 @@ from wattlake.llm import (
     decontamination,
     embedding_dedup,
     language_id,
+    lm_scoring,
     pieces,
     secret_scan,
     simhash_dedup,
@@ -89,3 +90,9 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document as piece ids, in its two best segmentations with their scores."""
     encoded = pieces.encode_texts(_table(spark, root, "documents"), pieces.default_model())
     return encoded.select("doc_id", "ids", "other_ids", "scores", "exact")
+
+
+def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How probable a language model finds every document; a seventh of them is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return lm_scoring.score_documents(_table(spark, root, "documents"), held_out)
