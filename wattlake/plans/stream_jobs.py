@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake import catalog as cat
-from wattlake.operators import balance, points
+from wattlake.operators import balance
 from wattlake.plans.tables import SENSOR_CATALOG, SENSOR_MESSAGES, TERM_MESSAGES, table_path
 from wattlake.session import new_scratch_path, use_wall_clock_time
 from wattlake.sources import messages
@@ -67,7 +67,7 @@ def stream_late_tagging(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_meter_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Meter differences decided on a stream."""
-    return sensor_stream(spark, root, tables=("readings",)).meter_deltas()
+    return sensor_stream(spark, root, tables=("meter_deltas",)).meter_deltas()
 
 
 def _closed(spark: SparkSession, root: str, with_grace: bool) -> DataFrame:
@@ -125,9 +125,7 @@ def daily_values_incremental_merge(
 def all_series_stream(spark: SparkSession, root: str) -> DataFrame:
     """The store's final view of everything the streaming application wrote."""
     stream = sensor_stream(spark, root)
-    residual = points.residual_points(stream.residual_table(), stream.catalog)
-    latest = points.latest_points(stream.log("points").drop("batch_id").unionByName(residual))
-    return latest.select("measurement", "location", "site", "time_ms", "value")
+    return stream.store_view().select("measurement", "location", "site", "time_ms", "value")
 
 
 def residual_upsert_stream(spark: SparkSession, root: str) -> DataFrame:

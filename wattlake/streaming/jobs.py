@@ -1,51 +1,59 @@
 """Structured Streaming jobs over the sensor and term topics.
 
-``SensorStream`` is the whole sensor application as one streaming query: one
-input, one per-sensor gate (see ``wattlake.streaming.gate``) and a
-``foreachBatch`` sink that fans each micro-batch out to several tables:
+``SensorStream`` is the whole sensor application as one streaming query. Each micro-batch is
+a small batch job: it drops replayed records, decides arrivals with the batch operators from
+the state that earlier batches left (see ``wattlake.operators.carried``), and fans out to
+several tables:
 
-* ``readings``  every reading with its late flag, counted flag and meter delta
+* ``readings``  every reading with its late flag and counted flag
+* ``meter_deltas`` the use since each meter's previous reading
 * ``quarantine`` records that cannot become readings
-* ``days``      daily values as they change; closed days once, marked closed
+* ``days``      daily values as they change; a day is marked closed once and then final
 * ``late``      late readings once more, on their own
-* ``residuals`` per site, balance and day, the change of the residual that the
-  batch's newly closed days bring
+* ``residuals`` per site, balance and day, the change that newly closed days bring
 * ``published_terms`` the signed term of each sensor day as it closes, as broker
   records that ``TermStream`` can read
 * ``points``    every raw reading and, as its day closes, every daily value as a point
+* ``residual_points`` the residual of a site and day, written again whenever it changes
 
 Each batch writes its rows under ``<table>/batch_id=<n>`` and overwrites that
 folder, so a batch replayed after a failure replaces its own output and the
-tables stay exactly-once. Readers resolve the logs into tables: the daily
-table keeps the latest value per key, the residual table sums the changes.
+tables stay exactly-once. Its state goes to folders of the same kind. ``days`` and
+``residuals`` change all the time; snapshots keep reading them cheap.
 
 ``TermStream`` consumes the term topics into a residual table the same way.
+
+The results equal those of the batch jobs for any split into batches, provided that each
+sensor's records, and those of one site's terms, share a topic partition and arrive in
+offset order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wattlake import catalog as cat
-from wattlake.operators import balance, points
+from wattlake.operators import balance, carried, daily, points
 from wattlake.operators import readings as rd
 from wattlake.operators import terms as tm
-from wattlake.operators.scans import join_null_safe
-from wattlake.sources.messages import MESSAGE_SCHEMA
-from wattlake.streaming import gate
-from wattlake.streaming.gate import DAY, READING
-
-# The gate functions run in Python workers; ship their module with them so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(gate)
+from wattlake.operators.scans import ARRIVAL_BLOCK_OFFSETS, join_null_safe
+from wattlake.sources.messages import MESSAGE_SCHEMA, distinct_records
+from wattlake.streaming.tables import (
+    SNAPSHOT_BATCHES,
+    TURN,
+    KeyedTable,
+    StateTable,
+    batch_folder,
+    read_log,
+    write_batch,
+)
 
 READINGS = "readings"
+METER_DELTAS = "meter_deltas"
 QUARANTINE = "quarantine"
 DAYS = "days"
 RESIDUALS = "residuals"
@@ -53,8 +61,11 @@ RESIDUALS = "residuals"
 LATE = "late"
 PUBLISHED_TERMS = "published_terms"
 POINTS = "points"
+RESIDUAL_POINTS = "residual_points"
 
-SENSOR_TABLES = (READINGS, LATE, QUARANTINE, DAYS, RESIDUALS, PUBLISHED_TERMS, POINTS)
+SENSOR_TABLES = (
+    READINGS, METER_DELTAS, LATE, QUARANTINE, DAYS, RESIDUALS, PUBLISHED_TERMS, POINTS, RESIDUAL_POINTS
+)
 
 # Published terms are dealt to this many partitions of their topic, by site.
 TERM_PARTITIONS = 64
@@ -73,6 +84,17 @@ _LOG_SCHEMAS = {
             T.StructField("daily_rule", T.StringType()),
             T.StructField("is_late", T.BooleanType()),
             T.StructField("counted", T.BooleanType()),
+        ]
+    ),
+    METER_DELTAS: T.StructType(
+        [
+            T.StructField("site", T.StringType()),
+            T.StructField("sensor", T.StringType()),
+            T.StructField("partition", T.IntegerType()),
+            T.StructField("offset", T.LongType()),
+            T.StructField("ts", T.TimestampType()),
+            T.StructField("day", T.DateType()),
+            T.StructField("value", T.DecimalType(18, 2)),
             T.StructField("delta", T.DecimalType(38, 2)),
         ]
     ),
@@ -103,10 +125,11 @@ _LOG_SCHEMAS = {
             T.StructField("sensor", T.StringType()),
             T.StructField("day", T.DateType()),
             T.StructField("rule", T.StringType()),
-            T.StructField("grace_seconds", T.LongType()),
+            T.StructField("grace_seconds", T.IntegerType()),
             T.StructField("value", T.DoubleType()),
             T.StructField("exact", T.DecimalType(38, 2)),
             T.StructField("closed", T.BooleanType()),
+            T.StructField(TURN, T.LongType()),
         ]
     ),
     RESIDUALS: T.StructType(
@@ -120,30 +143,36 @@ _LOG_SCHEMAS = {
     ),
 }
 _LOG_SCHEMAS[LATE] = _LOG_SCHEMAS[READINGS]
+_LOG_SCHEMAS[RESIDUAL_POINTS] = _LOG_SCHEMAS[POINTS]
 
+BALANCE_DAY = ("day", "site", "balance")
 
-def _cents(col) -> F.Column:
-    return (F.col(col).cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)")
 
+def _latest_days(changes: DataFrame) -> DataFrame:
+    """The last change of every day."""
+    key = ["site", "sensor", "day"]
+    others = [c for c in _LOG_SCHEMAS[DAYS].names if c not in key]
+    last = F.max_by(F.struct(*others), TURN).alias("last")
+    return changes.groupBy(*key).agg(last).select(*key, "last.*")
 
-def read_log(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
-    """All batches of one output log, with their ``batch_id``."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(f"{folder}/{name}")
 
+def _summed_changes(changes: DataFrame) -> DataFrame:
+    """All changes of a residual as one."""
+    amount = changes.schema["change"].dataType
+    return changes.groupBy("site", "balance", "day").agg(
+        F.sum("change").cast(amount).alias("change"), F.sum("terms").alias("terms")
+    )
 
-def _write_batch(
-    df: DataFrame, folder: str, name: str, batch_id: int, partition_by: tuple[str, ...] = ()
-) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{folder}/{name}/batch_id={batch_id}")
 
+def _between(changes: DataFrame) -> str | None:
+    """A condition for the days that ``changes`` touch, which files can be skipped by."""
+    first, last = changes.agg(F.min("day"), F.max("day")).first()
+    return None if first is None else f"day between date'{first}' and date'{last}'"
 
-def _run(query_builder, checkpoint: str, trigger: dict, fn):
+
+def _run(source: DataFrame, checkpoint: str, trigger: dict, fn):
     query = (
-        query_builder.writeStream.foreachBatch(fn)
+        source.writeStream.foreachBatch(fn)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -162,7 +191,8 @@ class SensorStream:
     source), ``catalog`` the static sensor catalogue, ``output`` the folder of
     the output tables and ``checkpoint`` the query's checkpoint folder; both
     belong on shared storage. Restarting with the same folders resumes where
-    the last run stopped, with per-sensor state intact.
+    the last run stopped, with per-sensor state intact. ``kinds`` is an SQL condition on
+    the catalogue for streams that need only some kinds of sensors.
     """
 
     source: DataFrame
@@ -171,91 +201,112 @@ class SensorStream:
     checkpoint: str
     tables: tuple[str, ...] = SENSOR_TABLES
     initial_meter: float = 0
+    kinds: str | None = None
+    block_offsets: int = ARRIVAL_BLOCK_OFFSETS
+    snapshot_batches: int = SNAPSHOT_BATCHES
     _spark: SparkSession = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
         self._spark = self.source.sparkSession
-
-    def gated(self) -> DataFrame:
-        parsed = rd.parse_records(self.source)
-        dim = self.catalog.select("kind", "daily_rule", "grace_seconds", "late_after_seconds")
-        typed = parsed.withColumn("kind", cat.sensor_kind(F.col("topic"))).join(dim, "kind", "left")
-        initial = int(round(self.initial_meter * 100))
-
-        def run_gate(key, frames, state):
-            return gate.sensor_gate(key, frames, state, initial_meter_cents=initial)
-
-        return (
-            typed.select(*gate.gate_input())
-            .groupBy("site", "sensor", "lane")
-            .applyInPandasWithState(
-                run_gate,
-                gate.GATE_OUTPUT_SCHEMA,
-                gate.GATE_STATE_SCHEMA,
-                "append",
-                GroupStateTimeout.NoTimeout,
-            )
-        )
-
-    def _fan_out(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        self._finished = self._state("finished_offsets", carried.FINISHED)
+        self._sensors = self._state("sensors", carried.SENSOR_STATE)
+        self._open_days = self._state("open_days", carried.OPEN_DAYS)
+        self._days = self._keyed(DAYS, _latest_days, ("day", "site", "sensor"))
+        self._residuals = self._keyed(RESIDUALS, _summed_changes, BALANCE_DAY)
+
+    def _state(self, name: str, schema: str) -> StateTable:
+        return StateTable(self._spark, f"{self.output}/_state/{name}", T.StructType.fromDDL(schema))
+
+    def _keyed(self, name: str, fold, order: tuple[str, ...]) -> KeyedTable:
+        table = f"{self.output}/{name}"
+        return KeyedTable(self._spark, table, _LOG_SCHEMAS[name], fold, order, self.snapshot_batches)
+
+    def _write(self, name: str, rows: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+        if name in self.tables:
+            write_batch(rows, f"{self.output}/{name}", batch_id, partition_by)
+
+    def _process(self, records: DataFrame, batch_id: int) -> None:
+        """One micro-batch: new records to all tables, then the state for the next one."""
+        finished = self._finished.before(batch_id)
+        new = carried.drop_replays(records, finished)
+        verdicts = rd.verdicts_of(rd.parse_records(new)).distinct().persist()
+        catalog = self.catalog if self.kinds is None else self.catalog.where(self.kinds)
+        readings = rd.readings_of(verdicts)
+        before = self._sensors.before(batch_id)
+        sequenced = carried.sequence_batch(readings, before, catalog, self.block_offsets).persist()
+        deltas = daily.meter_deltas(sequenced, self.initial_meter).where(carried.is_new()).persist()
+        cached = [verdicts, sequenced, deltas]
         try:
-            rows = batch.where(F.col("record_type") == READING).select(
-                "site",
-                "sensor",
-                "partition",
-                "offset",
-                F.timestamp_seconds("ts_s").alias("ts"),
-                F.to_date(F.timestamp_seconds("ts_s")).alias("day"),
-                _cents("value_cents").cast("decimal(18,2)").alias("value"),
-                F.timestamp_micros("arrival_us").alias("arrival"),
-                "daily_rule",
-                "is_late",
-                "counted",
-                _cents("delta_cents").alias("delta"),
-            )
-            if READINGS in self.tables:
-                _write_batch(rows, self.output, READINGS, batch_id)
-            if LATE in self.tables:
-                _write_batch(rows.where("is_late"), self.output, LATE, batch_id)
-            if QUARANTINE in self.tables:
-                bad = batch.where(F.col("reason").isNotNull()).select(
-                    F.col("sensor").alias("topic"),
-                    "partition",
-                    "offset",
-                    F.col("site").alias("key"),
-                    F.col("raw_value").alias("value"),
-                    "reason",
-                )
-                _write_batch(bad, self.output, QUARANTINE, batch_id)
-            days = batch.where(F.col("record_type") == DAY).select(
-                "site",
-                "sensor",
-                F.date_from_unix_date("epoch_day").alias("day"),
-                F.col("daily_rule").alias("rule"),
-                "grace_seconds",
-                F.col("day_value").alias("value"),
-                _cents("day_cents").alias("exact"),
-                "closed",
-            )
-            if DAYS in self.tables:
-                _write_batch(days, self.output, DAYS, batch_id)
-            closed = days.where("closed")
-            terms = self._terms(closed)
-            if RESIDUALS in self.tables:
-                changes = balance.balance_residuals(terms).withColumnRenamed("residual", "change")
-                _write_batch(changes, self.output, RESIDUALS, batch_id)
-            if PUBLISHED_TERMS in self.tables:
-                # A folder for each balance; the files keep the topic for those who stream them.
-                records = self._term_records(terms, batch_id).withColumn("output", F.col("topic"))
-                _write_batch(records, self.output, PUBLISHED_TERMS, batch_id, ("output",))
-            if POINTS in self.tables:
-                known = rows.where(F.col("daily_rule").isNotNull())
-                raw = points.raw_points(cat.with_kind(known, self.catalog, ["measurement_prefix"]))
-                daily = points.daily_points(closed, self.catalog)
-                _write_batch(raw.unionByName(daily), self.output, POINTS, batch_id)
+            self._write(QUARANTINE, rd.malformed_of(verdicts), batch_id)
+            self._write_readings(readings, sequenced, batch_id)
+            self._write(METER_DELTAS, deltas, batch_id)
+
+            state = carried.sensor_state(sequenced)
+            self._sensors.write(state, batch_id)
+            # Read back, so that closing days and the next batch see one and the same state.
+            state = self._sensors.before(batch_id + 1)
+            added = carried.day_totals(sequenced, deltas, batch_id)
+            days = carried.merge_days(self._open_days.before(batch_id), added, state).persist()
+            cached.append(days)
+            self._open_days.write(days.where(~F.col("closed")), batch_id)
+            self._write_days(days.where(F.col("closed") | (F.col("turn") == batch_id)), batch_id)
+            self._finished.write(carried.finished_offsets(verdicts, finished), batch_id)
         finally:
-            batch.unpersist()
+            for df in cached:
+                df.unpersist()
+
+    def _write_readings(self, readings: DataFrame, sequenced: DataFrame, batch_id: int) -> None:
+        decided = sequenced.where(carried.is_new())
+        if READINGS in self.tables:
+            kinds = self.catalog if self.kinds is None else self.catalog.where(self.kinds)
+            named = readings.withColumn("kind", cat.sensor_kind(F.col("sensor")))
+            others = named.join(kinds.select("kind"), "kind", "left_anti").withColumn("is_late", F.lit(False))
+            rows = decided.unionByName(others.drop("kind"), allowMissingColumns=True)
+            self._write(READINGS, rows.select(*_LOG_SCHEMAS[READINGS].names), batch_id)
+        self._write(LATE, decided.where("is_late").select(*_LOG_SCHEMAS[LATE].names), batch_id)
+        if POINTS in self.tables:
+            raw = points.raw_points(cat.with_kind(decided, self.catalog, ["measurement_prefix"]))
+            # Daily points follow in the same folder once their days have closed.
+            self._write(POINTS, raw, batch_id)
+
+    def _write_days(self, changed: DataFrame, batch_id: int) -> None:
+        """Daily values, and what follows from the days that have closed."""
+        exact = F.when(F.col("daily_rule") != cat.RULE_MEAN, F.col("amount"))
+        days = changed.select(
+            *daily.DAY_KEY,
+            F.col("daily_rule").alias("rule"),
+            "grace_seconds",
+            carried.day_value().alias("value"),
+            exact.alias("exact"),
+            "closed",
+            F.lit(batch_id).cast("long").alias(TURN),
+        )
+        if DAYS in self.tables:
+            self._days.write(days, batch_id)
+        closed = days.where("closed")
+        terms = self._terms(closed)
+        if RESIDUALS in self.tables or RESIDUAL_POINTS in self.tables:
+            changes = balance.balance_residuals(terms).withColumnRenamed("residual", "change")
+            self._residuals.write(changes, batch_id)
+            if RESIDUAL_POINTS in self.tables:
+                self._write(RESIDUAL_POINTS, self._residual_points(batch_id), batch_id)
+        if PUBLISHED_TERMS in self.tables:
+            # A folder for each balance; the files keep the topic for those who stream them.
+            records = self._term_records(terms, batch_id).withColumn("output", F.col("topic"))
+            self._write(PUBLISHED_TERMS, records, batch_id, ("output",))
+        if POINTS in self.tables:
+            daily_points = points.daily_points(closed, self.catalog)
+            daily_points.write.mode("append").parquet(batch_folder(f"{self.output}/{POINTS}", batch_id))
+
+    def _residual_points(self, batch_id: int) -> DataFrame:
+        """The residuals that a batch has changed, as they are now."""
+        key = ["site", "balance", "day"]
+        changed = self._spark.read.schema(_LOG_SCHEMAS[RESIDUALS]).parquet(
+            batch_folder(f"{self.output}/{RESIDUALS}", batch_id)
+        )
+        now = self._residuals.read(before=batch_id + 1, where=_between(changed))
+        residuals = now.join(changed.select(*key), key, "left_semi").withColumnRenamed("change", "residual")
+        return points.residual_points(residuals, self.catalog).withColumn("seq", F.lit(batch_id).cast("long"))
 
     def _terms(self, closed: DataFrame) -> DataFrame:
         """Signed balance terms of days that have closed."""
@@ -278,14 +329,13 @@ class SensorStream:
 
     def run(self, *, trigger: dict | None = None) -> None:
         """Run until the available input is processed (or per ``trigger``)."""
-        self.last_query = _run(
-            self.gated(), self.checkpoint, trigger or {"availableNow": True}, self._fan_out
-        )
+        self.last_query = _run(self.source, self.checkpoint, trigger or {"availableNow": True}, self._process)
 
     # Table views -----------------------------------------------------------
 
     def log(self, name: str) -> DataFrame:
-        return read_log(self._spark, self.output, name, _LOG_SCHEMAS[name])
+        """Everything that the stream has written to a table, with each row's ``batch_id``."""
+        return read_log(self._spark, f"{self.output}/{name}", _LOG_SCHEMAS[name])
 
     def readings_table(self) -> DataFrame:
         return self.log(READINGS).select(*rd.READING_COLUMNS, "arrival")
@@ -299,43 +349,25 @@ class SensorStream:
         return rows.join(kinds, "kind").select(*rd.READING_COLUMNS, "is_late")
 
     def meter_deltas(self) -> DataFrame:
-        return (
-            self.log(READINGS)
-            .where((F.col("daily_rule") == cat.RULE_METER_DELTA) & F.col("counted"))
-            .select(*rd.READING_COLUMNS, "delta")
-        )
+        return self.log(METER_DELTAS).drop("batch_id")
 
     def closed_days(self) -> DataFrame:
-        return (
-            self.log(DAYS)
-            .where(F.col("closed"))
-            .select("site", "sensor", "day", "rule", "value", "grace_seconds")
-        )
+        """Days that have closed; their values are final."""
+        return self._days.read().where("closed").select("site", "sensor", "day", "rule", "value", "grace_seconds")
 
     def daily_table(self) -> DataFrame:
-        """The daily table with every change merged: latest value per key."""
-        return (
-            self.log(DAYS)
-            .groupBy("site", "sensor", "day")
-            .agg(
-                F.max_by("rule", "batch_id").alias("rule"),
-                F.max_by("value", "batch_id").alias("value"),
-            )
-        )
+        """The daily table with every change merged."""
+        return self._days.read().select("site", "sensor", "day", "rule", "value")
 
     def residual_table(self) -> DataFrame:
         """Residual per site, balance and day: the sum of every batch's change."""
-        return (
-            self.log(RESIDUALS)
-            .groupBy("site", "balance", "day")
-            .agg(
-                F.sum("change").cast("decimal(38,2)").alias("residual"),
-                F.sum("terms").alias("terms"),
-            )
-        )
+        return self._residuals.read().withColumnRenamed("change", "residual")
 
+    def store_view(self) -> DataFrame:
+        """What a store shows of all points written so far: the last write of each."""
+        written = self.log(POINTS).unionByName(self.log(RESIDUAL_POINTS)).drop("batch_id")
+        return points.latest_points(written)
 
-TERM_TABLES = ("terms", "term_quarantine", "term_residuals", "term_updates")
 
 _TERM_SCHEMAS = {
     "terms": T.StructType(
@@ -377,41 +409,41 @@ _TERM_SCHEMAS["term_quarantine"] = _TERM_SCHEMAS["terms"]
 class TermStream:
     """Balance terms consumed into a residual table, exactly once.
 
-    Replayed records are dropped per topic partition by offset before
-    parsing; every batch writes its good terms, a quarantine of malformed ones
-    with their reasons, and its residual changes under its batch id.
+    Every batch drops records below the highest finished offset of their topic partition,
+    and writes its good terms, a quarantine of malformed ones with their reasons, the
+    residual after each term, and its residual changes under its batch id.
     """
 
     source: DataFrame
     catalog: DataFrame
     output: str
     checkpoint: str
+    block_offsets: int = ARRIVAL_BLOCK_OFFSETS
+    snapshot_batches: int = SNAPSHOT_BATCHES
 
-    def deduplicated(self) -> DataFrame:
-        return self.source.groupBy("topic", "partition").applyInPandasWithState(
-            gate.record_gate,
-            gate.RECORD_OUTPUT_SCHEMA,
-            gate.RECORD_STATE_SCHEMA,
-            "append",
-            GroupStateTimeout.NoTimeout,
+    def __post_init__(self) -> None:
+        spark = self.source.sparkSession
+        state = f"{self.output}/_state/finished_offsets"
+        self._finished = StateTable(spark, state, T.StructType.fromDDL(carried.FINISHED))
+        self._residuals = KeyedTable(
+            spark, f"{self.output}/term_residuals", _TERM_SCHEMAS["term_residuals"], _summed_changes, BALANCE_DAY,
+            self.snapshot_batches,
         )
 
-    def _fan_out(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = tm.parse_terms(batch, self.catalog).persist()
+    def _process(self, records: DataFrame, batch_id: int) -> None:
+        finished = self._finished.before(batch_id)
+        new = distinct_records(carried.drop_replays(records, finished)).persist()
+        parsed = tm.parse_terms(new, self.catalog).persist()
         try:
-            _write_batch(tm.good_terms(parsed), self.output, "terms", batch_id)
-            bad = parsed.where(F.col("reason").isNotNull())
-            _write_batch(bad, self.output, "term_quarantine", batch_id)
-            changes = (
-                tm.good_terms(parsed)
-                .groupBy("site", "balance", "day")
-                .agg(F.sum("amount").alias("change"), F.count(F.lit(1)).alias("terms"))
-            )
-            # Partitioned by day: a later batch reads only the days it touches.
-            _write_batch(changes, self.output, "term_residuals", batch_id, ("day",))
-            _write_batch(self._updates(parsed, batch_id), self.output, "term_updates", batch_id)
+            write_batch(tm.good_terms(parsed), f"{self.output}/terms", batch_id)
+            write_batch(parsed.where(F.col("reason").isNotNull()), f"{self.output}/term_quarantine", batch_id)
+            changes = tm.term_residuals(parsed).withColumnRenamed("residual", "change")
+            self._residuals.write(changes, batch_id)
+            write_batch(self._updates(parsed, batch_id), f"{self.output}/term_updates", batch_id)
+            self._finished.write(carried.finished_offsets(new, finished), batch_id)
         finally:
             parsed.unpersist()
+            new.unpersist()
 
     def _updates(self, parsed: DataFrame, batch_id: int) -> DataFrame:
         """The residual after each term of the batch, in arrival order.
@@ -420,17 +452,10 @@ class TermStream:
         the same however the input is split into batches.
         """
         key = ["site", "balance", "day"]
-        running = tm.running_residuals(parsed)
-        touched = running.select("day").distinct()
-        earlier = (
-            self.log("term_residuals")
-            .where(F.col("batch_id") < batch_id)
-            .join(touched, "day", "left_semi")
-            .groupBy(*key)
-            .agg(F.sum("change").alias("_before"))
-        )
-        with_before = join_null_safe(running, earlier, key, "left")
-        return with_before.select(
+        running = tm.running_residuals(parsed, block_offsets=self.block_offsets)
+        earlier = self._residuals.read(before=batch_id, where=_between(tm.good_terms(parsed)))
+        before = earlier.select(*key, F.col("change").alias("_before"))
+        return join_null_safe(running, before, key, "left").select(
             *key,
             "partition",
             "offset",
@@ -439,18 +464,13 @@ class TermStream:
         )
 
     def run(self, *, trigger: dict | None = None) -> None:
-        _run(self.deduplicated(), self.checkpoint, trigger or {"availableNow": True}, self._fan_out)
+        _run(self.source, self.checkpoint, trigger or {"availableNow": True}, self._process)
 
     def log(self, name: str) -> DataFrame:
-        spark = self.source.sparkSession
-        return read_log(spark, self.output, name, _TERM_SCHEMAS[name])
+        return read_log(self.source.sparkSession, f"{self.output}/{name}", _TERM_SCHEMAS[name])
 
     def residual_table(self) -> DataFrame:
-        return (
-            self.log("term_residuals")
-            .groupBy("site", "balance", "day")
-            .agg(F.sum("change").alias("residual"), F.sum("terms").alias("terms"))
-        )
+        return self._residuals.read().withColumnRenamed("change", "residual")
 
     def partial_updates(self) -> DataFrame:
         """Every residual update the stream emitted: one per term, in arrival order."""
