@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["sensor_messages", "term_messages", "point_writes", "sensor_catalog"]
+TABLES = ["sensor_messages", "term_messages", "point_writes", "store_writes", "sensor_catalog"]
 
 
 def duckdb_rows(root: str, sql: str) -> pd.DataFrame:

@@ -59,7 +59,7 @@ def records(rows, site: str = "s1", partition: int = 0, start: int = 1):
     return out
 
 
-def tables_folder(messages, terms=(), writes=()) -> str:
+def tables_folder(messages, terms=(), writes=(), store=()) -> str:
     folder = tempfile.mkdtemp(prefix="tables-")
     columns = list(zip(*messages)) if messages else [[]] * 6
     pq.write_table(
@@ -72,11 +72,12 @@ def tables_folder(messages, terms=(), writes=()) -> str:
         os.path.join(folder, "term_messages.parquet"),
     )
     write_schema = pa.schema([("write_id", pa.int64()), ("written_at", pa.timestamp("us")), ("line", pa.string())])
-    write_columns = list(zip(*writes)) if writes else [[]] * 3
-    pq.write_table(
-        pa.table({f.name: list(c) for f, c in zip(write_schema, write_columns)}, schema=write_schema),
-        os.path.join(folder, "point_writes.parquet"),
-    )
+    for name, rows in (("point_writes", writes), ("store_writes", store)):
+        write_columns = list(zip(*rows)) if rows else [[]] * 3
+        pq.write_table(
+            pa.table({f.name: list(c) for f, c in zip(write_schema, write_columns)}, schema=write_schema),
+            os.path.join(folder, f"{name}.parquet"),
+        )
     catalog_columns = list(zip(*CATALOG_ROWS))
     pq.write_table(
         pa.table({f.name: list(c) for f, c in zip(CATALOG_SCHEMA, catalog_columns)}, schema=CATALOG_SCHEMA),

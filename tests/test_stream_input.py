@@ -15,6 +15,7 @@ from tests.compare import assert_same_frames
 from wattlake.functions.lineproto import LINE_SHAPE
 from wattlake.functions.parsing import jvm_double
 from wattlake.plans import sensor_jobs, stream_jobs
+from wattlake.streaming.tables import batches_of
 
 
 def _records(partition: int, first: int) -> pa.Table:
@@ -44,7 +45,7 @@ def test_any_layout_and_partition_order(spark, sf_small, tmp_path, files):
         for i, part in enumerate(parts):
             pq.write_table(part, table / f"part-{i}.parquet")
             os.utime(table / f"part-{i}.parquet", (1_700_000_000 + i,) * 2)
-    stream = stream_jobs.sensor_stream(spark, str(tmp_path), files_per_batch=1, tables=("readings",))
+    stream = stream_jobs.sensor_stream(spark, str(tmp_path), tables=("readings",))
     assert stream.readings_table().count() == 6
     assert_same_frames(stream.readings_table(), sensor_jobs.ingest_sensor_readings(spark, str(tmp_path)))
 
@@ -77,3 +78,48 @@ def test_numbers_and_lines_that_are_almost_right(spark):
     line = "W1,location=raw value=1 5"
     lines = spark.createDataFrame([(line,), (line + "\n",)], "x string").select(F.col("x").rlike(LINE_SHAPE))
     assert [r[0] for r in lines.collect()] == [True, False]
+
+
+@pytest.fixture
+def busy_sensors(sf_small, tmp_path):
+    """Made-up records of a busy meter, water and energy sensor, in files that are in no order."""
+    shutil.copy(os.path.join(sf_small, "sensor_catalog.parquet"), tmp_path)
+    start, rows = dt.datetime(2024, 3, 1), []
+    for i in range(300):  # The energy sensor lags behind, so a day's terms come in different batches.
+        when = start + dt.timedelta(minutes=37 * i)
+        old = when - dt.timedelta(days=5 if i % 40 == 7 else 2 if i % 25 == 3 else 0)
+        value = "junk" if i % 60 == 11 else f"{i % 90}.25"
+        lag = dt.timedelta(minutes=37 * 30)
+        for topic, at in (("W1", old), ("Etot", old), ("HVAC1", old - lag)):
+            rows.append((topic, 0, i, when, "bld-1", f"{at:%Y-%m-%d %H:%M}|{value}"))
+    rows += rows[5:900:70]
+    columns = zip(*sorted(rows, key=lambda r: (r[2] * 7919) % 311), strict=True)
+    table = pa.table(dict(zip(_records(0, 0).column_names, map(list, columns), strict=True)))
+    table = table.cast(_records(0, 0).schema)
+    folder = tmp_path / "sensor_messages.parquet"
+    folder.mkdir()
+    for i in range(5):
+        pq.write_table(table.slice(i * 190, 190), folder / f"part-{i}.parquet")
+    return str(tmp_path)
+
+
+def test_a_table_in_no_order_streams_in_bounded_batches(spark, busy_sensors):
+    """A sensor's rows of a batch lie in several blocks, and state and snapshots are carried on."""
+    limits = {"offsets": 100, "files_per_batch": 1, "block_offsets": 16, "snapshot_batches": 2}
+    stream = stream_jobs.sensor_stream(spark, busy_sensors, **limits)
+    assert batches_of(spark, f"{stream.output}/days") == [0, 1, 2]
+    assert batches_of(spark, f"{stream.output}/_state/sensors") == [1, 2]
+    assert_same_frames(stream.readings_table(), sensor_jobs.ingest_sensor_readings(spark, busy_sensors))
+    assert_same_frames(stream.late_tagged(), sensor_jobs.late_tagged_water(spark, busy_sensors))
+    assert_same_frames(stream.meter_deltas(), sensor_jobs.meter_deltas(spark, busy_sensors))
+    closed = stream.closed_days().drop("grace_seconds")
+    assert_same_frames(closed, sensor_jobs.closed_daily_values(spark, busy_sensors))
+    balances = sensor_jobs.closed_day_balances(spark, busy_sensors)
+    assert_same_frames(stream.residual_table(), balances)
+    # Residual points are written whenever a residual changes; the last one stands.
+    shown = stream.store_view().where("measurement like '%REST'").select("site", "time_ms", "value")
+    midnight = F.unix_millis(F.col("day").cast("timestamp")).alias("time_ms")
+    assert_same_frames(shown, balances.select("site", midnight, F.col("residual").cast("double").alias("value")))
+    assert stream.log("residual_points").count() > shown.count()
+    # Two batches are folded into the snapshot, so that a read takes one folder for both.
+    assert len(stream._days.folders()) == 2

@@ -155,7 +155,8 @@ def closed_daily_values(spark: SparkSession, root: str) -> DataFrame:
     return daily.closed_days(daily.daily_sensor_values(seq), daily.sensor_clocks(seq))
 
 
-def _terms(inputs: SensorInputs, *, summed_meters: bool = False, **seq_options) -> DataFrame:
+def signed_terms_of(inputs: SensorInputs, *, summed_meters: bool = False, **seq_options) -> DataFrame:
+    """Daily balance terms of the inputs' sensors."""
     seq = inputs.sequenced(**seq_options)
     deltas = daily.meter_deltas(seq)
     use = daily.daily_meter_use_summed(deltas) if summed_meters else daily.daily_meter_use(deltas)
@@ -164,42 +165,42 @@ def _terms(inputs: SensorInputs, *, summed_meters: bool = False, **seq_options)
 
 def signed_terms(spark: SparkSession, root: str) -> DataFrame:
     """Daily balance terms, sub-meters negated."""
-    return _terms(SensorInputs(spark, root, kinds=BALANCED))
+    return signed_terms_of(SensorInputs(spark, root, kinds=BALANCED))
 
 
 def site_balances(spark: SparkSession, root: str) -> DataFrame:
     """Unaccounted energy and water per site and day."""
-    return balance.balance_residuals(_terms(SensorInputs(spark, root, kinds=BALANCED)))
+    return balance.balance_residuals(signed_terms_of(SensorInputs(spark, root, kinds=BALANCED)))
 
 
 def energy_balance(spark: SparkSession, root: str) -> DataFrame:
     """Daily unaccounted energy per site: main meter use minus sub-meters."""
-    residuals = balance.balance_residuals(_terms(SensorInputs(spark, root, kinds=of_balance(balance.ENERGY))))
+    residuals = balance.balance_residuals(signed_terms_of(SensorInputs(spark, root, kinds=of_balance(balance.ENERGY))))
     return balance.one_balance(residuals, balance.ENERGY)
 
 
 def water_balance(spark: SparkSession, root: str) -> DataFrame:
     """Daily unaccounted water per site after late readings are set aside."""
-    residuals = balance.balance_residuals(_terms(SensorInputs(spark, root, kinds=of_balance(balance.WATER))))
+    residuals = balance.balance_residuals(signed_terms_of(SensorInputs(spark, root, kinds=of_balance(balance.WATER))))
     return balance.one_balance(residuals, balance.WATER)
 
 
 def water_balance_three_day_grace(spark: SparkSession, root: str) -> DataFrame:
     """Water balance where water sub-meter days stay open as long as the late threshold."""
-    terms = _terms(SensorInputs(spark, root, kinds=of_balance(balance.WATER)), late_threshold_as_grace=True)
+    terms = signed_terms_of(SensorInputs(spark, root, kinds=of_balance(balance.WATER)), late_threshold_as_grace=True)
     return balance.one_balance(balance.balance_residuals(terms), balance.WATER)
 
 
 def energy_balance_summed_meters(spark: SparkSession, root: str) -> DataFrame:
     """Energy balance with the meter's daily use summed over the day's differences."""
-    terms = _terms(SensorInputs(spark, root, kinds=of_balance(balance.ENERGY)), summed_meters=True)
+    terms = signed_terms_of(SensorInputs(spark, root, kinds=of_balance(balance.ENERGY)), summed_meters=True)
     return balance.one_balance(balance.balance_residuals(terms), balance.ENERGY)
 
 
 def site_daily_balance_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Main use, sub-meter total, sub-meters reporting and residual per day."""
     inputs = SensorInputs(spark, root, kinds=BALANCED)
-    return balance.balance_breakdown(_terms(inputs), inputs.catalog())
+    return balance.balance_breakdown(signed_terms_of(inputs), inputs.catalog())
 
 
 def closed_day_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -238,7 +239,7 @@ def write_energy_balance(spark: SparkSession, root: str, output: str | None = No
     inputs = SensorInputs(spark, root, kinds=of_balance(balance.ENERGY))
     base = output or new_scratch_path(spark, "energy-balance")
     sinks.write_table(inputs.malformed(), f"{base}/quarantine")
-    residuals = balance.one_balance(balance.balance_residuals(_terms(inputs)), balance.ENERGY)
+    residuals = balance.one_balance(balance.balance_residuals(signed_terms_of(inputs)), balance.ENERGY)
     return sinks.write_table(residuals, f"{base}/residuals")
 
 
@@ -251,7 +252,7 @@ def write_water_balance(spark: SparkSession, root: str, output: str | None = Non
     sinks.write_table(
         seq.where(F.col("is_late")).select(*READING_COLUMNS), f"{base}/late_readings"
     )
-    residuals = balance.one_balance(balance.balance_residuals(_terms(inputs)), balance.WATER)
+    residuals = balance.one_balance(balance.balance_residuals(signed_terms_of(inputs)), balance.WATER)
     return sinks.write_table(residuals, f"{base}/residuals")
 
 
@@ -263,5 +264,5 @@ def publish_daily_terms(spark: SparkSession, root: str, output: str | None = Non
     rerun replaces the output.
     """
     inputs = SensorInputs(spark, root, kinds=BALANCED)
-    wire = balance.term_records(_terms(inputs), inputs.catalog())
+    wire = balance.term_records(signed_terms_of(inputs), inputs.catalog())
     return sinks.write_table(wire, output or new_scratch_path(spark, "terms"), partition_by=["topic"])

@@ -8,6 +8,8 @@ constant is one complete query; they share the common table expressions in
 
 from __future__ import annotations
 
+from wattlake.plans.term_sql import POINT_WRITE_STEPS
+
 # Common steps: records, parsing, readings, late tagging, counting, meter
 # differences and daily rules.
 _SENSOR_PIPELINE = r"""
@@ -451,3 +453,77 @@ OUT_OF_RANGE_VALUES_SQL = _sensor_query(
     "FROM meter_use m JOIN sensor_catalog c ON regexp_replace(m.sensor, '[0-9]+$', '') = c.kind "
     "WHERE m.value < c.value_min OR m.value > c.value_max"
 )
+
+# One value per site, sensor and time: the one that arrived last.
+_STORED_READINGS = """, last_values AS (
+  SELECT site, sensor, ts, any_value(day) AS day, any_value(kind) AS kind,
+         arg_max(value, ("partition", "offset")) AS value
+  FROM typed WHERE value IS NOT NULL GROUP BY site, sensor, ts
+), stored_readings AS (
+  SELECT l.*, c.quantity, c.daily_rule, c.balance, c.sign
+  FROM last_values l JOIN sensor_catalog c USING (kind)
+)"""
+
+STORE_RECONCILIATION_SQL = _sensor_query(
+    POINT_WRITE_STEPS.replace("WITH shaped", ", shaped").replace("FROM point_writes", "FROM store_writes")
+    + """, received AS (
+  SELECT * FROM writes WHERE reason IS NULL AND location = 'raw'
+), stored AS (
+  SELECT measurement, site, time_ms, arg_max(value, write_id) AS stored
+  FROM received GROUP BY measurement, site, time_ms
+), expected AS (
+  SELECT c.measurement_prefix || regexp_extract(t.sensor, '[0-9]*$') AS measurement, t.site,
+         epoch_ms(t.ts) AS time_ms,
+         CAST(arg_max(t.value, (t."partition", t."offset")) AS DOUBLE) AS expected
+  FROM typed t JOIN sensor_catalog c USING (kind)
+  WHERE t.value IS NOT NULL AND t.site IN (SELECT site FROM received WHERE site IS NOT NULL)
+  GROUP BY 1, 2, 3
+)
+SELECT measurement, site, time_ms,
+       CASE WHEN stored IS NULL THEN 'missing' WHEN expected IS NULL THEN 'unexpected'
+            ELSE 'different' END AS status, expected, stored
+FROM expected FULL JOIN stored USING (measurement, site, time_ms)
+WHERE stored IS DISTINCT FROM expected"""
+)
+
+RESTATED_BALANCES_SQL = _sensor_query(
+    _STORED_READINGS
+    + """, levels AS (
+  SELECT site, balance, sensor, day, arg_max(value, ts) AS level
+  FROM stored_readings WHERE sign > 0 GROUP BY site, balance, sensor, day
+), restated_terms AS (
+  SELECT site, balance, day, -value AS amount FROM stored_readings WHERE sign < 0
+  UNION ALL
+  SELECT site, balance, day, level - lag(level) OVER (PARTITION BY site, sensor ORDER BY day) FROM levels
+), restated AS (
+  SELECT site, balance, day, sum(amount) AS restated
+  FROM restated_terms WHERE amount IS NOT NULL GROUP BY site, balance, day
+), published AS (
+  SELECT site, balance, day, sum(amount) AS published FROM terms GROUP BY site, balance, day
+)
+SELECT site, balance, day, published, restated, restated - published AS change
+FROM published FULL JOIN restated USING (site, balance, day)"""
+)
+
+UNACCOUNTED_WATER_EPISODES_SQL = _sensor_query(
+    """, lost AS (
+  SELECT site, day, sum(amount) AS residual FROM terms WHERE balance = 'water'
+  GROUP BY site, day HAVING sum(amount) > 0
+), numbered AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY site ORDER BY day) AS INTEGER) AS run FROM lost
+)
+SELECT site, min(day) AS first_day, max(day) AS last_day, count(*) AS days, sum(residual) AS unaccounted
+FROM numbered GROUP BY site, run"""
+)
+
+SITE_HOURLY_OVERVIEW_SQL = _sensor_query(
+    _STORED_READINGS
+    + """
+SELECT site, date_trunc('hour', ts) AS hour,
+  avg(CAST(value AS DOUBLE)) FILTER (WHERE quantity = 'temperature') AS temperature,
+  sum(value) FILTER (WHERE quantity = 'energy') AS energy,
+  sum(value) FILTER (WHERE quantity = 'water') AS water,
+  CASE WHEN bool_or(quantity = 'motion')
+       THEN count(*) FILTER (WHERE quantity = 'motion' AND value = 1) END AS detections
+FROM stored_readings WHERE daily_rule <> 'meter_delta' GROUP BY 1, 2"""
+)

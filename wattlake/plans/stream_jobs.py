@@ -14,43 +14,67 @@ from pyspark.sql import functions as F
 
 from wattlake import catalog as cat
 from wattlake.operators import balance
+from wattlake.plans.sensor_jobs import BALANCED, LATE_CHECKED, of_balance, of_rule
 from wattlake.plans.tables import SENSOR_CATALOG, SENSOR_MESSAGES, TERM_MESSAGES, table_path
 from wattlake.session import new_scratch_path, use_wall_clock_time
 from wattlake.sources import messages
 from wattlake.streaming.jobs import SensorStream, TermStream
 
 
+def _replayed(
+    spark: SparkSession, root: str, table: str, base: str, offsets: int, files_per_batch: int
+) -> DataFrame:
+    """A stream of a table's records, in offset order and in bounded batches."""
+    landed = f"{base}/landed"
+    messages.land_in_offset_order(spark, table_path(root, table), landed, offsets=offsets)
+    return messages.read_message_stream(spark, landed, files_per_batch=files_per_batch)
+
+
 def sensor_stream(
     spark: SparkSession,
     root: str,
     *,
-    files_per_batch: int | None = None,
     tables: tuple[str, ...] | None = None,
     base: str | None = None,
+    offsets: int = messages.REPLAY_OFFSETS,
+    files_per_batch: int = messages.FILES_PER_BATCH,
+    **options,
 ) -> SensorStream:
-    """Run the sensor application over the records landed under ``root``.
+    """Run the sensor application over the records under ``root``.
 
     ``base`` is the folder for output tables and checkpoint. A run with the same folder
-    goes on where the last one stopped.
+    takes the files that have landed since the last one. Without it, the whole table is
+    replayed, in files that hold up to ``offsets`` of each topic partition.
     """
     use_wall_clock_time(spark)
-    base = base or new_scratch_path(spark, "sensor-stream")
-    source = messages.read_message_stream(
-        spark, table_path(root, SENSOR_MESSAGES), files_per_batch=files_per_batch
-    )
+    if base:
+        path = table_path(root, SENSOR_MESSAGES)
+        source = messages.read_message_stream(spark, path, files_per_batch=files_per_batch)
+    else:
+        base = new_scratch_path(spark, "sensor-stream")
+        source = _replayed(spark, root, SENSOR_MESSAGES, base, offsets, files_per_batch)
     catalog = cat.read_catalog(spark, table_path(root, SENSOR_CATALOG))
-    options = {"tables": tables} if tables else {}
+    if tables:
+        options["tables"] = tables
     stream = SensorStream(source, catalog, f"{base}/tables", f"{base}/checkpoint", **options)
     stream.run()
     return stream
 
 
-def term_stream(spark: SparkSession, root: str) -> TermStream:
+def term_stream(
+    spark: SparkSession,
+    root: str,
+    *,
+    offsets: int = messages.REPLAY_OFFSETS,
+    files_per_batch: int = messages.FILES_PER_BATCH,
+    **options,
+) -> TermStream:
+    """Run the term application over all term records under ``root``."""
     use_wall_clock_time(spark)
     base = new_scratch_path(spark, "term-stream")
-    source = messages.read_message_stream(spark, table_path(root, TERM_MESSAGES))
+    source = _replayed(spark, root, TERM_MESSAGES, base, offsets, files_per_batch)
     catalog = cat.read_catalog(spark, table_path(root, SENSOR_CATALOG))
-    stream = TermStream(source, catalog, f"{base}/tables", f"{base}/checkpoint")
+    stream = TermStream(source, catalog, f"{base}/tables", f"{base}/checkpoint", **options)
     stream.run()
     return stream
 
@@ -62,12 +86,12 @@ def readings_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_late_tagging(spark: SparkSession, root: str) -> DataFrame:
     """Late flags of water readings decided on a stream."""
-    return sensor_stream(spark, root, tables=("readings",)).late_tagged()
+    return sensor_stream(spark, root, tables=("readings",), kinds=LATE_CHECKED).late_tagged()
 
 
 def stream_meter_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Meter differences decided on a stream."""
-    return sensor_stream(spark, root, tables=("meter_deltas",)).meter_deltas()
+    return sensor_stream(spark, root, tables=("meter_deltas",), kinds=of_rule(cat.RULE_METER_DELTA)).meter_deltas()
 
 
 def _closed(spark: SparkSession, root: str, with_grace: bool) -> DataFrame:
@@ -89,20 +113,20 @@ def stream_daily_with_grace(spark: SparkSession, root: str) -> DataFrame:
 def energy_balance_stream(spark: SparkSession, root: str) -> DataFrame:
     """Energy residuals per site and day from closed days, kept by a stream."""
     tables = ("quarantine", "days", "residuals", "published_terms")
-    residuals = sensor_stream(spark, root, tables=tables).residual_table()
+    residuals = sensor_stream(spark, root, tables=tables, kinds=of_balance(balance.ENERGY)).residual_table()
     return balance.one_balance(residuals, balance.ENERGY)
 
 
 def water_balance_stream(spark: SparkSession, root: str) -> DataFrame:
     """Water residuals per site and day from closed days, with late readings kept apart."""
     tables = ("quarantine", "late", "days", "residuals", "published_terms")
-    residuals = sensor_stream(spark, root, tables=tables).residual_table()
+    residuals = sensor_stream(spark, root, tables=tables, kinds=of_balance(balance.WATER)).residual_table()
     return balance.one_balance(residuals, balance.WATER)
 
 
 def publish_terms_stream(spark: SparkSession, root: str) -> DataFrame:
     """Signed terms published to their balance's topic as each sensor's day closes."""
-    stream = sensor_stream(spark, root, tables=("quarantine", "published_terms"))
+    stream = sensor_stream(spark, root, tables=("quarantine", "published_terms"), kinds=BALANCED)
     return stream.log("published_terms").select("topic", "key", "value", "sensor")
 
 

@@ -15,6 +15,7 @@ from wattlake.sources import messages
 SENSOR_MESSAGES = "sensor_messages"
 TERM_MESSAGES = "term_messages"
 POINT_WRITES = "point_writes"
+STORE_WRITES = "store_writes"
 SENSOR_CATALOG = "sensor_catalog"
 
 
@@ -93,3 +94,8 @@ def term_messages(spark: SparkSession, root: str) -> DataFrame:
 def point_writes(spark: SparkSession, root: str) -> DataFrame:
     use_wall_clock_time(spark)
     return messages.read_point_writes(spark, table_path(root, POINT_WRITES))
+
+
+def store_writes(spark: SparkSession, root: str) -> DataFrame:
+    use_wall_clock_time(spark)
+    return messages.read_point_writes(spark, table_path(root, STORE_WRITES))

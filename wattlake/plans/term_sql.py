@@ -51,7 +51,7 @@ RUNNING_RESIDUALS_SQL = _TERMS + (
     "FROM terms WHERE reason IS NULL"
 )
 
-_POINT_WRITES = r"""
+POINT_WRITE_STEPS = r"""
 WITH shaped AS (
   SELECT write_id, line,
     regexp_extract(line, '^([^,= ]+)((?:,[^,= ]+=[^,= ]+)+) value=(-?[0-9]+(?:\.[0-9]+)?(?:[eE]-?[0-9]+)?) ([0-9]+)$',
@@ -81,15 +81,15 @@ writes AS (
 )
 """
 
-PARSED_POINT_WRITES_SQL = _POINT_WRITES + "SELECT * FROM writes"
+PARSED_POINT_WRITES_SQL = POINT_WRITE_STEPS + "SELECT * FROM writes"
 
-STORE_LATEST_POINTS_SQL = _POINT_WRITES + (
+STORE_LATEST_POINTS_SQL = POINT_WRITE_STEPS + (
     "SELECT measurement, location, site, time_ms, arg_max(value, write_id) AS value,"
     " max(write_id) AS last_write_id, count(*) AS writes "
     "FROM writes WHERE reason IS NULL GROUP BY measurement, location, site, time_ms"
 )
 
-POINT_OVERWRITES_SQL = _POINT_WRITES + (
+POINT_OVERWRITES_SQL = POINT_WRITE_STEPS + (
     "SELECT measurement, location, site, time_ms, count(*) AS writes,"
     " count(DISTINCT value) AS distinct_values, arg_min(value, write_id) AS first_value,"
     " arg_max(value, write_id) AS last_value "

@@ -16,6 +16,12 @@ from pyspark.sql import types as T
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
+# Offsets of a topic partition that a table's replay gives a stream at a time, and what a
+# stream takes in one batch if the caller sets no limit.
+REPLAY_OFFSETS = 1_000_000
+FILES_PER_BATCH = 200
+OFFSETS_PER_BATCH = 50_000_000
+
 # Broker record as it lands in a table: topic, partition, offset, append time,
 # record key (the site) and payload.
 MESSAGE_SCHEMA = T.StructType(
@@ -61,21 +67,48 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def land_in_offset_order(
+    spark: SparkSession, table: str, folder: str, *, offsets: int = REPLAY_OFFSETS
+) -> None:
+    """Write a table of broker records to ``folder`` as files that a stream can take in order.
+
+    The files of a table written at once are in no order, and a stream that takes some of
+    them would see later records first. Here each topic partition's records are cut into
+    steps of ``offsets``. A step lies in one file, and later steps are written later.
+    """
+    records = spark.read.schema(MESSAGE_SCHEMA).parquet(table)
+    key = ["topic", "partition"]
+    first = records.groupBy(*key).agg(F.min("offset").alias("_first"))
+    step = F.floor((F.col("offset") - F.col("_first")) / offsets).cast("int")
+    dealt = records.join(first, key).withColumn("step", step).select(*records.columns, "step")
+    last = first.join(records.groupBy(*key).agg(F.max("offset").alias("_last")), key)
+    spread = last.agg(F.max(F.col("_last") - F.col("_first"))).first()[0] or 0
+    if spread < offsets:
+        dealt.drop("step").repartition(*key).write.parquet(folder)
+        return
+    steps = f"{folder.rstrip('/')}-steps"
+    dealt.write.partitionBy("step").parquet(steps)
+    for number in range(spread // offsets + 1):
+        # Gaps in the offsets can leave a step without a record.
+        own = spark.read.schema(dealt.schema).parquet(steps).where(F.col("step") == number)
+        own.drop("step").repartition(*key).write.mode("append").parquet(folder)
+
+
 def read_message_stream(
     spark: SparkSession,
     path: str,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream broker records landed as Parquet files under ``path``, or in that one file.
 
     Files are taken oldest first, so records of one topic partition arrive in
-    offset order when producers land them in order.
+    offset order when producers land them in order. For a table written at once, see
+    ``land_in_offset_order``.
     """
     # Folder names are no columns: records have all of theirs in the files.
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Streams take a folder as it is, but a single file only by a pattern.
     path = path.rstrip("/")
     return _arrival_as_timestamp(reader.parquet(f"{path[:-1]}[{path[-1]}]"))
@@ -87,7 +120,7 @@ def read_kafka_stream(
     topics: Sequence[str],
     *,
     starting_offsets: str = "earliest",
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int = OFFSETS_PER_BATCH,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to sensor or term topics on a Kafka cluster.
@@ -100,9 +133,8 @@ def read_kafka_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for name, value in (options or {}).items():
         reader = reader.option(name, value)
     raw = reader.load()
