@@ -24,6 +24,28 @@ SCORING_LANES = 512
 #: The step size, and the squared gradient that every weight starts with.
 RATE = 0.3
 DAMPING = 1e-3
+#: Rows of a matrix product. Larger products would start threads, though Spark has a task for every core.
+PRODUCT_ROWS = 128
+
+
+def _slices(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slices of ``PRODUCT_ROWS`` rows, and the rows left over."""
+    whole = len(rows) // PRODUCT_ROWS * PRODUCT_ROWS
+    return rows[:whole].reshape(-1, PRODUCT_ROWS, rows.shape[1]), rows[whole:]
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left @ right``, slice by slice."""
+    out = np.empty((len(left), right.shape[1]), np.float32)
+    for rows, own in zip(_slices(left), _slices(out), strict=True):
+        np.matmul(rows, right, out=own)
+    return out
+
+
+def _summed_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``, slice by slice."""
+    (a, a_rest), (b, b_rest) = _slices(left), _slices(right)
+    return np.matmul(a.transpose(0, 2, 1), b).sum(axis=0) + a_rest.T @ b_rest
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -33,12 +55,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """Probabilities, in place."""
     logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    np.exp(logits, out=logits)
+    logits *= np.reciprocal(logits.sum(axis=1, keepdims=True))
     return logits
 
 
+def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-probability of one chosen column of each row; changes ``logits``."""
+    most = logits.max(axis=1)
+    own = logits[np.arange(len(chosen)), chosen] - most
+    logits -= most[:, None]
+    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
+
+
 class Lanes:
     """Texts laid end to end in lanes of similar length, longest lane first.
 
@@ -145,10 +177,10 @@ class GatedModel:
             state = self._states(self._inputs(lanes, positions), state[: positions.shape[1]])["after"]
             at, states, state = positions[inside], state[inside], state[-1]
             targets = lanes.tokens[at]
-            own = _log_softmax(states @ to_class + class_bias)[np.arange(len(at)), self.class_of[targets]]
+            own = _log_share(_product(states, to_class) + class_bias, self.class_of[targets])
             for tokens, rows in self._by_class(targets):
-                within = _log_softmax(states[rows] @ to_token[tokens].T + token_bias[tokens])
-                own[rows] += within[np.arange(len(rows)), targets[rows] - tokens.start]
+                logits = _product(states[rows], to_token[tokens].T) + token_bias[tokens]
+                own[rows] += _log_share(logits, targets[rows] - tokens.start)
             scores[at] = own
         return scores
 
@@ -180,18 +212,18 @@ class GatedModel:
         whole = slice(None)
 
         # Outputs: the error of a softmax is its probabilities, less one for the target.
-        error = np.exp(_log_softmax(states @ to_class + class_bias))
+        error = _softmax(_product(states, to_class) + class_bias)
         error[np.arange(len(targets)), self.class_of[targets]] -= 1
         error *= scale
-        back = error @ to_class.T
-        self._step(3, whole, states.T @ error)
+        back = _product(error, to_class.T)
+        self._step(3, whole, _summed_product(states, error))
         self._step(4, whole, error.sum(axis=0))
         for tokens, rows in self._by_class(targets):
-            error = np.exp(_log_softmax(states[rows] @ to_token[tokens].T + token_bias[tokens]))
+            error = _softmax(_product(states[rows], to_token[tokens].T) + token_bias[tokens])
             error[np.arange(len(rows)), targets[rows] - tokens.start] -= 1
             error *= scale
-            back[rows] += error @ to_token[tokens]
-            self._step(5, tokens, error.T @ states[rows])
+            back[rows] += _product(error, to_token[tokens])
+            self._step(5, tokens, _summed_product(error, states[rows]))
             self._step(6, tokens, error.sum(axis=0))
 
         # Back through the window's steps.
@@ -213,8 +245,8 @@ class GatedModel:
             carried *= seen["keep"][t]
         flat, before = entered.reshape(-1, 3 * STATE), seen["before"].reshape(-1, STATE)
         reset = seen["gates"].reshape(-1, 2 * STATE)[:, :STATE]
-        self._step(1, whole, before.T @ flat[:, : 2 * STATE])
-        self._step(2, whole, (reset * before).T @ flat[:, 2 * STATE :])
+        self._step(1, whole, _summed_product(before, flat[:, : 2 * STATE]))
+        self._step(2, whole, _summed_product(reset * before, flat[:, 2 * STATE :]))
         order = np.argsort(inputs, axis=None, kind="stable")
         tokens, first = np.unique(inputs.ravel()[order], return_index=True)
         self._step(0, tokens, np.add.reduceat(flat[order], first))
