@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
+import re
+import time
+
 from wattlake.llm.queries import document_secrets
 from wattlake.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 
@@ -27,6 +32,48 @@ def test_patterns():
     assert find_secrets("") == []
 
 
+def _plain_spans(text):
+    """Fixed patterns tried at each position in turn."""
+    name = r"""(?:password|passwd|secret|token|api_?key)["']?[ ]*[:=][ ]*["']?"""
+    kinds = {
+        "assign": (re.compile(f"(?ai:{name})([A-Za-z0-9+/_.=-]+)"), 1, 12),
+        "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18),
+        "hex": (re.compile("[0-9a-f]+"), 0, 16),
+    }
+    found = []
+    for rank, (kind, (pattern, group, least)) in enumerate(kinds.items()):
+        at = 0
+        while at < len(text):
+            m = pattern.match(text, at)
+            if m and len(m[group]) >= least:
+                found.append((at, rank, f"{kind}:{at}:{m.end()}"))
+            at = m.end() if m else at + 1
+    return [span for _, _, span in sorted(found)]
+
+
+def test_every_column_matches_a_plain_scan(spark, tmp_path):
+    rng = random.Random(3)
+    parts = ["password", "TOKEN", "api_key", "apikey", "secret", "AKIA", "=", ": ", '"', "'", " ", "é", "\n", "0a1b2c3d", "Zk3vQ9xL", "ABCD1234", "-", "x"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 60))) for _ in range(300)] + [None]
+    docs = spark.createDataFrame([(i, t, f"owner{i % 5}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_secrets(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    for r in rows:
+        want = _plain_spans(texts[r.doc_id] or "")
+        assert r.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest()
+        assert [s for s in r.spans.split(",") if s and not s.startswith("random")] == want
+        counts = [sum(s.startswith(kind) for s in want) for kind in ("assign", "access", "hex")]
+        assert [r.n_assign, r.n_access, r.n_hex] == counts
+
+
+def test_time_grows_with_the_text():
+    line = f"{'0a' * 20} sha512-{OWN}{SHARED}\n"
+    start = time.process_time()
+    assert len(find_secrets(line * 40_000)) == 80_000
+    assert time.process_time() - start < 20
+
+
 def test_ownership(spark):
     rows = [(i, f"use {SHARED} here", f"owner{i}", None, None) for i in range(4)]
     rows += [(10, f"mine {OWN}", "owner1", None, None), (11, f"mine {OWN}", None, None, None)]

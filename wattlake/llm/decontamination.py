@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.staging import staged
+from wattlake.llm.staging import free_name, staged
 
 SHINGLE_WORDS = 5
 
@@ -93,8 +93,13 @@ def contained_items(
 
 
 def without_benchmark(
-    docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", **options
+    docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **options
 ) -> DataFrame:
-    """The documents that contain no benchmark item, as they are."""
-    hits = contained_items(docs, benchmark, doc_id=doc_id, **options).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(hits, F.col(doc_id).eqNullSafe(F.col("_id")), "left_anti")
+    """The documents that contain no benchmark item, as they are.
+
+    Rows are told apart by id and text, so an id may be null or repeated.
+    """
+    key = free_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.struct(F.col(doc_id), F.xxhash64(text)))
+    hits = contained_items(keyed, benchmark, doc_id=key, text=text, **options).select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(hits, key, "left_anti").select(*docs.columns)

@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.staging import staged
+from wattlake.llm.staging import free_name, staged
+from wattlake.llm.workers import text_slices
 
 #: Kind, pattern, group to measure and its least length, in the order of the report.
 KINDS = (
@@ -39,9 +40,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
         for m in pattern.finditer(text):
             if len(m[group]) >= least:
                 found.append((m.start(), rank, kind, m.end(), m[group]))
-    fixed = [(start, end) for start, _, _, end, _ in found]
+    fixed = sorted((start, end) for start, _, _, end, _ in found)
+    # Both lists are in order: the furthest end of the spans that begin before a match does.
+    n, reach = 0, 0
     for m in _LONG.finditer(text):
-        if _MIXED.match(m[0]) and not any(a < m.end() and m.start() < b for a, b in fixed):
+        while n < len(fixed) and fixed[n][0] < m.end():
+            reach = max(reach, fixed[n][1])
+            n += 1
+        if reach <= m.start() and _MIXED.match(m[0]):
             found.append((m.start(), len(KINDS), RANDOM, m.end(), m[0]))
     return [
         (kind, start, end, xxhash.xxh64_intdigest(value.encode()) - (1 << 63))
@@ -52,7 +58,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
 def _scanned(docs: DataFrame, doc_id: str, text: str, owner: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("secret", pa.int64())]))
-        for batch in batches:
+        for batch in text_slices(batches, 2):
             found = [
                 [dict(zip(("kind", "start", "end", "secret"), s, strict=True)) for s in find_secrets(t.as_py() or "")]
                 for t in batch.column(2)
@@ -121,24 +127,25 @@ def redact_secrets(
     """``docs`` with what ``scan_secrets`` reports blotted out of the text.
 
     Copied examples are marked as such. They go too, since a leaked credential may also
-    have been copied.
+    have been copied. Rows are told apart by id and text, so an id may be null or repeated.
     """
-    found = scan_secrets(docs, doc_id=doc_id, text=text, owner=owner, most_owners=most_owners)
+    key, reported = free_name(docs, "text_key"), free_name(docs, "secrets")
+    keyed = docs.withColumn(key, F.xxhash64(doc_id, text))
+    found = scan_secrets(keyed, doc_id=key, text=text, owner=owner, most_owners=most_owners)
     secrets = (
         found.where(F.size("found") > 0)
-        .select(F.col("doc_id").alias("_id"), F.explode("found").alias("s"))
-        .groupBy("_id")
-        .agg(F.collect_set(F.struct("s.secret", "s.live")).alias("_secrets"))
+        .select(F.col("doc_id").alias(key), F.explode("found").alias("s"))
+        .groupBy(key)
+        .agg(F.collect_set(F.struct("s.secret", "s.live")).alias(reported))
     )
     position, schema = docs.columns.index(text), docs.schema
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, position):
             own = [{s["secret"]: s["live"] for s in found or ()} for found in batch.column(batch.num_columns - 1).to_pylist()]
             texts = [_redacted(t, s) for t, s in zip(batch.column(position).to_pylist(), own, strict=True)]
             columns = batch.columns[:-1]
             columns[position] = pa.array(texts, columns[position].type)
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    joined = docs.join(secrets, F.col(doc_id).cast("long").eqNullSafe(F.col("_id")), "left")
-    return joined.select(*(docs[c] for c in docs.columns), "_secrets").mapInArrow(redact, schema)
+    return keyed.join(secrets, key, "left").select(*docs.columns, reported).mapInArrow(redact, schema)

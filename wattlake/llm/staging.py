@@ -37,6 +37,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
         return session.stage(df, name)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, behind as many underscores as it takes to differ from all columns."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def text_bytes(docs: DataFrame, text: str) -> int:
     """UTF-8 bytes of all texts."""
     return docs.agg(F.sum(F.octet_length(text)).alias("n")).first().n or 0
