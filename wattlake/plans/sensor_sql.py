@@ -527,3 +527,38 @@ SELECT site, date_trunc('hour', ts) AS hour,
        THEN count(*) FILTER (WHERE quantity = 'motion' AND value = 1) END AS detections
 FROM stored_readings WHERE daily_rule <> 'meter_delta' GROUP BY 1, 2"""
 )
+
+REGULAR_READINGS_SQL = _sensor_query(
+    """, slots AS (
+  SELECT t.site, t.sensor, c.cadence_minutes AS cadence,
+    date_trunc('day', t.ts) + to_minutes(CAST(
+      (hour(t.ts) * 60 + minute(t.ts)) // c.cadence_minutes * c.cadence_minutes AS INTEGER)) AS slot,
+    CAST(arg_max(t.value, (t."partition", t."offset")) AS DOUBLE) AS value
+  FROM typed t JOIN sensor_catalog c USING (kind)
+  WHERE t.value IS NOT NULL AND c.daily_rule IN ('mean', 'sum') GROUP BY 1, 2, 3, 4
+), neighbours AS (
+  SELECT *, lead(slot) OVER after AS next_slot, lead(value) OVER after AS next_value
+  FROM slots WINDOW after AS (PARTITION BY site, sensor ORDER BY slot)
+), gaps AS (
+  SELECT *, date_diff('minute', slot, next_slot) // cadence AS steps FROM neighbours
+), missing AS (
+  SELECT *, unnest(range(1, steps)) AS i FROM gaps WHERE steps BETWEEN 2 AND 5
+)
+SELECT site, sensor, slot, value, false AS filled FROM slots
+UNION ALL
+SELECT site, sensor, slot + to_minutes(CAST(i * cadence AS INTEGER)),
+  value + (next_value - value) * i / steps, true FROM missing"""
+)
+
+COOLING_RESPONSE_SQL = _sensor_query(
+    _STORED_READINGS
+    + """, hours AS (
+  SELECT site, avg(CAST(value AS DOUBLE)) FILTER (WHERE kind = 'TH') AS x,
+    CAST(sum(value) FILTER (WHERE kind = 'HVAC') AS DOUBLE) AS y
+  FROM stored_readings GROUP BY site, date_trunc('hour', ts)
+)
+SELECT site, count(*) AS hours, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+  CASE WHEN min(y) < max(y) THEN regr_r2(y, x) END AS r2
+FROM hours WHERE x IS NOT NULL AND y IS NOT NULL
+GROUP BY site HAVING count(*) >= 24 AND round(max(x) - min(x), 9) >= 1"""
+)

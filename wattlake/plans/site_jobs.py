@@ -14,7 +14,7 @@ from wattlake.plans.tables import SensorInputs, store_writes
 POINT = ["measurement", "site", "time_ms"]
 
 
-def _stored_readings(inputs: SensorInputs, kinds: str, columns: list[str]) -> DataFrame:
+def stored_readings(inputs: SensorInputs, kinds: str, columns: list[str]) -> DataFrame:
     """One value per site, sensor and time, as a store keeps them: the one that arrived last."""
     catalog = inputs.catalog().where(kinds)
     readings = cat.with_kind(inputs.readings().where("value is not null"), catalog, columns)
@@ -59,7 +59,7 @@ def restated_balances(spark: SparkSession, root: str) -> DataFrame:
     between its last readings of a day and of the latest earlier day that has any.
     """
     inputs = SensorInputs(spark, root, kinds=BALANCED)
-    readings = _stored_readings(inputs, BALANCED, ["balance", "sign"]).withColumn("day", F.to_date("ts"))
+    readings = stored_readings(inputs, BALANCED, ["balance", "sign"]).withColumn("day", F.to_date("ts"))
     sensor_day = ["site", "balance", "day", "sensor"]
     subs = readings.where("sign < 0").groupBy(*sensor_day).agg((-F.sum("value")).alias("amount"))
     # One row per meter and day, so a meter's window stays small.
@@ -99,7 +99,7 @@ def site_hourly_overview(spark: SparkSession, root: str) -> DataFrame:
     A column is null when no sensor of its kind reported in the hour.
     """
     inputs = SensorInputs(spark, root, staged=False)
-    readings = _stored_readings(inputs, f"daily_rule != '{cat.RULE_METER_DELTA}'", ["quantity"])
+    readings = stored_readings(inputs, f"daily_rule != '{cat.RULE_METER_DELTA}'", ["quantity"])
 
     def of(quantity: str) -> F.Column:
         return F.when(F.col("quantity") == quantity, F.col("value"))
