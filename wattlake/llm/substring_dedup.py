@@ -4,7 +4,8 @@ The passages are maximal exact repeats of ``window`` words or more. Reference bl
 are half as long and do not overlap, so each such repeat holds one whole block of the
 other document, at some offset. Every rolling window of block length is looked up in
 the index of blocks; around a hit, the full windows are compared, and neighbouring
-windows that match extend the hit to the whole repeat.
+windows that match extend the hit to the whole repeat. Windows are compared by 64-bit
+hashes: equal hashes count as equal words, and the words are not compared.
 """
 
 from __future__ import annotations
