@@ -15,6 +15,7 @@ from tests.compare import assert_same_frames
 from wattlake.functions.lineproto import LINE_SHAPE
 from wattlake.functions.parsing import jvm_double
 from wattlake.plans import sensor_jobs, stream_jobs
+from wattlake.sources import messages
 from wattlake.streaming.tables import batches_of
 
 
@@ -72,6 +73,20 @@ def test_scheduled_runs_take_only_new_files(spark, sf_small, tmp_path):
     assert len(list((tmp_path / "job/tables/days").glob("batch_id=*"))) == 2
 
 
+def test_gaps_in_the_offsets_make_no_more_files(spark, tmp_path):
+    """Four times three made-up records, far apart, are two steps of six."""
+    table, names = tmp_path / "sensor_messages.parquet", _records(0, 0).column_names
+    parts = [_records(0, 3 * i) for i in range(4)]
+    for i, part in enumerate(parts):
+        apart = pa.array(range(600 * i, 600 * i + 3), pa.int64())
+        parts[i] = part.set_column(names.index("offset"), "offset", apart)
+    pq.write_table(pa.concat_tables(reversed(parts)), table)
+    messages.land_in_offset_order(spark, str(table), str(tmp_path / "landed"), offsets=6)
+    files = sorted((tmp_path / "landed").glob("*.parquet"), key=lambda f: f.stat().st_mtime_ns)
+    landed = [sorted(pq.read_table(f)["offset"].to_pylist()) for f in files]
+    assert landed == [[0, 1, 2, 600, 601, 602], [1200, 1201, 1202, 1800, 1801, 1802]]
+
+
 def test_numbers_and_lines_that_are_almost_right(spark):
     rows = spark.createDataFrame([("--5",), ("---5",), ("-5",)], "x string").select(jvm_double(F.col("x")))
     assert [r[0] for r in rows.collect()] == [5.0, None, -5.0]

@@ -44,7 +44,7 @@ def sensor_stream(
 
     ``base`` is the folder for output tables and checkpoint. A run with the same folder
     takes the files that have landed since the last one. Without it, the whole table is
-    replayed, in files that hold up to ``offsets`` of each topic partition.
+    replayed, in files that hold about ``offsets`` records of each topic partition.
     """
     use_wall_clock_time(spark)
     if base:
