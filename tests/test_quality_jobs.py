@@ -6,6 +6,7 @@ The records below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -68,6 +69,12 @@ def test_payloads_sent_again_and_rows_landed_again(spark, folder):
     assert rows_of(quality_jobs.replayed_records(spark, folder)) == [("W1", 0, 1, "s1", "2024-01-10 10:00|0.5", 2)]
 
 
+def test_each_payload_is_shuffled_once_for_its_retries(spark, folder):
+    report = quality_jobs.sensor_data_quality_daily(spark, folder)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(topic#\d+, partition#\d+, ", plan)) == 1
+
+
 def test_outages(spark, folder):
     assert rows_of(quality_jobs.reading_gaps(spark, folder)) == expected(
         ("s1", "W1", jan(5, 11, 15), jan(10, 10), 474),

@@ -9,7 +9,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake import catalog as cat
@@ -18,6 +18,9 @@ from wattlake.operators.scans import PREVIOUS, Scan, blocked_scan, join_null_saf
 
 QUALITY_KEY = ["site", "sensor", "arrival_day"]
 
+# Characters of a SHA-256 digest in hexadecimal.
+DIGEST_LENGTH = 64
+
 
 def replayed_records(messages: DataFrame) -> DataFrame:
     """Records that occur in more than one row, with their number of rows.
@@ -85,40 +88,47 @@ def record_digests(messages: DataFrame) -> DataFrame:
     )
 
 
-def retries_by_arrival_day(digests: DataFrame) -> DataFrame:
-    """Per site, sensor and arrival day: records repeating an earlier payload.
+def short_payload() -> Column:
+    """The payload, or its SHA-256 digest if it is at least as long as one.
 
-    Within a (topic, partition, key, payload) group every record but the one
-    with the smallest offset is a retry. Counted per arrival day first, so a
-    group with millions of copies is pre-aggregated before any join.
+    Two payloads are equal exactly if these are, and a shuffle never carries payloads that
+    are kilobytes long.
     """
-    group = ["topic", "partition", "key", "digest"]
-    per_day = digests.groupBy(*group, "arrival_day").agg(
-        F.count(F.lit(1)).alias("n"), F.min("offset").alias("first_offset")
+    payload = F.col("value")
+    return F.when(F.length(payload) < DIGEST_LENGTH, payload).otherwise(F.sha2(payload, 256))
+
+
+def new_payloads(messages: DataFrame) -> DataFrame:
+    """Per site, sensor and arrival day: records whose payload had not been sent before.
+
+    Within a (topic, partition, key, payload) group that is the record with the smallest
+    offset; every other one is a retry. Replays have the same offset, so they change nothing.
+    """
+    arrival_day = F.to_date("timestamp")
+    firsts = messages.groupBy("topic", "partition", "key", short_payload().alias("payload")).agg(
+        F.min_by(arrival_day, "offset").alias("arrival_day")
+    )
+    return firsts.groupBy(F.col("key").alias("site"), F.col("topic").alias("sensor"), "arrival_day").agg(
+        F.count(F.lit(1)).alias("new_payloads")
     )
-    first_day = per_day.groupBy(*group).agg(F.min_by("arrival_day", "first_offset").alias("first_day"))
-    joined = join_null_safe(per_day, first_day, group, "inner")
-    retries = F.col("n") - F.when(F.col("arrival_day") == F.col("first_day"), 1).otherwise(0)
-    return joined.groupBy(
-        F.col("key").alias("site"), F.col("topic").alias("sensor"), "arrival_day"
-    ).agg(F.sum(retries).alias("retries"))
 
 
-def record_counts(digests: DataFrame) -> DataFrame:
-    """Records and replays (rows beyond the first of a record) per group."""
-    return digests.groupBy(
-        F.col("key").alias("site"), F.col("topic").alias("sensor"), "arrival_day"
-    ).agg(F.count(F.lit(1)).alias("records"), F.sum(F.col("copies") - 1).alias("replays"))
+def row_counts(messages: DataFrame) -> DataFrame:
+    """Table rows per group, replays included."""
+    return messages.groupBy(
+        F.col("key").alias("site"), F.col("topic").alias("sensor"), F.to_date("timestamp").alias("arrival_day")
+    ).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def verdict_counts(verdicts: DataFrame) -> DataFrame:
-    """Readings, null values and rejects per group, from one row per record."""
+    """Records, readings, null values and rejects per group, from one row per record."""
     reading = F.col("reason").isNull() | (F.col("reason") == BAD_VALUE)
     return verdicts.groupBy(
         F.col("key").alias("site"),
         F.col("topic").alias("sensor"),
         F.to_date("timestamp").alias("arrival_day"),
     ).agg(
+        F.count(F.lit(1)).alias("records"),
         F.count_if(reading).alias("readings"),
         F.count_if(reading & F.col("reading").isNull()).alias("null_values"),
         F.count_if(~reading).alias("rejected"),
@@ -140,16 +150,15 @@ def data_quality_daily(messages: DataFrame, verdicts: DataFrame, sequenced: Data
 
     Four aggregations over narrow inputs, joined only after aggregating.
     """
-    digests = record_digests(messages)
-    joined = join_null_safe(record_counts(digests), retries_by_arrival_day(digests), QUALITY_KEY, "left")
-    joined = join_null_safe(joined, verdict_counts(verdicts), QUALITY_KEY, "left")
+    joined = join_null_safe(row_counts(messages), verdict_counts(verdicts), QUALITY_KEY, "left")
+    joined = join_null_safe(joined, new_payloads(messages), QUALITY_KEY, "left")
     joined = join_null_safe(joined, reading_outcomes(sequenced), QUALITY_KEY, "left")
     zero = F.lit(0).cast("long")
     return joined.select(
         *QUALITY_KEY,
-        F.col("records").cast("long").alias("records"),
-        F.col("replays").cast("long").alias("replays"),
-        F.coalesce(F.col("retries").cast("long"), zero).alias("retries"),
+        "records",
+        (F.col("rows") - F.col("records")).alias("replays"),
+        (F.col("records") - F.coalesce(F.col("new_payloads"), zero)).alias("retries"),
         F.coalesce(F.col("readings").cast("long"), zero).alias("readings"),
         F.coalesce(F.col("null_values").cast("long"), zero).alias("null_values"),
         F.coalesce(F.col("rejected").cast("long"), zero).alias("rejected"),
