@@ -11,6 +11,7 @@ import re
 import pytest
 
 from tests.tables import records, tables_folder
+from wattlake.operators import quality
 from wattlake.plans import quality_jobs, sensor_jobs
 
 
@@ -69,6 +70,16 @@ def test_payloads_sent_again_and_rows_landed_again(spark, folder):
     assert rows_of(quality_jobs.replayed_records(spark, folder)) == [("W1", 0, 1, "s1", "2024-01-10 10:00|0.5", 2)]
 
 
+def test_payloads_of_any_length_sent_again(spark):
+    """Made-up payloads around the length from which only a digest is compared."""
+    texts = ["x" * n for n in (0, 63, 64, 65, 5000)] + [None]
+    twice = [("W1", 0, i, jan(10, 10), "s1", text) for i, text in enumerate(texts * 2)]
+    found = quality_jobs.duplicate_deliveries(spark, tables_folder(twice))
+    assert rows_of(found) == expected(*(("W1", 0, "s1", text, 2, i, i + 6) for i, text in enumerate(texts)))
+    payloads = spark.createDataFrame([("x" * 63,), ("x" * 5000,)], "value string")
+    assert [len(row.p) for row in payloads.select(quality.short_payload().alias("p")).collect()] == [63, 64]
+
+
 def test_each_payload_is_shuffled_once_for_its_retries(spark, folder):
     report = quality_jobs.sensor_data_quality_daily(spark, folder)
     plan = report._jdf.queryExecution().executedPlan().toString()

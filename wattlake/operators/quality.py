@@ -44,12 +44,13 @@ def replayed_records(messages: DataFrame) -> DataFrame:
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Payloads sent more than once under different offsets of one partition.
 
-    Groups are found on payload digests over one row per record; the payload
-    text is fetched only for the first record of each duplicated group.
+    Groups are found over one row per record, with long payloads as digests. Their text is
+    fetched only for the first record of each duplicated group.
     """
-    digests = record_digests(messages)
+    group = ["topic", "partition", "key", "payload"]
+    records = messages.select("topic", "partition", "offset", "key", short_payload().alias("payload")).distinct()
     groups = (
-        digests.groupBy("topic", "partition", "key", "digest")
+        records.groupBy(*group)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("offset").alias("first_offset"),
@@ -57,34 +58,17 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
-    texts = messages.select("topic", "partition", F.col("offset").alias("first_offset"), "value")
-    firsts = groups.select("topic", "partition", "first_offset")
-    payloads = texts.join(firsts, ["topic", "partition", "first_offset"], "left_semi").dropDuplicates(
-        ["topic", "partition", "first_offset"]
-    )
-    return groups.join(payloads, ["topic", "partition", "first_offset"], "inner").select(
-        "topic", "partition", "key", "value", "copies", "first_offset", "last_offset"
-    )
-
-
-def record_digests(messages: DataFrame) -> DataFrame:
-    """One narrow row per record: payload replaced by its SHA-256 digest.
-
-    Equal payloads have equal digests, so retries can be found without
-    shuffling payloads (which may be kilobytes long); ``copies`` counts the
-    rows of each record.
-    """
-    return (
-        messages.select(
-            "topic",
-            "partition",
-            "offset",
-            F.to_date("timestamp").alias("arrival_day"),
-            "key",
-            F.sha2(F.col("value"), 256).alias("digest"),
-        )
-        .groupBy("topic", "partition", "offset", "arrival_day", "key", "digest")
-        .agg(F.count(F.lit(1)).alias("copies"))
+    first = ["topic", "partition", "first_offset"]
+    long = messages.where(F.length("value") >= DIGEST_LENGTH)
+    texts = long.select("topic", "partition", F.col("offset").alias("first_offset"), "value").dropDuplicates(first)
+    return groups.join(texts, first, "left").select(
+        "topic",
+        "partition",
+        "key",
+        F.coalesce("value", "payload").alias("value"),
+        "copies",
+        "first_offset",
+        "last_offset",
     )
 
 
