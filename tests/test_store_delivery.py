@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from wattlake.functions import lineproto
+from wattlake.operators import points
 from wattlake.plans import point_jobs
 
 
@@ -40,3 +41,33 @@ def test_every_line_is_delivered_once(spark, sf_small):
     assert len(delivered) == point_jobs.all_series_points(spark, sf_small).where(
         F.col("location").isin(lineproto.RAW, lineproto.AGGREGATED)
     ).count()
+
+
+def test_lines_are_split_as_a_store_reads_them(spark):
+    """Made-up lines; the pattern is matched once, however many columns come from it."""
+    good = {
+        "W1,location=raw,site=b-1 value=1.5 7": ("W1", "raw", "b-1", 7, 1.5),
+        "W1,site=b-1,location=raw value=-2E-1 7": ("W1", "raw", "b-1", 7, -0.2),
+        "W1,location=raw value=3 7": ("W1", "raw", None, 7, 3.0),
+    }
+    broken = [
+        "W1,site=b-1 value=1 7",
+        "W1,location=raw,location=raw value=1 7",
+        "W1,location=raw,site=a,site=b value=1 7",
+        "W1,location=raw,room=a value=1 7",
+        "W1,location=raw value=1e999 7",
+        "W1,location=raw value=1 99999999999999999999",
+        "W1,location=raw value=1",
+        "W1 value=1 7",
+        "",
+    ]
+    writes = spark.createDataFrame(list(enumerate([*good, *broken])), "write_id long, line string")
+    parsed = points.parse_point_writes(writes)
+    rows = [tuple(row) for row in parsed.orderBy("write_id").collect()]
+    fields = [*good.values(), *[(None,) * 5] * len(broken)]
+    reasons = [None] * len(good) + ["broken"] * len(broken)
+    order = ["measurement", "location", "site", "time_ms", "value"]
+    assert parsed.columns == ["write_id", *order, "reason"]
+    assert rows == [(i, *own, reason) for i, (own, reason) in enumerate(zip(fields, reasons, strict=True))]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") + plan.count("regexp_extract") == 1

@@ -6,7 +6,7 @@ store audits run inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.parsing import plain_decimal_text
@@ -14,10 +14,11 @@ from wattlake.functions.parsing import plain_decimal_text
 RAW = "raw"
 AGGREGATED = "aggregated"
 
-# measurement, tag list, number, epoch milliseconds.
-LINE_SHAPE = r"^([^,= ]+)((?:,[^,= ]+=[^,= ]+)+) value=(-?[0-9]+(?:\.[0-9]+)?(?:[eE]-?[0-9]+)?) ([0-9]+)\z"
-# Tags a line may carry: location (required) and site (optional), any order.
-TAG_LIST_SHAPE = r"^(,(location|site)=[^,= ]+){1,2}\z"
+# Measurement, the tags location (required) and site (optional) in any order, number, epoch milliseconds.
+LINE_SHAPE = (
+    r"^[^,= ]+(?:,location=[^,= ]+(?:,site=[^,= ]+)?|,site=[^,= ]+,location=[^,= ]+)"
+    r" value=-?[0-9]+(?:\.[0-9]+)?(?:[eE]-?[0-9]+)? [0-9]+\z"
+)
 
 
 def point_line(measurement: Column, location: Column, site: Column, value: Column, time_ms: Column) -> Column:
@@ -35,37 +36,35 @@ def point_line(measurement: Column, location: Column, site: Column, value: Colum
     )
 
 
-def _occurrences(text: Column, needle: str) -> Column:
-    return (F.length(text) - F.length(F.replace(text, F.lit(needle), F.lit("")))) / len(needle)
+def _tag(line: Column, name: str) -> Column:
+    """A tag's value in a well-formed line, or null if the line lacks the tag."""
+    start = f",{name}="
+    value = F.substring_index(F.substring_index(F.substring_index(line, " ", 1), start, -1), ",", 1)
+    return F.when(F.contains(line, F.lit(start)), value)
 
 
-def split_line(line: Column) -> dict[str, Column]:
-    """Measurement, location, site, time and value of a line, or nulls if broken.
+def split_lines(writes: DataFrame, line: str = "line") -> DataFrame:
+    """``writes`` with each line's measurement, location, site, time and value in its place.
 
-    ``ok`` is true for a well-formed line; ``site`` is null when the tag is absent.
+    They are null for a broken line; ``site`` is also null when the tag is absent. The
+    pattern is matched once per line. A line that fits it is then cut at its separators.
     """
-    measurement = F.regexp_extract(line, LINE_SHAPE, 1)
-    tags = F.regexp_extract(line, LINE_SHAPE, 2)
-    number = F.regexp_extract(line, LINE_SHAPE, 3)
-    millis = F.regexp_extract(line, LINE_SHAPE, 4)
-    value = number.try_cast("double")
-    time_ms = millis.try_cast("long")
-    ok = (
-        line.rlike(LINE_SHAPE)
-        & tags.rlike(TAG_LIST_SHAPE)
-        & (_occurrences(tags, ",location=") == 1)
-        & (_occurrences(tags, ",site=") <= 1)
-        & value.isNotNull()
-        & ~F.isnan(value)
-        & (F.abs(value) != F.lit(float("inf")))
-        & time_ms.isNotNull()
+    others = [c for c in writes.columns if c != line]
+    own = F.col("_line")
+    matched = writes.select(*others, F.when(F.col(line).rlike(LINE_SHAPE), F.col(line)).alias("_line"))
+    number = F.substring_index(F.substring_index(own, " value=", -1), " ", 1).try_cast("double")
+    numbered = matched.select(
+        *others,
+        "_line",
+        F.when(F.abs(number) != F.lit(float("inf")), number).alias("value"),
+        F.substring_index(own, " ", -1).try_cast("long").alias("time_ms"),
+    )
+    good = F.col("value").isNotNull() & F.col("time_ms").isNotNull()
+    return numbered.select(
+        *others,
+        F.when(good, F.substring_index(own, ",", 1)).alias("measurement"),
+        F.when(good, _tag(own, "location")).alias("location"),
+        F.when(good, _tag(own, "site")).alias("site"),
+        F.when(good, F.col("time_ms")).alias("time_ms"),
+        F.when(good, F.col("value")).alias("value"),
     )
-    site = F.regexp_extract(tags, r",site=([^,= ]+)", 1)
-    return {
-        "ok": ok,
-        "measurement": F.when(ok, measurement),
-        "location": F.when(ok, F.regexp_extract(tags, r",location=([^,= ]+)", 1)),
-        "site": F.when(ok & (site != ""), site),
-        "time_ms": F.when(ok, time_ms),
-        "value": F.when(ok, value),
-    }

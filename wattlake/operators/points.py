@@ -95,15 +95,9 @@ def lines(points: DataFrame) -> DataFrame:
 
 
 def parse_point_writes(writes: DataFrame) -> DataFrame:
-    parts = lineproto.split_line(F.col("line"))
-    return writes.select(
-        "write_id",
-        parts["measurement"].alias("measurement"),
-        parts["location"].alias("location"),
-        parts["site"].alias("site"),
-        parts["time_ms"].alias("time_ms"),
-        parts["value"].alias("value"),
-        F.when(~parts["ok"], F.lit("broken")).alias("reason"),
+    """Each write's point and value, or the ``reason`` why its line has none."""
+    return lineproto.split_lines(writes.select("write_id", "line")).withColumn(
+        "reason", F.when(F.col("measurement").isNull(), F.lit("broken"))
     )
 
 

@@ -10,6 +10,7 @@ from wattlake.functions import lineproto
 from wattlake.operators import balance, daily, points
 from wattlake.plans.sensor_jobs import BALANCED, signed_terms_of, water_balance
 from wattlake.plans.tables import SensorInputs, store_writes
+from wattlake.session import stage
 
 POINT = ["measurement", "site", "time_ms"]
 
@@ -31,7 +32,8 @@ def store_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     raw = points.parse_point_writes(store_writes(spark, root)).where(
         F.col("reason").isNull() & (F.col("location") == lineproto.RAW)
     )
-    stored = raw.groupBy(*POINT).agg(F.max_by("value", "write_id").alias("stored"))
+    # Written once, so that the lines are parsed once for the points and the list of sites.
+    stored = stage(raw.groupBy(*POINT).agg(F.max_by("value", "write_id").alias("stored")), "stored-points")
     inputs = SensorInputs(spark, root, staged=False)
     readings = cat.with_kind(inputs.readings().where("value is not null"), inputs.catalog(), ["measurement_prefix"])
     named = readings.select(
@@ -41,7 +43,7 @@ def store_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         "partition",
         "offset",
         F.col("value").cast("double").alias("value"),
-    ).join(raw.select("site").distinct(), "site", "left_semi")
+    ).join(stored.select("site").distinct(), "site", "left_semi")
     expected = daily.last_arrival(named, POINT, "value", "expected")
     status = (
         F.when(F.col("stored").isNull(), "missing")
