@@ -18,6 +18,7 @@ from wattlake.llm.pieces import (
     pre_tokens,
     segmentations,
 )
+from wattlake.llm.queries import encoded_documents
 from wattlake.llm.token_counts import count_tokens, token_counts
 
 
@@ -109,6 +110,15 @@ def test_tables(documents, odd_documents, no_documents):
     assert count_tokens(no_documents, default_model()).collect() == []
 
 
+def test_documents_come_in_their_eight_best_segmentations(spark, tmp_path, vocabulary):
+    text = "the old house stands by the river"
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = encoded_documents(spark, str(tmp_path)).collect()
+    found = {tuple(row.ids), *map(tuple, row.other_ids)}
+    assert len(found) == len(row.scores) == 8 and row.scores == sorted(row.scores, reverse=True)
+    assert all(decode(own, vocabulary) == text for own in found)
+
+
 @pytest.mark.parametrize("text", ["▁", " ▁ x▁▁y ", "▁\n", "\0 a\tb\r\n", "  ", "😀" * 50, "x" * 5000])
 def test_odd_texts_come_back(vocabulary, text):
     [(ids, scores, others)] = Encoder(vocabulary, 2).encode([text])

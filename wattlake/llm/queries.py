@@ -19,6 +19,10 @@ from wattlake.llm import (
 )
 
 
+# Segmentations of each document that are kept, the best one included.
+SEGMENTATIONS = 8
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
@@ -87,8 +91,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document as piece ids, in its two best segmentations with their scores."""
-    encoded = pieces.encode_texts(_table(spark, root, "documents"), pieces.default_model())
+    """Every document as piece ids, in its best segmentations with their scores.
+
+    Training with sampled segmentations draws from them.
+    """
+    encoded = pieces.encode_texts(_table(spark, root, "documents"), pieces.default_model(), n_best=SEGMENTATIONS)
     return encoded.select("doc_id", "ids", "other_ids", "scores", "exact")
 
 
