@@ -10,13 +10,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.compare import assert_same_frames
 from wattlake.functions.lineproto import LINE_SHAPE
 from wattlake.functions.parsing import jvm_double
+from wattlake.operators import carried
 from wattlake.plans import sensor_jobs, stream_jobs
 from wattlake.sources import messages
-from wattlake.streaming.tables import batches_of
+from wattlake.streaming.tables import StagedBatch, StateTable, batches_of
 
 
 def _records(partition: int, first: int) -> pa.Table:
@@ -87,6 +89,23 @@ def test_gaps_in_the_offsets_make_no_more_files(spark, tmp_path):
     assert landed == [[0, 1, 2, 600, 601, 602], [1200, 1201, 1202, 1800, 1801, 1802]]
 
 
+def test_a_first_batch_moves_no_records_to_find_replays(spark, tmp_path):
+    finished = StateTable(spark, str(tmp_path / "finished"), T.StructType.fromDDL(carried.FINISHED)).before(0)
+    records = spark.createDataFrame([("HVAC1", 0, 5)], "topic string, partition int, offset long")
+    new = carried.drop_replays(records, finished)
+    assert [tuple(r) for r in new.collect()] == [("HVAC1", 0, 5)]
+    assert "Exchange" not in new._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_batch_reads_staged_rows_in_few_tasks_and_removes_them(spark, tmp_path):
+    staged = StagedBatch(spark, str(tmp_path), 3)
+    rows = staged.stage(spark.range(100).groupBy("id").count(), "counts")
+    assert rows.count() == 100
+    assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    staged.clear()
+    assert list((tmp_path / "counts").glob("batch_id=*")) == []
+
+
 def test_numbers_and_lines_that_are_almost_right(spark):
     rows = spark.createDataFrame([("--5",), ("---5",), ("-5",)], "x string").select(jvm_double(F.col("x")))
     assert [r[0] for r in rows.collect()] == [5.0, None, -5.0]

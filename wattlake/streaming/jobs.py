@@ -46,6 +46,7 @@ from wattlake.streaming.tables import (
     SNAPSHOT_BATCHES,
     TURN,
     KeyedTable,
+    StagedBatch,
     StateTable,
     batch_folder,
     read_log,
@@ -229,14 +230,16 @@ class SensorStream:
         """One micro-batch: new records to all tables, then the state for the next one."""
         finished = self._finished.before(batch_id)
         new = carried.drop_replays(records, finished)
-        verdicts = rd.verdicts_of(rd.parse_records(new)).distinct().persist()
         catalog = self.catalog if self.kinds is None else self.catalog.where(self.kinds)
-        readings = rd.readings_of(verdicts)
         before = self._sensors.before(batch_id)
-        sequenced = carried.sequence_batch(readings, before, catalog, self.block_offsets).persist()
-        deltas = daily.meter_deltas(sequenced, self.initial_meter).where(carried.is_new()).persist()
-        cached = [verdicts, sequenced, deltas]
+        staged = StagedBatch(self._spark, f"{self.output}/_staged", batch_id)
         try:
+            verdicts = staged.stage(rd.verdicts_of(rd.parse_records(new)).distinct(), "verdicts")
+            readings = rd.readings_of(verdicts)
+            sequenced = carried.sequence_batch(readings, before, catalog, self.block_offsets)
+            sequenced = staged.stage(sequenced, "sequenced")
+            deltas = daily.meter_deltas(sequenced, self.initial_meter).where(carried.is_new())
+            deltas = staged.stage(deltas, "deltas")
             self._write(QUARANTINE, rd.malformed_of(verdicts), batch_id)
             self._write_readings(readings, sequenced, batch_id)
             self._write(METER_DELTAS, deltas, batch_id)
@@ -246,14 +249,12 @@ class SensorStream:
             # Read back, so that closing days and the next batch see one and the same state.
             state = self._sensors.before(batch_id + 1)
             added = carried.day_totals(sequenced, deltas, batch_id)
-            days = carried.merge_days(self._open_days.before(batch_id), added, state).persist()
-            cached.append(days)
+            days = staged.stage(carried.merge_days(self._open_days.before(batch_id), added, state), "days")
             self._open_days.write(days.where(~F.col("closed")), batch_id)
             self._write_days(days.where(F.col("closed") | (F.col("turn") == batch_id)), batch_id)
             self._finished.write(carried.finished_offsets(verdicts, finished), batch_id)
         finally:
-            for df in cached:
-                df.unpersist()
+            staged.clear()
 
     def _write_readings(self, readings: DataFrame, sequenced: DataFrame, batch_id: int) -> None:
         decided = sequenced.where(carried.is_new())
@@ -432,9 +433,10 @@ class TermStream:
 
     def _process(self, records: DataFrame, batch_id: int) -> None:
         finished = self._finished.before(batch_id)
-        new = distinct_records(carried.drop_replays(records, finished)).persist()
-        parsed = tm.parse_terms(new, self.catalog).persist()
+        staged = StagedBatch(self.source.sparkSession, f"{self.output}/_staged", batch_id)
         try:
+            new = staged.stage(distinct_records(carried.drop_replays(records, finished)), "records")
+            parsed = staged.stage(tm.parse_terms(new, self.catalog), "parsed")
             write_batch(tm.good_terms(parsed), f"{self.output}/terms", batch_id)
             write_batch(parsed.where(F.col("reason").isNotNull()), f"{self.output}/term_quarantine", batch_id)
             changes = tm.term_residuals(parsed).withColumnRenamed("residual", "change")
@@ -442,8 +444,7 @@ class TermStream:
             write_batch(self._updates(parsed, batch_id), f"{self.output}/term_updates", batch_id)
             self._finished.write(carried.finished_offsets(new, finished), batch_id)
         finally:
-            parsed.unpersist()
-            new.unpersist()
+            staged.clear()
 
     def _updates(self, parsed: DataFrame, batch_id: int) -> DataFrame:
         """The residual after each term of the batch, in arrival order.

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Batches after which a table's changes are folded into a snapshot.
@@ -24,6 +25,12 @@ def _path(spark: SparkSession, name: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def _no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that Spark knows to be empty, so that a join with it moves no rows."""
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    return spark.range(0).where(F.lit(False)).select(*columns)
+
+
 def batch_folder(table: str, batch_id: int) -> str:
     return f"{table}/batch_id={batch_id}"
 
@@ -49,6 +56,32 @@ def read_log(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(full).parquet(table)
 
 
+@dataclass
+class StagedBatch:
+    """Results that several steps of one batch read, as tables for as long as the batch runs.
+
+    Unlike cached rows, they take as few tasks to read as their size needs, and a lost
+    executor does not cost their computation.
+    """
+
+    spark: SparkSession
+    folder: str
+    batch_id: int
+    _written: list[str] = field(default_factory=list, repr=False)
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        table = f"{self.folder}/{name}"
+        self._written.append(batch_folder(table, self.batch_id))
+        write_batch(df, table, self.batch_id)
+        return self.spark.read.schema(df.schema).parquet(self._written[-1])
+
+    def clear(self) -> None:
+        """Remove what this batch has staged."""
+        while self._written:
+            files, path = _path(self.spark, self._written.pop())
+            files.delete(path, True)
+
+
 @dataclass
 class StateTable:
     """What a stream must remember between batches, as one small table per batch.
@@ -65,7 +98,7 @@ class StateTable:
     def before(self, batch_id: int) -> DataFrame:
         earlier = [b for b in batches_of(self.spark, self.table) if b < batch_id]
         if not earlier:
-            return self.spark.createDataFrame([], self.schema)
+            return _no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(batch_folder(self.table, earlier[-1]))
 
     def write(self, state: DataFrame, batch_id: int) -> None:
@@ -117,6 +150,6 @@ class KeyedTable:
         """One row per key, by the batches ``before`` a given one or by all."""
         folders = self.folders(before)
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            return _no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*folders)
         return self.fold(rows if where is None else rows.where(where)).select(*self.schema.names)
