@@ -89,6 +89,17 @@ def test_gaps_in_the_offsets_make_no_more_files(spark, tmp_path):
     assert landed == [[0, 1, 2, 600, 601, 602], [1200, 1201, 1202, 1800, 1801, 1802]]
 
 
+def test_a_table_that_fits_one_batch_is_streamed_as_it_is(spark, sf_small, tmp_path):
+    shutil.copy(os.path.join(sf_small, "sensor_catalog.parquet"), tmp_path)
+    pq.write_table(pa.concat_tables([_records(1, 0), _records(0, 12)]), tmp_path / "sensor_messages.parquet")
+    landed = []
+    for limits in ({}, {"offsets": 2, "files_per_batch": 1}):
+        stream = stream_jobs.sensor_stream(spark, str(tmp_path), tables=("readings",), **limits)
+        assert stream.readings_table().count() == 6
+        landed.append(os.path.exists(os.path.join(os.path.dirname(stream.output), "landed")))
+    assert landed == [False, True]
+
+
 def test_a_first_batch_moves_no_records_to_find_replays(spark, tmp_path):
     finished = StateTable(spark, str(tmp_path / "finished"), T.StructType.fromDDL(carried.FINISHED)).before(0)
     records = spark.createDataFrame([("HVAC1", 0, 5)], "topic string, partition int, offset long")

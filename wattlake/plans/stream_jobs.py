@@ -25,9 +25,12 @@ def _replayed(
     spark: SparkSession, root: str, table: str, base: str, offsets: int, files_per_batch: int
 ) -> DataFrame:
     """A stream of a table's records, in offset order and in bounded batches."""
-    landed = f"{base}/landed"
-    messages.land_in_offset_order(spark, table_path(root, table), landed, offsets=offsets)
-    return messages.read_message_stream(spark, landed, files_per_batch=files_per_batch)
+    path = table_path(root, table)
+    if not messages.fits_one_batch(spark, path, offsets=offsets, files_per_batch=files_per_batch):
+        landed = f"{base}/landed"
+        messages.land_in_offset_order(spark, path, landed, offsets=offsets)
+        path = landed
+    return messages.read_message_stream(spark, path, files_per_batch=files_per_batch)
 
 
 def sensor_stream(
@@ -44,7 +47,8 @@ def sensor_stream(
 
     ``base`` is the folder for output tables and checkpoint. A run with the same folder
     takes the files that have landed since the last one. Without it, the whole table is
-    replayed, in files that hold about ``offsets`` records of each topic partition.
+    replayed: as it is if it fits one batch, or else in files that hold about ``offsets``
+    records of each topic partition.
     """
     use_wall_clock_time(spark)
     if base:
