@@ -7,7 +7,9 @@ import io
 
 import pytest
 
+from wattlake.operators import readings
 from wattlake.plans import point_jobs, quality_jobs, sensor_jobs, term_jobs
+from wattlake.sources import messages
 
 
 def plan_text(df) -> str:
@@ -45,3 +47,9 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     text = plan_text(sensor_jobs.energy_balance(spark, sf_small))
     assert "PushedFilters: [IsNotNull(counted), IsNotNull(daily_rule), EqualTo(counted,true)" in text
     assert "ReadSchema: struct<site:string,sensor:string,value:decimal(18,2),daily_rule:string" in text
+
+
+def test_payload_fields_are_cut_out_once(spark, sf_small):
+    records = messages.read_messages(spark, f"{sf_small}/sensor_messages.parquet")
+    plan = readings.parse_records(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") == 2

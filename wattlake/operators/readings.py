@@ -29,12 +29,16 @@ def parse_records(records: DataFrame) -> DataFrame:
     with a null value.
     """
     payload = F.col("value")
-    ts = parsing.payload_time(parsing.first_field(payload))
-    reading = parsing.reading_value(parsing.second_field(payload))
-    parsed = records.select(
+    # Columns of their own, as each field is checked and parsed: so it is cut out only once.
+    fields = records.select(
         "*",
-        ts.alias("ts"),
-        reading.alias("reading"),
+        parsing.first_field(payload).alias("_time"),
+        parsing.second_field(payload).alias("_number"),
+    )
+    parsed = fields.select(
+        *records.columns,
+        parsing.payload_time(F.col("_time")).alias("ts"),
+        parsing.reading_value(F.col("_number")).alias("reading"),
     )
     reason = (
         F.when(~has_site(F.col("key")), F.lit(MISSING_SITE))
