@@ -49,6 +49,14 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     assert "ReadSchema: struct<site:string,sensor:string,value:decimal(18,2),daily_rule:string" in text
 
 
+def test_records_are_dealt_out_before_copies_are_dropped(spark, sf_small):
+    """No task keeps all records that it reads in a hash table."""
+    records = messages.read_messages(spark, f"{sf_small}/sensor_messages.parquet")
+    plan = readings.distinct_verdicts(records)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_payload_fields_are_cut_out_once(spark, sf_small):
     records = messages.read_messages(spark, f"{sf_small}/sensor_messages.parquet")
     plan = readings.parse_records(records)._jdf.queryExecution().optimizedPlan().toString()

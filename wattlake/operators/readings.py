@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions import parsing
+from wattlake.sources.messages import RECORD_KEY
 
 # Reasons a record is not a proper reading, checked in this order.
 MISSING_SITE = "missing_site"
@@ -83,6 +84,15 @@ def verdicts_of(parsed: DataFrame) -> DataFrame:
     )
 
 
+def distinct_verdicts(records: DataFrame) -> DataFrame:
+    """The verdict on each broker record, once however often the record is there.
+
+    Few records are copies, so they are dealt out before copies are dropped. A hash table
+    then holds one shuffle partition; before the shuffle it would hold all that a task reads.
+    """
+    return verdicts_of(parse_records(records)).repartition(*RECORD_KEY).distinct()
+
+
 def readings_of(parsed: DataFrame, *extra: str) -> DataFrame:
     """The readings among parsed records, with ``arrival`` (broker append time)."""
     return parsed.where(is_reading()).select(

@@ -234,7 +234,7 @@ class SensorStream:
         before = self._sensors.before(batch_id)
         staged = StagedBatch(self._spark, f"{self.output}/_staged", batch_id)
         try:
-            verdicts = staged.stage(rd.verdicts_of(rd.parse_records(new)).distinct(), "verdicts")
+            verdicts = staged.stage(rd.distinct_verdicts(new), "verdicts")
             readings = rd.readings_of(verdicts)
             sequenced = carried.sequence_batch(readings, before, catalog, self.block_offsets)
             sequenced = staged.stage(sequenced, "sequenced")
