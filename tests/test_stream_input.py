@@ -100,6 +100,14 @@ def test_a_table_that_fits_one_batch_is_streamed_as_it_is(spark, sf_small, tmp_p
     assert landed == [False, True]
 
 
+def test_a_stream_of_some_kinds_parses_only_their_records(spark, busy_sensors):
+    """The sensors are a meter, a water and an energy sensor; only the water sensor can be late."""
+    kinds = "late_after_seconds is not null"
+    stream = stream_jobs.sensor_stream(spark, busy_sensors, tables=("readings",), kinds=kinds)
+    assert {r["sensor"] for r in stream.readings_table().select("sensor").distinct().collect()} == {"W1"}
+    assert_same_frames(stream.late_tagged(), sensor_jobs.late_tagged_water(spark, busy_sensors))
+
+
 def test_a_first_batch_moves_no_records_to_find_replays(spark, tmp_path):
     finished = StateTable(spark, str(tmp_path / "finished"), T.StructType.fromDDL(carried.FINISHED)).before(0)
     records = spark.createDataFrame([("HVAC1", 0, 5)], "topic string, partition int, offset long")

@@ -193,7 +193,8 @@ class SensorStream:
     the output tables and ``checkpoint`` the query's checkpoint folder; both
     belong on shared storage. Restarting with the same folders resumes where
     the last run stopped, with per-sensor state intact. ``kinds`` is an SQL condition on
-    the catalogue for streams that need only some kinds of sensors.
+    the catalogue for streams that need only some kinds of sensors; unless such a stream
+    keeps a quarantine, which lists bad records of all sensors, it parses only their records.
     """
 
     source: DataFrame
@@ -231,6 +232,8 @@ class SensorStream:
         finished = self._finished.before(batch_id)
         new = carried.drop_replays(records, finished)
         catalog = self.catalog if self.kinds is None else self.catalog.where(self.kinds)
+        if self.kinds is not None and QUARANTINE not in self.tables:
+            new = cat.of_kinds(new, catalog, "topic")
         before = self._sensors.before(batch_id)
         staged = StagedBatch(self._spark, f"{self.output}/_staged", batch_id)
         try:
