@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake import catalog as cat
 from wattlake.functions import parsing
 from wattlake.sources.messages import RECORD_KEY
 
@@ -84,13 +85,21 @@ def verdicts_of(parsed: DataFrame) -> DataFrame:
     )
 
 
-def distinct_verdicts(records: DataFrame) -> DataFrame:
+def distinct_verdicts(records: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """The verdict on each broker record, once however often the record is there.
 
+    With ``catalog``, good records of other kinds than the catalogue's are left out; a
+    quarantine needs only the bad ones of those.
+
     Few records are copies, so they are dealt out before copies are dropped. A hash table
     then holds one shuffle partition; before the shuffle it would hold all that a task reads.
     """
-    return verdicts_of(parse_records(records)).repartition(*RECORD_KEY).distinct()
+    verdicts = verdicts_of(parse_records(records))
+    if catalog is not None:
+        known = catalog.select(F.col("kind").alias("_kind"))
+        named = verdicts.join(known, cat.sensor_kind(F.col("topic")) == F.col("_kind"), "left")
+        verdicts = named.where("_kind is not null or reason is not null").drop("_kind")
+    return verdicts.repartition(*RECORD_KEY).distinct()
 
 
 def readings_of(parsed: DataFrame, *extra: str) -> DataFrame:

@@ -193,8 +193,9 @@ class SensorStream:
     the output tables and ``checkpoint`` the query's checkpoint folder; both
     belong on shared storage. Restarting with the same folders resumes where
     the last run stopped, with per-sensor state intact. ``kinds`` is an SQL condition on
-    the catalogue for streams that need only some kinds of sensors; unless such a stream
-    keeps a quarantine, which lists bad records of all sensors, it parses only their records.
+    the catalogue for streams that need only some kinds of sensors. Such a stream parses only
+    their records, or with a quarantine, which lists bad records of all sensors, keeps only
+    the bad ones of others.
     """
 
     source: DataFrame
@@ -232,12 +233,15 @@ class SensorStream:
         finished = self._finished.before(batch_id)
         new = carried.drop_replays(records, finished)
         catalog = self.catalog if self.kinds is None else self.catalog.where(self.kinds)
+        kept = None
         if self.kinds is not None and QUARANTINE not in self.tables:
             new = cat.of_kinds(new, catalog, "topic")
+        elif self.kinds is not None and READINGS not in self.tables:
+            kept = catalog
         before = self._sensors.before(batch_id)
         staged = StagedBatch(self._spark, f"{self.output}/_staged", batch_id)
         try:
-            verdicts = staged.stage(rd.distinct_verdicts(new), "verdicts")
+            verdicts = staged.stage(rd.distinct_verdicts(new, kept), "verdicts")
             readings = rd.readings_of(verdicts)
             sequenced = carried.sequence_batch(readings, before, catalog, self.block_offsets)
             sequenced = staged.stage(sequenced, "sequenced")
