@@ -42,3 +42,7 @@ def test_streams_stage_needed_kinds_and_quarantine_all_bad_records(spark, root,
     stream = stream_jobs.sensor_stream(spark, root, tables=("quarantine", "days"), kinds=water)
     assert staged["verdicts"] == [1, 3, 4, 5]
     assert _offsets(stream.quarantine_table()) == [3, 4, 5]
+    stream_jobs.stream_daily_no_grace(spark, root)
+    assert staged["verdicts"] == [2, 3]
+    stream_jobs.stream_daily_with_grace(spark, root)
+    assert staged["verdicts"] == [1, 4, 5]

@@ -10,7 +10,6 @@ source with fixed output and checkpoint folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattlake import catalog as cat
 from wattlake.operators import balance
@@ -99,9 +98,9 @@ def stream_meter_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _closed(spark: SparkSession, root: str, with_grace: bool) -> DataFrame:
-    days = sensor_stream(spark, root, tables=("days",)).closed_days()
-    grace = F.col("grace_seconds") > 0 if with_grace else F.col("grace_seconds") == 0
-    return days.where(grace).select("site", "sensor", "day", "rule", "value")
+    kinds = "grace_seconds > 0" if with_grace else "grace_seconds = 0"
+    days = sensor_stream(spark, root, tables=("days",), kinds=kinds).closed_days()
+    return days.select("site", "sensor", "day", "rule", "value")
 
 
 def stream_daily_no_grace(spark: SparkSession, root: str) -> DataFrame:
