@@ -6,6 +6,7 @@ import pytest
 
 from tests.tables import records, tables_folder
 from wattlake.plans import sensor_jobs, stream_jobs
+from wattlake.plans.tables import SensorInputs
 from wattlake.streaming import jobs
 
 
@@ -28,6 +29,16 @@ def _offsets(df) -> list[int]:
     return sorted(row["offset"] for row in df.select("offset").collect())
 
 
+def test_batch_inputs_keep_needed_kinds_and_all_bad_records(spark, root):
+    water = sensor_jobs.of_balance("water")
+    inputs = SensorInputs(spark, root, kinds=water, staged=False)
+    assert _offsets(inputs.verdicts()) == [1, 3, 4, 5]
+    assert _offsets(inputs.malformed()) == [3, 4, 5]
+    assert _offsets(inputs.sequenced()) == [1]
+    assert _offsets(SensorInputs(spark, root, kinds=water, staged=False, quarantine=False).verdicts()) == [1, 4]
+    assert _offsets(SensorInputs(spark, root, staged=False).verdicts()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_streams_stage_needed_kinds_and_quarantine_all_bad_records(spark, root, monkeypatch):
     staged = {}
     stage = jobs.StagedBatch.stage

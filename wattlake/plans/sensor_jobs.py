@@ -31,8 +31,13 @@ def of_balance(name: str) -> str:
     return f"balance = '{name}'"
 
 
+def _inputs(spark: SparkSession, root: str, kinds: str) -> SensorInputs:
+    """Inputs of a job that needs some kinds of sensors and keeps no quarantine."""
+    return SensorInputs(spark, root, kinds=kinds, quarantine=False)
+
+
 def _sequenced(spark: SparkSession, root: str, kinds: str) -> DataFrame:
-    return SensorInputs(spark, root, kinds=kinds).sequenced()
+    return _inputs(spark, root, kinds).sequenced()
 
 
 def sensor_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -165,47 +170,47 @@ def signed_terms_of(inputs: SensorInputs, *, summed_meters: bool = False, **seq_
 
 def signed_terms(spark: SparkSession, root: str) -> DataFrame:
     """Daily balance terms, sub-meters negated."""
-    return signed_terms_of(SensorInputs(spark, root, kinds=BALANCED))
+    return signed_terms_of(_inputs(spark, root, BALANCED))
 
 
 def site_balances(spark: SparkSession, root: str) -> DataFrame:
     """Unaccounted energy and water per site and day."""
-    return balance.balance_residuals(signed_terms_of(SensorInputs(spark, root, kinds=BALANCED)))
+    return balance.balance_residuals(signed_terms_of(_inputs(spark, root, BALANCED)))
 
 
 def energy_balance(spark: SparkSession, root: str) -> DataFrame:
     """Daily unaccounted energy per site: main meter use minus sub-meters."""
-    residuals = balance.balance_residuals(signed_terms_of(SensorInputs(spark, root, kinds=of_balance(balance.ENERGY))))
+    residuals = balance.balance_residuals(signed_terms_of(_inputs(spark, root, of_balance(balance.ENERGY))))
     return balance.one_balance(residuals, balance.ENERGY)
 
 
 def water_balance(spark: SparkSession, root: str) -> DataFrame:
     """Daily unaccounted water per site after late readings are set aside."""
-    residuals = balance.balance_residuals(signed_terms_of(SensorInputs(spark, root, kinds=of_balance(balance.WATER))))
+    residuals = balance.balance_residuals(signed_terms_of(_inputs(spark, root, of_balance(balance.WATER))))
     return balance.one_balance(residuals, balance.WATER)
 
 
 def water_balance_three_day_grace(spark: SparkSession, root: str) -> DataFrame:
     """Water balance where water sub-meter days stay open as long as the late threshold."""
-    terms = signed_terms_of(SensorInputs(spark, root, kinds=of_balance(balance.WATER)), late_threshold_as_grace=True)
+    terms = signed_terms_of(_inputs(spark, root, of_balance(balance.WATER)), late_threshold_as_grace=True)
     return balance.one_balance(balance.balance_residuals(terms), balance.WATER)
 
 
 def energy_balance_summed_meters(spark: SparkSession, root: str) -> DataFrame:
     """Energy balance with the meter's daily use summed over the day's differences."""
-    terms = signed_terms_of(SensorInputs(spark, root, kinds=of_balance(balance.ENERGY)), summed_meters=True)
+    terms = signed_terms_of(_inputs(spark, root, of_balance(balance.ENERGY)), summed_meters=True)
     return balance.one_balance(balance.balance_residuals(terms), balance.ENERGY)
 
 
 def site_daily_balance_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Main use, sub-meter total, sub-meters reporting and residual per day."""
-    inputs = SensorInputs(spark, root, kinds=BALANCED)
+    inputs = _inputs(spark, root, BALANCED)
     return balance.balance_breakdown(signed_terms_of(inputs), inputs.catalog())
 
 
 def closed_day_balances(spark: SparkSession, root: str) -> DataFrame:
     """Residuals from closed sensor days only, as a stream finally shows them."""
-    inputs = SensorInputs(spark, root, kinds=BALANCED)
+    inputs = _inputs(spark, root, BALANCED)
     seq = inputs.sequenced()
     clocks = daily.sensor_clocks(seq)
     deltas = daily.meter_deltas(seq)
@@ -263,6 +268,6 @@ def publish_daily_terms(spark: SparkSession, root: str, output: str | None = Non
     decimal with two places. Written partitioned by topic and overwritten, so a
     rerun replaces the output.
     """
-    inputs = SensorInputs(spark, root, kinds=BALANCED)
+    inputs = _inputs(spark, root, BALANCED)
     wire = balance.term_records(signed_terms_of(inputs), inputs.catalog())
     return sinks.write_table(wire, output or new_scratch_path(spark, "terms"), partition_by=["topic"])

@@ -60,7 +60,7 @@ def restated_balances(spark: SparkSession, root: str) -> DataFrame:
     Late readings and those for closed days count here. A main meter's use is the difference
     between its last readings of a day and of the latest earlier day that has any.
     """
-    inputs = SensorInputs(spark, root, kinds=BALANCED)
+    inputs = SensorInputs(spark, root, kinds=BALANCED, quarantine=False)
     readings = stored_readings(inputs, BALANCED, ["balance", "sign"]).withColumn("day", F.to_date("ts"))
     sensor_day = ["site", "balance", "day", "sensor"]
     subs = readings.where("sign < 0").groupBy(*sensor_day).agg((-F.sum("value")).alias("amount"))
